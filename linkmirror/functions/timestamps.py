@@ -26,7 +26,7 @@ ISO_PATTERN = (
     r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 
-_EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = dt.datetime(1970, 1, 1)
 
 # Pattern letters that carry a zone or offset; formats with them are parsed as given.
 _ZONE_LETTERS = set("VzOXxZ")
@@ -62,7 +62,8 @@ def _with_format(text: Column, fmt: str) -> Column:
         instant = F.try_to_timestamp(text, F.lit(fmt))
     else:
         instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.unix_seconds(instant),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def parse_last_seen(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:

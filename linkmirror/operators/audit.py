@@ -70,3 +70,42 @@ def archived_link_reappearance(links: DataFrame, archive: DataFrame) -> DataFram
         F.bool_or(F.coalesce(F.col("flag"), F.lit(False))).alias("flagged"))
     return archived.join(stored, LINK_KEY).select(
         *LINK_KEY, "archived", "last_removed_at", "link_rows", "flagged")
+
+
+# Reference SQL (DuckDB dialect) for the audits, over the stored table names.
+DUPLICATE_LINK_KEYS_SQL = """
+SELECT device_id, user_id, count(*) AS rows,
+       count(DISTINCT (username, flag)) AS distinct_rows,
+       count(DISTINCT username) AS usernames
+FROM links GROUP BY device_id, user_id HAVING count(*) > 1
+"""
+
+ORPHAN_LINKS_SQL = """
+SELECT * FROM (
+  SELECT l.*,
+         NOT EXISTS (SELECT 1 FROM devices d WHERE d.device_id = l.device_id) AS no_device,
+         NOT EXISTS (SELECT 1 FROM accounts a WHERE a.username = l.username) AS no_account,
+         EXISTS (SELECT 1 FROM accounts a WHERE a.username = l.username)
+           AND NOT EXISTS (SELECT 1 FROM accounts a
+                           WHERE a.username = l.username AND a.user_id = l.user_id)
+           AS id_mismatch
+  FROM links l) t
+WHERE no_device OR no_account OR id_mismatch
+"""
+
+ACCOUNT_KEY_CONFLICTS_SQL = """
+SELECT lower(rtrim(username, ' ')) AS folded, count(DISTINCT username) AS variants,
+       count(*) AS rows, count(DISTINCT user_id) AS user_ids,
+       count(DISTINCT principal) AS principals
+FROM accounts GROUP BY 1
+HAVING count(DISTINCT (username, user_id, principal)) > 1
+"""
+
+ARCHIVED_LINK_REAPPEARANCE_SQL = """
+SELECT a.device_id, a.user_id, a.archived, a.last_removed_at, l.link_rows, l.flagged
+FROM (SELECT device_id, user_id, count(*) AS archived, max(removed_at) AS last_removed_at
+      FROM link_archive GROUP BY device_id, user_id) a
+JOIN (SELECT device_id, user_id, count(*) AS link_rows, bool_or(coalesce(flag, false)) AS flagged
+      FROM links GROUP BY device_id, user_id) l
+  ON a.device_id = l.device_id AND a.user_id = l.user_id
+"""

@@ -85,3 +85,55 @@ def confirmed_removals(log: DataFrame) -> DataFrame:
             .where(F.col("outcome") == env.OK)
             .groupBy("device_id", "user_id")
             .agg(F.min("sent_at").alias("removed_at")))
+
+
+# Reference SQL (DuckDB dialect) over send_log.  A response is classified
+# with DuckDB's JSON functions; the HTTP status is not used.
+_CLASSIFIED_LOG = """
+SELECT *, CASE
+  WHEN NOT coalesce(json_valid(response), false) OR json_type(response) <> 'OBJECT'
+       OR json_extract(response, '$.stat') IS NULL THEN 'bad_response'
+  WHEN json_extract(response, '$.stat') = '"OK"'::JSON THEN
+       CASE WHEN json_extract(response, '$.response') IS NOT NULL THEN 'ok'
+            ELSE 'bad_response' END
+  WHEN json_extract(response, '$.code') IS NOT NULL
+       AND json_extract(response, '$.message') IS NOT NULL THEN 'api_error'
+  ELSE 'bad_response' END AS outcome
+FROM (SELECT DISTINCT * FROM send_log) s
+"""
+
+SEND_OUTCOMES_SQL = """
+WITH c AS (""" + _CLASSIFIED_LOG + """)
+SELECT request_key,
+       arg_max(method, (sent_at, call_id)) AS method,
+       arg_max(device_id, (sent_at, call_id)) AS device_id,
+       arg_max(user_id, (sent_at, call_id)) AS user_id,
+       count(DISTINCT call_id) AS attempts,
+       arg_max(outcome, (sent_at, call_id)) AS last_outcome,
+       arg_max(http_status, (sent_at, call_id)) AS last_status,
+       min(sent_at) FILTER (WHERE outcome = 'ok') AS first_ok_at
+FROM c GROUP BY request_key
+"""
+
+FAILED_REQUESTS_SQL = "SELECT * FROM (" + SEND_OUTCOMES_SQL + ") o WHERE first_ok_at IS NULL"
+
+CONFIRMED_REMOVALS_SQL = """
+WITH c AS (""" + _CLASSIFIED_LOG + """)
+SELECT device_id, user_id, min(sent_at) AS removed_at
+FROM c WHERE method = 'DELETE' AND outcome = 'ok'
+GROUP BY device_id, user_id
+"""
+
+APPEND_ARCHIVE_SQL = """
+SELECT device_id, user_id, removed_at FROM link_archive
+UNION ALL
+SELECT device_id, user_id, removed_at FROM (""" + CONFIRMED_REMOVALS_SQL + """) r
+"""
+
+ARCHIVE_AND_REMOVE_SQL = """
+SELECT l.* FROM links l
+WHERE NOT EXISTS (SELECT 1 FROM (""" + CONFIRMED_REMOVALS_SQL + """) r
+                  WHERE r.device_id = l.device_id AND r.user_id = l.user_id)
+"""
+
+COUNT_ARCHIVED_SQL = "SELECT count(*) AS archived FROM (" + CONFIRMED_REMOVALS_SQL + ") r"

@@ -166,3 +166,11 @@ def sync_merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
 def merged_table(labelled: DataFrame) -> DataFrame:
     """The new table: every labelled row except deletions, without the label."""
     return labelled.where(F.col("action") != DELETE).drop("action")
+
+
+# Reference SQL (DuckDB dialect): stored links without the archived keys.
+PURGE_ARCHIVED_LINKS_SQL = """
+SELECT l.* FROM links l
+WHERE NOT EXISTS (SELECT 1 FROM link_archive a
+                  WHERE a.device_id = l.device_id AND a.user_id = l.user_id)
+"""

@@ -199,3 +199,110 @@ def principal_sizes(links: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.coalesce("link_rows", F.lit(0)).cast("long").alias("link_rows"),
                     (F.coalesce("attached", F.lit(0)) * F.col("accounts")).cast("long")
                     .alias("expansion")))
+
+
+# Reference SQL (DuckDB dialect) over tables named links and accounts: the
+# planning query written as the plain chain of joins, grouping and set
+# difference, without the rewrites above.  Tests compare the jobs with it.
+ATTACH_PRINCIPAL_SQL = """
+SELECT l.device_id, l.user_id, l.username, l.flag, a.principal, a.user_id AS account_user_id
+FROM links l JOIN accounts a ON l.username = a.username
+"""
+
+EXPAND_TO_SIBLINGS_SQL = """
+SELECT t.device_id, t.flag, t.principal, s.username AS sibling_username,
+       s.user_id AS sibling_user_id
+FROM (SELECT l.device_id, l.flag, a.principal
+      FROM links l JOIN accounts a ON l.username = a.username
+      WHERE a.principal IS NOT NULL) t
+JOIN accounts s ON t.principal = s.principal
+"""
+
+GROUP_MAX_FLAG_SQL = """
+SELECT t.device_id, s.username, s.user_id, max(CAST(t.flag AS INTEGER)) AS g
+FROM (SELECT l.device_id, l.flag, a.principal
+      FROM links l JOIN accounts a ON l.username = a.username
+      WHERE a.principal IS NOT NULL) t
+JOIN accounts s ON t.principal = s.principal
+GROUP BY t.device_id, s.username, s.user_id
+"""
+
+EXCEPT_STORED_LINKS_SQL = """
+SELECT * FROM (""" + GROUP_MAX_FLAG_SQL + """)
+EXCEPT
+SELECT device_id, username, user_id, CAST(flag AS INTEGER) FROM links WHERE flag IS NOT NULL
+"""
+
+FILTER_LINKS_BY_FLAG_SQL = """
+SELECT device_id, username, user_id, CAST(flag AS INTEGER) AS flag
+FROM links WHERE CAST(flag AS INTEGER) = 1
+"""
+
+PLAN_LINK_CHANGES_SQL = """
+SELECT device_id, user_id, username,
+       CASE WHEN g = 0 THEN 'associate' ELSE 'disassociate' END AS action
+FROM (""" + EXCEPT_STORED_LINKS_SQL + """) kept
+WHERE g IS NOT NULL AND user_id IS NOT NULL
+"""
+
+PLAN_LINK_CHANGES_CI_SQL = """
+WITH fl AS (SELECT *, lower(rtrim(username, ' ')) AS fu FROM links),
+     fa AS (SELECT *, lower(rtrim(username, ' ')) AS fu FROM accounts),
+     cand AS (
+       SELECT t.device_id, s.username, s.user_id, max(CAST(t.flag AS INTEGER)) AS g
+       FROM (SELECT fl.device_id, fl.flag, fa.principal
+             FROM fl JOIN fa ON fl.fu = fa.fu WHERE fa.principal IS NOT NULL) t
+       JOIN accounts s ON t.principal = s.principal
+       GROUP BY t.device_id, s.username, s.user_id)
+SELECT c.device_id, c.user_id, c.username,
+       CASE WHEN c.g = 0 THEN 'associate' ELSE 'disassociate' END AS action
+FROM cand c
+WHERE c.g IS NOT NULL AND c.user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM fl
+                  WHERE fl.flag IS NOT NULL AND fl.device_id = c.device_id
+                    AND fl.fu = lower(rtrim(c.username, ' ')) AND fl.user_id = c.user_id
+                    AND CAST(fl.flag AS INTEGER) = c.g)
+"""
+
+PLAN_REJECTS_SQL = """
+SELECT device_id, username, user_id,
+       CASE WHEN g IS NULL THEN 'null_flag' ELSE 'null_user_id' END AS reason
+FROM (""" + GROUP_MAX_FLAG_SQL + """) c
+WHERE g IS NULL OR user_id IS NULL
+"""
+
+ORDER_CHANGES_SQL = """
+SELECT device_id, user_id, username, action,
+       row_number() OVER (ORDER BY action, username, device_id, user_id) AS seq
+FROM (""" + PLAN_LINK_CHANGES_SQL + """) p
+"""
+
+PLAN_IMPACT_BY_PRINCIPAL_SQL = """
+WITH p AS (""" + PLAN_LINK_CHANGES_SQL + """),
+     owners AS (SELECT DISTINCT principal, username, user_id FROM accounts
+                WHERE principal IS NOT NULL)
+SELECT o.principal,
+       count(*) FILTER (WHERE p.action = 'associate') AS associate,
+       count(*) FILTER (WHERE p.action = 'disassociate') AS disassociate,
+       count(DISTINCT p.device_id) AS devices,
+       (SELECT count(*) FROM owners o2 WHERE o2.principal = o.principal) AS accounts
+FROM p JOIN owners o ON p.username = o.username AND p.user_id = o.user_id
+GROUP BY o.principal
+"""
+
+PRINCIPAL_SIZES_SQL = """
+WITH acc AS (SELECT * FROM accounts WHERE principal IS NOT NULL),
+     pn AS (SELECT DISTINCT principal, username FROM acc),
+     att AS (SELECT a.principal, count(*) AS n
+             FROM links l JOIN acc a ON l.username = a.username GROUP BY a.principal),
+     lr AS (SELECT pn.principal, count(*) AS link_rows, count(DISTINCT l.device_id) AS devices
+            FROM links l JOIN pn ON l.username = pn.username GROUP BY pn.principal)
+SELECT acc.principal, count(*) AS accounts, count(DISTINCT acc.username) AS usernames,
+       count(DISTINCT acc.user_id) AS user_ids,
+       coalesce(any_value(lr.devices), 0) AS devices,
+       coalesce(any_value(lr.link_rows), 0) AS link_rows,
+       coalesce(any_value(att.n), 0) * count(*) AS expansion
+FROM acc LEFT JOIN lr ON acc.principal = lr.principal
+         LEFT JOIN att ON acc.principal = att.principal
+GROUP BY acc.principal
+"""
