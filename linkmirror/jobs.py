@@ -21,6 +21,7 @@ from linkmirror.operators import audit, calls, decode, merge, reconcile
 from linkmirror.plans import mirror, planning, replay, writeback
 from linkmirror.sources import snapshot, tables
 from linkmirror.sources.tables import new_run_folder, read_table, write_table
+from linkmirror.streaming import pages as streams
 
 
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -245,6 +246,46 @@ def replay_snapshots(spark: SparkSession, tables_dir: str, state_dir: str | None
     return replay.replay_snapshots(responses, devices, links, state_dir, formats=formats)
 
 
+def _stream_source(tables_dir: str, name: str) -> str:
+    """Streaming source path of a table: the dataset itself or its part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
+def stream_land_pages(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Classify pages as a stream lands them; returns the classified page table."""
+    state_dir = state_dir or new_run_folder(spark, "stream_land_pages")
+    query = streams.land_pages(spark, _stream_source(tables_dir, "responses"),
+                               f"{state_dir}/pages", f"{state_dir}/checkpoint",
+                               max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return spark.read.parquet(f"{state_dir}/pages")
+
+
+def stream_send_outcomes(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-request outcomes current while the call log streams in."""
+    state_dir = state_dir or new_run_folder(spark, "stream_send_outcomes")
+    query = streams.track_send_outcomes(spark, _stream_source(tables_dir, "send_log"),
+                                        f"{state_dir}/outcomes", f"{state_dir}/checkpoint",
+                                        max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return streams.read_outcomes(spark, f"{state_dir}/outcomes")
+
+
+def stream_mirror_snapshots(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                            max_files_per_trigger: int | None = None,
+                            formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """Mirror runs as their pages stream in; returns the status of every run at the end."""
+    (devices, links) = _read(spark, tables_dir, "devices", "links")
+    state_dir = state_dir or new_run_folder(spark, "stream_mirror_snapshots")
+    query = streams.mirror_as_pages_land(spark, _stream_source(tables_dir, "responses"),
+                                         devices, links, state_dir, formats=formats,
+                                         max_files_per_trigger=max_files_per_trigger)
+    query.awaitTermination()
+    return streams.settle(spark, devices, links, state_dir, formats)
+
+
 # ---------------------------------------------------------------- planning
 
 def attach_principal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,4 +426,5 @@ def count_archived(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "Sequence", "DEFAULT_FORMATS", "annotations",
     "schemas", "audit", "calls", "decode", "merge", "reconcile", "mirror", "planning",
-    "replay", "writeback", "snapshot", "tables", "new_run_folder", "read_table", "write_table"}]
+    "replay", "writeback", "snapshot", "tables", "new_run_folder", "read_table", "write_table",
+    "streams"}]

@@ -50,9 +50,9 @@ def applied_runs(spark: SparkSession, state_dir: str) -> dict[int, dict]:
     return {int(r["snapshot_id"]): r.asDict() for r in rows}
 
 
-def run_completeness(responses: DataFrame) -> list[tuple[int, bool]]:
-    """(snapshot_id, complete) for every landed run, ascending."""
-    pages = snapshot.effective_pages(snapshot.classify_responses(responses))
+def run_completeness(classified: DataFrame) -> list[tuple[int, bool]]:
+    """(snapshot_id, complete) for every landed run, ascending, from classified pages."""
+    pages = snapshot.effective_pages(classified)
     return [(int(r[0]), bool(r[1])) for r in
             pages.groupBy("snapshot_id").agg(F.bool_and("usable")).orderBy("snapshot_id").collect()]
 
@@ -71,7 +71,8 @@ def current_tables(spark: SparkSession, state_dir: str, devices: DataFrame,
 def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
                      state_dir: str, formats: Sequence[str] = DEFAULT_FORMATS,
                      max_runs: int | None = None,
-                     closed: Sequence[int] | None = None) -> DataFrame:
+                     closed: Sequence[int] | None = None,
+                     classified: DataFrame | None = None) -> DataFrame:
     """Apply runs not yet applied; one status row per landed run.
 
     ``status`` is ``applied``, ``incomplete`` (the first run that cannot be
@@ -80,6 +81,9 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
     applies (the rest stay ``pending`` for the next call).  ``closed``, when
     given, lists the runs whose fetching is over; the first other run is
     still landing, so it and every later run stay ``pending``.
+    ``classified`` may carry the pages already classified (one row per
+    distinct ``page_id``, as :func:`snapshot.classify_responses` gives), so a
+    caller that keeps that small table current need not parse every body again.
     """
     spark = responses.sparkSession
     done = applied_runs(spark, state_dir)
@@ -87,7 +91,9 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
     statuses: list[tuple] = []
     stopped = False
     applied_now = 0
-    for sid, complete in run_completeness(responses):
+    if classified is None:
+        classified = snapshot.classify_responses(responses)
+    for sid, complete in run_completeness(classified):
         if sid in done:
             statuses.append((sid, "applied", done[sid]["devices"], done[sid]["links"]))
             continue

@@ -55,7 +55,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     Repeated landings of a ``page_id`` are identical; ``landings`` counts them.
     The de-duplication shuffles only the classified columns, never the body.
     """
-    landings = classify_landings(responses)
+    return collapse_landings(classify_landings(responses))
+
+
+def collapse_landings(landings: DataFrame) -> DataFrame:
+    """One row per ``page_id`` of classified landing rows, with the number of landings."""
     cols = [c for c in landings.columns if c != "page_id"]
     return landings.groupBy("page_id").agg(
         *[F.any_value(c).alias(c) for c in cols], F.count(F.lit(1)).alias("landings"))
