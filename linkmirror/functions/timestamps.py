@@ -32,6 +32,11 @@ _EPOCH = dt.datetime(1970, 1, 1)
 _ZONE_LETTERS = set("VzOXxZ")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal that does not pass through the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _part(text: Column, group: int) -> Column:
     return F.regexp_extract(text, ISO_PATTERN, group)
 
@@ -62,8 +67,7 @@ def _with_format(text: Column, fmt: str) -> Column:
         instant = F.try_to_timestamp(text, F.lit(fmt))
     else:
         instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant),
-                           F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH))
 
 
 def parse_last_seen(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
@@ -74,4 +78,4 @@ def parse_last_seen(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> C
     """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     candidates = [_iso(trimmed)] + [_with_format(trimmed, f) for f in formats]
-    return F.coalesce(*candidates, F.lit(SENTINEL).cast("timestamp_ntz"))
+    return F.coalesce(*candidates, ntz_literal(SENTINEL))

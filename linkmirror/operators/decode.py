@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from linkmirror import schemas
 from linkmirror.functions import envelope as env
 from linkmirror.functions.text import utf16_length
-from linkmirror.functions.timestamps import DEFAULT_FORMATS, SENTINEL, parse_last_seen
+from linkmirror.functions.timestamps import (DEFAULT_FORMATS, SENTINEL, ntz_literal,
+                                             parse_last_seen)
 
 # The 13 keys every device record must hold, in the order they are checked.
 RECORD_KEYS = ("phone_id", "activated", "capabilities", "extension", "last_seen", "name",
@@ -99,8 +100,8 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
                for k, w in RECORD_WIDTHS.items()]
     broken.append((F.coalesce(F.exists(users_arr, _user_too_wide), F.lit(False)),
                    "a user_id or username longer than 50"))
-    broken.append((F.coalesce((seen < F.lit(EARLIEST_TIME).cast("timestamp_ntz"))
-                              & (seen != F.lit(SENTINEL).cast("timestamp_ntz")), F.lit(False)),
+    broken.append((F.coalesce((seen < ntz_literal(EARLIEST_TIME))
+                              & (seen != ntz_literal(SENTINEL)), F.lit(False)),
                    "last_seen before 1753-01-01"))
     reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in broken])
 
