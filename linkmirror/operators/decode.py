@@ -80,36 +80,50 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
     accepted) and the typed fields ``activated, last_seen, name, number,
     platform, type, sms_passcodes_sent`` and ``users`` (an array of
     ``user_id, username`` structs, NULL when the record has no user list).
+
+    The per-key type names and texts are computed once in a first projection
+    and then referenced by every rule, so no key is extracted twice.
     """
     rec = F.col("record")
-    t = {k: env.variant_type(env.field(rec, k)) for k in RECORD_KEYS}
-    text = {k: env.as_text(env.field(rec, k)) for k in SCALAR_KEYS}
     users_arr = F.try_variant_get(rec, "$.users", "array<variant>")
-    seen_text = last_seen_text(rec)
-    seen = parse_last_seen(seen_text, formats)
-
-    broken: list[tuple[Column, str]] = [(~_is_object(env.variant_type(rec)), "record is not an object")]
+    first = scanned.select(
+        "*",
+        *[env.variant_type(env.field(rec, k)).alias(f"_t_{k}") for k in RECORD_KEYS],
+        *[env.as_text(env.field(rec, k)).alias(f"_x_{k}") for k in SCALAR_KEYS],
+        users_arr.alias("_users"),
+    )
+    t = {k: F.col(f"_t_{k}") for k in RECORD_KEYS}
+    text = {k: F.col(f"_x_{k}") for k in SCALAR_KEYS}
+    users = F.col("_users")
+    seen_text = F.when(_is_scalar(t["last_seen"]), text["last_seen"])
+    second = first.withColumn("_seen", parse_last_seen(seen_text, formats))
+    seen = F.col("_seen")
+
+    # A record without phone_id is checked for being an object at all; only
+    # then is the (costlier) type of the whole record computed.
+    broken: list[tuple[Column, str]] = [
+        (t["phone_id"].isNull() & ~_is_object(env.variant_type(rec)), "record is not an object")]
     broken += [(t[k].isNull(), f"missing key {k}") for k in RECORD_KEYS]
     broken += [(F.coalesce(t[k] != env.BOOLEAN_TYPE, F.lit(True)), f"{k} is not a boolean")
                for k in BOOLEAN_KEYS]
     broken += [(~_is_scalar(t[k]), f"{k} is null, an object or an array") for k in SCALAR_KEYS]
     broken += [(~_is_array_or_null(t[k]), f"{k} is neither null nor an array") for k in ARRAY_KEYS]
-    broken.append((F.coalesce(F.exists(users_arr, lambda u: ~_user_is_valid(u)), F.lit(False)),
+    broken.append((F.coalesce(F.exists(users, lambda u: ~_user_is_valid(u)), F.lit(False)),
                    "a user lacks a scalar user_id or username"))
     broken += [(F.coalesce(utf16_length(text[k]) > w, F.lit(False)), f"{k} longer than {w}")
                for k, w in RECORD_WIDTHS.items()]
-    broken.append((F.coalesce(F.exists(users_arr, _user_too_wide), F.lit(False)),
+    broken.append((F.coalesce(F.exists(users, _user_too_wide), F.lit(False)),
                    "a user_id or username longer than 50"))
     broken.append((F.coalesce((seen < ntz_literal(EARLIEST_TIME))
                               & (seen != ntz_literal(SENTINEL)), F.lit(False)),
                    "last_seen before 1753-01-01"))
     reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in broken])
 
-    typed_users = F.transform(users_arr, lambda u: F.struct(
+    typed_users = F.transform(users, lambda u: F.struct(
         env.as_text(env.field(u, "user_id")).alias("user_id"),
         env.as_text(env.field(u, "username")).alias("username")))
-    return scanned.select(
-        "*",
+    return second.select(
+        *scanned.columns,
         F.when(_is_scalar(t["phone_id"]), text["phone_id"]).alias("device_id"),
         reason.isNull().alias("accepted"),
         reason.alias("reason"),

@@ -84,9 +84,9 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS,
                    folder: str | None = None) -> StagedSnapshot:
     """Decode a complete run once; write the staged tables to ``folder`` or keep them persisted."""
-    sid = snapshot.resolve_snapshot(responses, snapshot_id)
-    scanned = snapshot.scan_snapshot(responses, sid)
-    decoded = decode.decode_records(scanned, formats)
+    scanned = snapshot.scan_snapshot(responses, snapshot_id)
+    sid = snapshot_id if snapshot_id is not None else int(scanned.first()["snapshot_id"])
+    decoded = decode.decode_records(scanned, formats).persist(StorageLevel.MEMORY_AND_DISK)
     devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
     links = decode.explode_links(decoded).select("device_id", "user_id", "username")
     rejects = decode.record_rejects(decoded)
@@ -95,8 +95,7 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                               mode="overwrite")
         links = write_table(links, f"{folder}/staging/links", mode="overwrite")
         rejects = write_table(rejects, f"{folder}/record_rejects", mode="overwrite")
-    else:
-        decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        decoded.unpersist()
     return StagedSnapshot(sid, devices, links, rejects)
 
 

@@ -94,50 +94,76 @@ def snapshot_status(classified: DataFrame, snapshot_id: int) -> tuple[int, bool]
     return int(row["pages"]), bool(row["complete"]) if row["pages"] else False
 
 
+def _classified_run(responses: DataFrame, snapshot_id: int) -> DataFrame:
+    """The classified pages of one run, cached: one small row per page, no body."""
+    return classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)).cache()
+
+
+def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFrame]:
+    """The run to scan and its classified pages (cached)."""
+    if snapshot_id is None:
+        ids = [r[0] for r in responses.select("snapshot_id").distinct()
+               .where(F.col("snapshot_id").isNotNull()).orderBy(F.desc("snapshot_id")).collect()]
+        for sid in ids:
+            classified = _classified_run(responses, sid)
+            pages, complete = snapshot_status(classified, sid)
+            if pages and complete:
+                return sid, classified
+            classified.unpersist()
+        raise IncompleteSnapshotError("no landed snapshot run is complete")
+    classified = _classified_run(responses, snapshot_id)
+    pages, complete = snapshot_status(classified, snapshot_id)
+    if not pages:
+        raise IncompleteSnapshotError(f"snapshot {snapshot_id} has no landed pages")
+    if not complete:
+        raise IncompleteSnapshotError(
+            f"snapshot {snapshot_id} has a page without a usable fetch; refusing to scan it")
+    return snapshot_id, classified
+
+
 def latest_complete_snapshot(responses: DataFrame) -> int:
     """The greatest ``snapshot_id`` whose every landed page has a usable counting fetch.
 
     Runs are checked newest first, one at a time, and each check reads only
     that run's pages, so the usual case parses a single run.
     """
-    ids = [r[0] for r in responses.select("snapshot_id").distinct()
-           .where(F.col("snapshot_id").isNotNull()).orderBy(F.desc("snapshot_id")).collect()]
-    for sid in ids:
-        pages, complete = snapshot_status(
-            classify_responses(responses.where(F.col("snapshot_id") == sid)), sid)
-        if pages and complete:
-            return sid
-    raise IncompleteSnapshotError("no landed snapshot run is complete")
+    sid, classified = _resolve(responses, None)
+    classified.unpersist()
+    return sid
 
 
 def resolve_snapshot(responses: DataFrame, snapshot_id: int | None) -> int:
     """``snapshot_id`` itself after checking it is complete, or the latest complete run."""
-    if snapshot_id is None:
-        return latest_complete_snapshot(responses)
-    pages, complete = snapshot_status(
-        classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)), snapshot_id)
-    if not pages:
-        raise IncompleteSnapshotError(f"snapshot {snapshot_id} has no landed pages")
-    if not complete:
-        raise IncompleteSnapshotError(
-            f"snapshot {snapshot_id} has a page without a usable fetch; refusing to scan it")
-    return snapshot_id
+    sid, classified = _resolve(responses, snapshot_id)
+    classified.unpersist()
+    return sid
 
 
-def counting_records(responses: DataFrame) -> DataFrame:
+def counting_records(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Records of the counting fetches of every usable page, without a completeness check.
 
     Bodies are joined to the (small, size-checked, broadcast) set of counting
     fetches.  Pages landed once, the usual case, pass without any shuffle;
-    only pages landed more than once are de-duplicated by ``page_id``.
+    only pages landed more than once are de-duplicated by ``page_id``.  When
+    the input is split into fewer partitions than the cluster has cores,
+    the bodies are spread first, since decoding records is CPU work.
+    ``classified`` may pass the pages already classified by
+    :func:`classify_responses`.
     """
-    counting = (effective_pages(classify_responses(responses))
+    if classified is None:
+        classified = classify_responses(responses).cache()
+    counting = (effective_pages(classified)
                 .where(F.col("usable")).select("page_id", "landings").cache())
     once = broadcast_if_small(counting.where(F.col("landings") == 1).select("page_id"))
-    repeated = broadcast_if_small(counting.where(F.col("landings") > 1).select("page_id"))
-    bodies = (responses.join(once, "page_id", "left_semi")
-              .unionByName(responses.join(repeated, "page_id", "left_semi")
-                           .dropDuplicates(["page_id"])))
+    bodies = responses.join(once, "page_id", "left_semi")
+    repeated = counting.where(F.col("landings") > 1).select("page_id")
+    if repeated.limit(1).count():
+        bodies = bodies.unionByName(
+            responses.join(broadcast_if_small(repeated), "page_id", "left_semi")
+            .dropDuplicates(["page_id"]))
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if bodies.rdd.getNumPartitions() < cores:
+        bodies = bodies.repartition(cores)
     return bodies.select(
         "snapshot_id", "page_no", "page_id",
         F.posexplode(F.try_variant_get(env.parse_body(F.col("body")), "$.response",
@@ -154,8 +180,8 @@ def scan_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     an incomplete run and :class:`EmptySnapshotError` for a run without
     records unless ``allow_empty``.
     """
-    sid = resolve_snapshot(responses, snapshot_id)
-    records = counting_records(responses.where(F.col("snapshot_id") == sid))
+    sid, classified = _resolve(responses, snapshot_id)
+    records = counting_records(responses.where(F.col("snapshot_id") == sid), classified)
     if not allow_empty and records.limit(1).count() == 0:
         raise EmptySnapshotError(
             f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
