@@ -83,13 +83,19 @@ def link_source(exploded: DataFrame) -> DataFrame:
 def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS,
                    folder: str | None = None) -> StagedSnapshot:
-    """Decode a complete run once; write the staged tables to ``folder`` or keep them persisted."""
+    """Decode a complete run once and check it; then write the staged tables to ``folder``.
+
+    The checks (a device listed by two accepted records, a link listed with
+    two usernames) run before anything is written, so a refused run leaves
+    no trace.  Without ``folder`` the staged tables stay persisted instead.
+    """
     scanned = snapshot.scan_snapshot(responses, snapshot_id)
     sid = snapshot_id if snapshot_id is not None else int(scanned.first()["snapshot_id"])
     decoded = decode.decode_records(scanned, formats).persist(StorageLevel.MEMORY_AND_DISK)
     devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
     links = decode.explode_links(decoded).select("device_id", "user_id", "username")
     rejects = decode.record_rejects(decoded)
+    check_source(sid, devices, links)
     if folder is not None:
         devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES,
                               mode="overwrite")
@@ -99,21 +105,20 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     return StagedSnapshot(sid, devices, links, rejects)
 
 
-def check_staged(staged: StagedSnapshot) -> DataFrame:
-    """Raise on a device listed twice or a link with two usernames; returns the link source."""
-    dup = (staged.devices.groupBy("device_id").count().where(F.col("count") > 1)
-           .limit(1).collect())
+def check_source(snapshot_id: int, devices: DataFrame, links: DataFrame) -> None:
+    """Raise on a device listed by two accepted records or a link with two usernames."""
+    dup = devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
         raise DuplicateSourceError(
-            f"snapshot {staged.snapshot_id} lists device {dup[0]['device_id']!r} "
+            f"snapshot {snapshot_id} lists device {dup[0]['device_id']!r} "
             "in more than one accepted record")
-    return link_source(staged.links)
+    link_source(links)
 
 
 def label_tables(staged: StagedSnapshot, devices: DataFrame,
                  links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label stored and new rows of both tables; returns (device labels, link labels)."""
-    source_links = check_staged(staged)
+    source_links = staged.links.select("device_id", "user_id", "username").distinct()
     quarantine = (staged.rejects.where(F.col("device_id").isNotNull())
                   .select("device_id").distinct())
     device_labels = merge.sync_merge(

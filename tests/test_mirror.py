@@ -171,3 +171,23 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     b_dev, b_links = replay.current_tables(spark, f"{scratch}/part", devices, links)
     assert sorted(map(tuple, a_links.collect())) == sorted(map(tuple, b_links.collect()))
     assert sorted(map(tuple, a_dev.collect())) == sorted(map(tuple, b_dev.collect()))
+
+
+def test_device_listed_twice_raises_and_writes_nothing(spark, scratch):
+    body = json.dumps({"stat": "OK", "response": [
+        _record("D1", [("U1", "ann")]), _record("D1", [("U1", "ann")], name="other")]})
+    responses = spark.createDataFrame([(1, 5, 0, T0, 200, body)], schemas.RESPONSES)
+    _, devices, links = _mirror_inputs(spark)
+    with pytest.raises(mirror.DuplicateSourceError):
+        mirror.mirror_snapshot(responses, devices, links, f"{scratch}/m")
+    with pytest.raises(Exception):
+        spark.read.parquet(f"{scratch}/m/record_rejects").count()
+
+
+def test_link_with_two_usernames_raises(spark, scratch):
+    body = json.dumps({"stat": "OK", "response": [
+        _record("D1", [("U1", "ann"), ("U1", "Ann")])]})
+    responses = spark.createDataFrame([(1, 5, 0, T0, 200, body)], schemas.RESPONSES)
+    _, devices, links = _mirror_inputs(spark)
+    with pytest.raises(mirror.DuplicateSourceError):
+        mirror.mirror_snapshot(responses, devices, links, f"{scratch}/m")
