@@ -252,3 +252,61 @@ __all__ = [
     "scan_snapshot", "snapshot_health",
     "snapshot_status",
 ]
+
+
+# Reference SQL (DuckDB dialect) over a table named responses: the page rules
+# written with DuckDB's JSON functions.  (DuckDB accepts repeated keys in an
+# object, which the rules reject; the reference SQL does not model that case.)
+CLASSIFY_RESPONSES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM responses),
+j AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                     THEN body::JSON END AS jb FROM p),
+c AS (SELECT *,
+        CASE WHEN jb IS NULL OR json_type(jb, '$.stat') IS NULL THEN 'bad_response'
+             WHEN json_type(jb, '$.stat') = 'VARCHAR' AND json_extract_string(jb, '$.stat') = 'OK'
+               THEN CASE WHEN json_type(jb, '$.response') IS NOT NULL THEN 'ok'
+                         ELSE 'bad_response' END
+             WHEN json_type(jb, '$.code') IS NOT NULL AND json_type(jb, '$.message') IS NOT NULL
+               THEN 'api_error'
+             ELSE 'bad_response' END AS outcome
+      FROM j)
+SELECT page_id, snapshot_id, page_no, fetched_at, http_status, outcome,
+  CASE WHEN outcome = 'api_error' THEN
+    CASE WHEN json_type(jb, '$.code') IN ('BIGINT', 'UBIGINT')
+              AND json_extract(jb, '$.code')::HUGEINT BETWEEN -2147483648 AND 2147483647
+         THEN json_extract(jb, '$.code')::INTEGER ELSE 0 END END AS code,
+  CASE WHEN outcome = 'api_error' AND json_type(jb, '$.message') = 'VARCHAR'
+       THEN json_extract_string(jb, '$.message') END AS message,
+  CASE WHEN outcome = 'api_error' THEN
+    CASE WHEN json_type(jb, '$.message_detail') IS NULL THEN ''
+         WHEN json_type(jb, '$.message_detail') = 'VARCHAR'
+         THEN json_extract_string(jb, '$.message_detail') END END AS message_detail,
+  CASE WHEN outcome = 'ok' AND json_type(jb, '$.response') = 'ARRAY'
+       THEN json_array_length(jb, '$.response')::INTEGER END AS records
+FROM c
+"""
+
+EFFECTIVE_PAGES_SQL = """
+WITH c AS (""" + CLASSIFY_RESPONSES_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY snapshot_id, page_no
+                                   ORDER BY fetched_at DESC, page_id DESC) AS rn,
+             count(*) OVER (PARTITION BY snapshot_id, page_no) AS fetches
+      FROM c)
+SELECT snapshot_id, page_no, page_id, fetched_at, outcome,
+       (outcome = 'ok' AND records IS NOT NULL) AS usable, fetches,
+       bool_and(outcome = 'ok' AND records IS NOT NULL) OVER (PARTITION BY snapshot_id)
+         AS snapshot_complete
+FROM r WHERE rn = 1
+"""
+
+API_ERROR_REPORT_SQL = """
+WITH c AS (""" + CLASSIFY_RESPONSES_SQL + """),
+f AS (SELECT *, (outcome = 'ok' AND records IS NOT NULL) AS usable FROM c),
+x AS (SELECT f.*, EXISTS (SELECT 1 FROM f g
+                          WHERE g.snapshot_id = f.snapshot_id AND g.page_no = f.page_no
+                            AND g.usable AND g.fetched_at > f.fetched_at) AS rec
+      FROM f WHERE NOT f.usable)
+SELECT snapshot_id, CASE WHEN outcome = 'ok' THEN 'bad_payload' ELSE outcome END AS outcome,
+       code, http_status, count(*) AS fetches, count(*) FILTER (WHERE rec) AS recovered
+FROM x GROUP BY ALL
+"""

@@ -6,10 +6,14 @@ import pytest
 
 from linkmirror import jobs
 from linkmirror.operators import audit, calls, merge, reconcile
+from linkmirror.sources import snapshot
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 
 CASES = {
+    "classify_responses": snapshot.CLASSIFY_RESPONSES_SQL,
+    "effective_pages": snapshot.EFFECTIVE_PAGES_SQL,
+    "api_error_report": snapshot.API_ERROR_REPORT_SQL,
     "attach_principal": reconcile.ATTACH_PRINCIPAL_SQL,
     "expand_to_siblings": reconcile.EXPAND_TO_SIBLINGS_SQL,
     "group_max_flag": reconcile.GROUP_MAX_FLAG_SQL,
