@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -181,3 +182,24 @@ def last_seen_values(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMAT
     return (scanned.select("page_id", "pos", txt.alias("last_seen_text"))
             .where(F.col("last_seen_text").isNotNull())
             .withColumn("last_seen", parse_last_seen(F.col("last_seen_text"), formats)))
+
+
+# Reference SQL (DuckDB dialect) for the record rules, kept in decoded_records.sql
+# beside this module; the queries below select from it.
+DECODED_RECORDS_SQL = (resources.files(__package__) / "decoded_records.sql").read_text()
+
+DECODE_RECORDS_SQL = ("SELECT page_id, pos, device_id, accepted, reason FROM ("
+                      + DECODED_RECORDS_SQL + ") d")
+
+PROJECT_DEVICES_SQL = ("SELECT device_id, activated, last_seen, name, number, platform, type, "
+                       "sms_passcodes_sent FROM (" + DECODED_RECORDS_SQL + ") d WHERE accepted")
+
+PARSE_LAST_SEEN_SQL = ("SELECT page_id, pos, last_seen_text, last_seen FROM ("
+                       + DECODED_RECORDS_SQL + ") d WHERE last_seen_text IS NOT NULL")
+
+EXPLODE_LINKS_SQL = """
+SELECT device_id, (unnest(range(len(users)::BIGINT)))::INTEGER AS user_pos,
+       json_extract_string(unnest(users), '$.user_id') AS user_id,
+       json_extract_string(unnest(users), '$.username') AS username
+FROM (""" + DECODED_RECORDS_SQL + """) d WHERE accepted AND users IS NOT NULL
+"""

@@ -268,3 +268,103 @@ def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = No
         "device_id", "change",
         F.when(~rejected, F.col("g")).cast("int").alias("links_added"),
         F.when(~rejected, F.col("l")).cast("int").alias("links_removed"))
+
+
+# Reference SQL (DuckDB dialect) over responses, devices and links, built on
+# the record rules' reference SQL: the mirror written as full outer joins.
+_RUN = "WITH d AS (" + decode.DECODED_RECORDS_SQL + """),
+src AS (SELECT device_id, activated, last_seen, name, number, platform, type, sms_passcodes_sent
+        FROM d WHERE accepted),
+rej AS (SELECT DISTINCT device_id FROM d WHERE NOT accepted AND device_id IS NOT NULL),
+sl AS (SELECT DISTINCT device_id, json_extract_string(u, '$.user_id') AS user_id,
+              json_extract_string(u, '$.username') AS username
+       FROM (SELECT device_id, unnest(users) AS u FROM d WHERE accepted AND users IS NOT NULL) x),
+dl AS (
+  SELECT t.*, s.device_id AS s_id, s.activated AS s_activated, s.last_seen AS s_last_seen,
+         s.name AS s_name, s.number AS s_number, s.platform AS s_platform, s.type AS s_type,
+         s.sms_passcodes_sent AS s_sms,
+         CASE WHEN t.device_id IS NOT NULL AND t.device_id IN (SELECT device_id FROM rej)
+                THEN 'quarantined'
+              WHEN t.device_id IS NOT NULL AND s.device_id IS NULL THEN 'delete'
+              WHEN t.device_id IS NOT NULL AND (
+                     t.activated IS DISTINCT FROM s.activated OR t.last_seen IS DISTINCT FROM s.last_seen
+                  OR t.name IS DISTINCT FROM s.name OR t.number IS DISTINCT FROM s.number
+                  OR t.platform IS DISTINCT FROM s.platform OR t.type IS DISTINCT FROM s.type
+                  OR t.sms_passcodes_sent IS DISTINCT FROM s.sms_passcodes_sent) THEN 'update'
+              WHEN t.device_id IS NOT NULL THEN 'unchanged'
+              ELSE 'insert' END AS action
+  FROM devices t FULL OUTER JOIN src s ON t.device_id = s.device_id),
+ll AS (
+  SELECT t.*, s.device_id AS s_device_id, s.user_id AS s_user_id, s.username AS s_username,
+         CASE WHEN t.device_id IS NOT NULL AND t.device_id IN (SELECT device_id FROM rej)
+                THEN 'quarantined'
+              WHEN t.device_id IS NOT NULL AND s.device_id IS NULL THEN 'delete'
+              WHEN t.device_id IS NOT NULL AND t.username IS DISTINCT FROM s.username THEN 'update'
+              WHEN t.device_id IS NOT NULL THEN 'unchanged'
+              ELSE 'insert' END AS action
+  FROM links t FULL OUTER JOIN sl s ON t.device_id = s.device_id AND t.user_id = s.user_id)
+"""
+
+MIRROR_SNAPSHOT_SQL = _RUN + """
+SELECT 'devices' AS table_name, coalesce(device_id, s_id) AS device_id,
+       CAST(NULL AS VARCHAR) AS user_id, action FROM dl
+UNION ALL
+SELECT 'links', coalesce(device_id, s_device_id), coalesce(user_id, s_user_id), action FROM ll
+"""
+
+MIRROR_DEVICES_SQL = _RUN + """
+SELECT CASE WHEN action = 'quarantined' THEN device_id ELSE s_id END AS device_id,
+       CASE WHEN action = 'quarantined' THEN activated ELSE s_activated END AS activated,
+       CASE WHEN action = 'quarantined' THEN last_seen ELSE s_last_seen END AS last_seen,
+       CASE WHEN action = 'quarantined' THEN name ELSE s_name END AS name,
+       CASE WHEN action = 'quarantined' THEN number ELSE s_number END AS number,
+       CASE WHEN action = 'quarantined' THEN platform ELSE s_platform END AS platform,
+       CASE WHEN action = 'quarantined' THEN type ELSE s_type END AS type,
+       CASE WHEN action = 'quarantined' THEN sms_passcodes_sent ELSE s_sms END
+         AS sms_passcodes_sent
+FROM dl WHERE action <> 'delete'
+"""
+
+MIRROR_LINKS_SQL = _RUN + """
+SELECT device_id, user_id, CASE WHEN action = 'update' THEN s_username ELSE username END
+         AS username, flag
+FROM ll WHERE action IN ('update', 'unchanged', 'quarantined')
+UNION ALL
+SELECT s_device_id, s_user_id, s_username, false FROM ll WHERE action = 'insert'
+"""
+
+MIRROR_DRY_RUN_SQL = ("SELECT table_name, action, count(*) AS rows FROM ("
+                      + MIRROR_SNAPSHOT_SQL + ") m GROUP BY table_name, action")
+
+LOST_FLAGS_SQL = _RUN + """
+SELECT device_id, user_id, username, device_id IN (SELECT device_id FROM src) AS device_listed
+FROM ll WHERE action = 'delete' AND flag
+"""
+
+MERGE_UPDATE_DEVICES_SQL = _RUN + """
+SELECT t.device_id,
+       CASE WHEN s.device_id IS NOT NULL THEN s.activated ELSE t.activated END AS activated,
+       CASE WHEN s.device_id IS NOT NULL THEN s.last_seen ELSE t.last_seen END AS last_seen,
+       CASE WHEN s.device_id IS NOT NULL THEN s.name ELSE t.name END AS name,
+       CASE WHEN s.device_id IS NOT NULL THEN s.number ELSE t.number END AS number,
+       CASE WHEN s.device_id IS NOT NULL THEN s.platform ELSE t.platform END AS platform,
+       CASE WHEN s.device_id IS NOT NULL THEN s.type ELSE t.type END AS type,
+       CASE WHEN s.device_id IS NOT NULL THEN s.sms_passcodes_sent ELSE t.sms_passcodes_sent END
+         AS sms_passcodes_sent
+FROM devices t LEFT JOIN src s ON t.device_id = s.device_id
+"""
+
+MERGE_INSERT_LINKS_SQL = _RUN + """
+SELECT device_id, user_id, username, flag FROM links
+UNION ALL
+SELECT s.device_id, s.user_id, s.username, false FROM sl s
+WHERE NOT EXISTS (SELECT 1 FROM links t WHERE t.device_id = s.device_id AND t.user_id = s.user_id)
+"""
+
+MERGE_PRUNE_DEVICES_SQL = _RUN + """
+SELECT * FROM devices t
+WHERE t.device_id IN (SELECT device_id FROM d WHERE device_id IS NOT NULL)
+"""
+
+STAGE_LINKS_SQL = ("SELECT device_id, user_id, username, CAST(NULL AS BOOLEAN) AS flag FROM ("
+                   + decode.EXPLODE_LINKS_SQL + ") e")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from linkmirror import jobs
-from linkmirror.operators import audit, calls, merge, reconcile
+from linkmirror.operators import audit, calls, decode, merge, reconcile
+from linkmirror.plans import mirror
 from linkmirror.sources import snapshot
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
@@ -14,6 +15,19 @@ CASES = {
     "classify_responses": snapshot.CLASSIFY_RESPONSES_SQL,
     "effective_pages": snapshot.EFFECTIVE_PAGES_SQL,
     "api_error_report": snapshot.API_ERROR_REPORT_SQL,
+    "decode_records": decode.DECODE_RECORDS_SQL,
+    "project_devices": decode.PROJECT_DEVICES_SQL,
+    "parse_last_seen": decode.PARSE_LAST_SEEN_SQL,
+    "explode_links": decode.EXPLODE_LINKS_SQL,
+    "mirror_snapshot": mirror.MIRROR_SNAPSHOT_SQL,
+    "mirror_devices": mirror.MIRROR_DEVICES_SQL,
+    "mirror_links": mirror.MIRROR_LINKS_SQL,
+    "mirror_dry_run": mirror.MIRROR_DRY_RUN_SQL,
+    "lost_flags": mirror.LOST_FLAGS_SQL,
+    "merge_update_devices": mirror.MERGE_UPDATE_DEVICES_SQL,
+    "merge_insert_links": mirror.MERGE_INSERT_LINKS_SQL,
+    "merge_prune_devices": mirror.MERGE_PRUNE_DEVICES_SQL,
+    "stage_links": mirror.STAGE_LINKS_SQL,
     "attach_principal": reconcile.ATTACH_PRINCIPAL_SQL,
     "expand_to_siblings": reconcile.EXPAND_TO_SIBLINGS_SQL,
     "group_max_flag": reconcile.GROUP_MAX_FLAG_SQL,
