@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmirror.functions.text import fold_username
-from linkmirror.operators.skew import join_splitting_hot_keys
+from linkmirror.operators.skew import hot_keys, join_splitting_hot_keys
 from linkmirror.sources.tables import ensure_checkpoint_dir
 
 ASSOCIATE = "associate"
@@ -75,27 +75,27 @@ def except_stored_links(grouped: DataFrame, links: DataFrame) -> DataFrame:
     return grouped.select("device_id", "username", "user_id", "g").subtract(stored)
 
 
-def _principal_flags(links: DataFrame, accounts: DataFrame, lenient: bool) -> DataFrame:
-    """Strongest flag per (device, principal) over the links to the principal's accounts."""
-    name = fold_username(F.col("username")) if lenient else F.col("username")
-    per_name = (links.groupBy("device_id", name.alias("_name"))
-                .agg(F.max(flag_as_int()).alias("f")))
-    owners = (accounts.where(F.col("principal").isNotNull())
-              .select(name.alias("_name"), "principal").distinct())
-    owned = join_splitting_hot_keys(per_name, owners, ["_name"])
-    return owned.groupBy("device_id", "principal").agg(F.max("f").alias("g"))
-
-
 def link_candidates(links: DataFrame, accounts: DataFrame, lenient: bool = False) -> DataFrame:
     """Every (device, username, user_id) the plan considers, with its flag ``g``.
 
     ``lenient`` matches usernames ignoring case and trailing blanks; the
-    candidate keeps the account's own username either way.
+    candidate keeps the account's own username either way.  Hot usernames
+    are measured once on the stored links; their principals are the hot
+    principals of the sibling join.
     """
-    per_principal = _principal_flags(links, accounts, lenient)
+    name = fold_username(F.col("username")) if lenient else F.col("username")
+    per_name = (links.groupBy("device_id", name.alias("_name"))
+                .agg(F.max(flag_as_int()).alias("f")))
+    owners = (accounts.where(F.col("principal").isNotNull())
+              .select(name.alias("_name"), "principal").distinct())
+    hot_names = hot_keys(links.select(name.alias("_name")), ["_name"])
+    hot_principals = (owners.join(F.broadcast(hot_names), "_name", "left_semi")
+                      .select("principal").distinct().cache())
+    owned = join_splitting_hot_keys(per_name, owners, ["_name"], hot=hot_names)
+    per_principal = owned.groupBy("device_id", "principal").agg(F.max("f").alias("g"))
     siblings = (accounts.where(F.col("principal").isNotNull())
                 .select("principal", "username", "user_id").distinct())
-    spread = join_splitting_hot_keys(per_principal, siblings, ["principal"])
+    spread = join_splitting_hot_keys(per_principal, siblings, ["principal"], hot=hot_principals)
     return (spread.groupBy("device_id", "username", "user_id")
             .agg(F.max("g").alias("g")))
 

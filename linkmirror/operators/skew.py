@@ -31,24 +31,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return df
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE,
-             min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """Keys of ``df`` holding at least ``share`` of its rows (and ``min_rows``).
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float | None = None,
+             min_rows: int | None = None) -> DataFrame:
+    """Keys of ``df`` holding at least ``share`` of its rows (and ``min_rows``), cached.
 
     There can be at most ``1 / share`` of them, so the result is small by
     construction.  Counting is a partial aggregation: each task combines its
-    own rows before the shuffle.
+    own rows before the shuffle.  Pass only the key columns of a stored
+    table, so the columnar scan reads nothing else.
     """
-    counts = df.groupBy(*keys).count()
-    total = df.count()
+    share = HOT_SHARE if share is None else share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    keyed = df.select(*keys)
+    total = keyed.count()
     threshold = max(min_rows, int(total * share))
-    return counts.where(F.col("count") >= threshold).select(*keys)
+    return keyed.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys).cache()
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                            how: str = "inner", share: float = HOT_SHARE,
-                            min_rows: int = HOT_MIN_ROWS,
-                            max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                            how: str = "inner", share: float | None = None,
+                            min_rows: int | None = None,
+                            max_broadcast_rows: int = BROADCAST_ROWS,
+                            hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys`` without sending a hot key to one task.
 
     Rows of ``big`` whose key is hot are joined map-side against a broadcast
@@ -56,13 +60,14 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str
     shuffle join.  The union is the same as ``big.join(small, keys, how)`` for
     ``inner`` and ``left`` joins.  If the small rows of the hot keys are
     themselves too many to broadcast, the plain join is used and adaptive
-    skew handling is left to split the partitions.
+    skew handling is left to split the partitions.  ``hot`` may pass hot
+    keys measured once on a stored table, so several joins share one count.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, keys, share, min_rows).cache()
+    if hot is None:
+        hot = hot_keys(big, keys, share, min_rows)
     if hot.limit(1).count() == 0:
-        hot.unpersist()
         return big.join(small, list(keys), how)
     hot_b = F.broadcast(hot)
     small_hot = small.join(hot_b, list(keys), "left_semi")

@@ -60,3 +60,18 @@ def test_job_matches_reference_sql(spark, name, tables):
     df = getattr(jobs, name)(spark, folder)
     expected = duckdb_rows(folder, CASES[name], df.columns)
     assert_same_rows(rows_of(df), expected)
+
+
+@pytest.mark.parametrize("name", ["plan_link_changes", "plan_link_changes_ci", "orphan_links",
+                                  "principal_sizes", "plan_impact_by_principal"])
+def test_hot_key_split_matches_reference_sql(spark, monkeypatch, name):
+    """With a low hot-key threshold the shared kiosk account takes the map-side path."""
+    from linkmirror.operators import skew
+
+    monkeypatch.setattr(skew, "HOT_MIN_ROWS", 10)
+    folder = data_dir("sf0.01")
+    links = spark.read.parquet(f"{folder}/links.parquet")
+    hot = [r[0] for r in skew.hot_keys(links, ["username"]).collect()]
+    assert "frontdesk.kiosk" in hot
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(rows_of(df), duckdb_rows(folder, CASES[name], df.columns))
