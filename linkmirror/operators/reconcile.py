@@ -90,7 +90,7 @@ def link_candidates(links: DataFrame, accounts: DataFrame, lenient: bool = False
               .select(name.alias("_name"), "principal").distinct())
     hot_names = hot_keys(links.select(name.alias("_name")), ["_name"])
     hot_principals = (owners.join(F.broadcast(hot_names), "_name", "left_semi")
-                      .select("principal").distinct().cache())
+                      .select("principal").distinct())
     owned = join_splitting_hot_keys(per_name, owners, ["_name"], hot=hot_names)
     per_principal = owned.groupBy("device_id", "principal").agg(F.max("f").alias("g"))
     siblings = (accounts.where(F.col("principal").isNotNull())

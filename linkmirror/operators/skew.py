@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmirror.sources.tables import ensure_checkpoint_dir
+
 # Row limit under which a measured side is broadcast.
 BROADCAST_ROWS = 2_000_000
 # A key holding at least this share of the rows of the big side is hot.
@@ -45,7 +47,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float | None = None,
     keyed = df.select(*keys)
     total = keyed.count()
     threshold = max(min_rows, int(total * share))
-    return keyed.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys).cache()
+    ensure_checkpoint_dir(df.sparkSession)
+    return (keyed.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys)
+            .checkpoint(eager=True))
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str],

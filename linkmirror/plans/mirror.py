@@ -30,7 +30,7 @@ from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import decode, merge
 from linkmirror.operators.skew import broadcast_if_small
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import write_table
+from linkmirror.sources.tables import materialize, write_table
 
 DEVICE_KEY = ["device_id"]
 LINK_KEY = ["device_id", "user_id"]
@@ -87,11 +87,13 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
 
     The checks (a device listed by two accepted records, a link listed with
     two usernames) run before anything is written, so a refused run leaves
-    no trace.  Without ``folder`` the staged tables stay persisted instead.
+    no trace.  Without ``folder`` the decoded run is only checkpointed.
     """
     scanned = snapshot.scan_snapshot(responses, snapshot_id)
     sid = snapshot_id if snapshot_id is not None else int(scanned.first()["snapshot_id"])
-    decoded = decode.decode_records(scanned, formats).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decode.decode_records(scanned, formats)
+    decoded = (decoded.persist(StorageLevel.MEMORY_AND_DISK) if folder is not None
+               else materialize(decoded))
     devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
     links = decode.explode_links(decoded).select("device_id", "user_id", "username")
     rejects = decode.record_rejects(decoded)

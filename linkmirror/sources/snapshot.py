@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkmirror.functions import envelope as env
 from linkmirror.operators.skew import broadcast_if_small
+from linkmirror.sources.tables import materialize
 
 
 class IncompleteSnapshotError(RuntimeError):
@@ -95,8 +96,8 @@ def snapshot_status(classified: DataFrame, snapshot_id: int) -> tuple[int, bool]
 
 
 def _classified_run(responses: DataFrame, snapshot_id: int) -> DataFrame:
-    """The classified pages of one run, cached: one small row per page, no body."""
-    return classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)).cache()
+    """The classified pages of one run, materialized: one small row per page, no body."""
+    return materialize(classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
 
 
 def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFrame]:
@@ -109,7 +110,6 @@ def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFr
             pages, complete = snapshot_status(classified, sid)
             if pages and complete:
                 return sid, classified
-            classified.unpersist()
         raise IncompleteSnapshotError("no landed snapshot run is complete")
     classified = _classified_run(responses, snapshot_id)
     pages, complete = snapshot_status(classified, snapshot_id)
@@ -127,16 +127,12 @@ def latest_complete_snapshot(responses: DataFrame) -> int:
     Runs are checked newest first, one at a time, and each check reads only
     that run's pages, so the usual case parses a single run.
     """
-    sid, classified = _resolve(responses, None)
-    classified.unpersist()
-    return sid
+    return _resolve(responses, None)[0]
 
 
 def resolve_snapshot(responses: DataFrame, snapshot_id: int | None) -> int:
     """``snapshot_id`` itself after checking it is complete, or the latest complete run."""
-    sid, classified = _resolve(responses, snapshot_id)
-    classified.unpersist()
-    return sid
+    return _resolve(responses, snapshot_id)[0]
 
 
 def counting_records(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
@@ -151,9 +147,9 @@ def counting_records(responses: DataFrame, classified: DataFrame | None = None)
     :func:`classify_responses`.
     """
     if classified is None:
-        classified = classify_responses(responses).cache()
+        classified = materialize(classify_responses(responses))
     counting = (effective_pages(classified)
-                .where(F.col("usable")).select("page_id", "landings").cache())
+                .where(F.col("usable")).select("page_id", "landings"))
     once = broadcast_if_small(counting.where(F.col("landings") == 1).select("page_id"))
     bodies = responses.join(once, "page_id", "left_semi")
     repeated = counting.where(F.col("landings") > 1).select("page_id")
@@ -202,7 +198,7 @@ def snapshot_health(responses: DataFrame, decoded_counts: DataFrame | None = Non
     for the usable pages; without it those two columns are computed from the
     classified record counts and left NULL respectively.
     """
-    classified = classify_responses(responses).cache()
+    classified = materialize(classify_responses(responses))
     pages = effective_pages(classified)
     by_page = pages.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("pages"),

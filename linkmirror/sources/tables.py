@@ -45,6 +45,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{workspace_root(spark)}/checkpoints")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    The rows are written to the session's checkpoint folder, so they survive
+    the loss of an executor, and a later read of the same (possibly grown)
+    source builds a fresh plan instead of hitting a stale cached one.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``<workspace>/linkmirror/<job>/<time>-<id>``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -33,7 +33,7 @@ from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import calls
 from linkmirror.plans import replay
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import append_table
+from linkmirror.sources.tables import append_table, materialize
 
 OUTCOME_COLUMNS = ["request_key", "method", "device_id", "user_id", "attempts",
                    "last_outcome", "last_status", "first_ok_at"]
@@ -173,7 +173,7 @@ def _apply_closed_runs(spark: SparkSession, devices: DataFrame, links: DataFrame
                        state_dir: str, formats: Sequence[str], settle_last: bool) -> DataFrame:
     landed = spark.read.parquet(f"{state_dir}/landed").select(*schemas.RESPONSES.fieldNames())
     landings = spark.read.parquet(f"{state_dir}/classified").drop("batch")
-    classified = snapshot.collapse_landings(landings).cache()
+    classified = materialize(snapshot.collapse_landings(landings))
     runs = [r[0] for r in classified.select("snapshot_id").distinct().orderBy("snapshot_id")
             .collect()]
     closed = runs if settle_last else runs[:-1]

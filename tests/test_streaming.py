@@ -49,3 +49,23 @@ def test_send_outcomes_stream_equals_batch(spark, scratch):
     streams.track_send_outcomes(spark, source, f"{scratch}/out", f"{scratch}/ck",
                                 max_files_per_trigger=1).awaitTermination()
     assert_same_rows(rows_of(streams.read_outcomes(spark, f"{scratch}/out")), expected)
+
+
+def test_mirror_stream_ends_like_replay(spark, scratch):
+    from linkmirror.plans import replay
+
+    folder = data_dir("sf0.01")
+    responses, devices, links = (tables.read_table(spark, folder, n)
+                                 for n in ("responses", "devices", "links"))
+    expected = replay.replay_snapshots(responses, devices, links, f"{scratch}/replay")
+    source = f"{scratch}/landing"
+    for sid in sorted(r[0] for r in responses.select("snapshot_id").distinct().collect()):
+        responses.where(F.col("snapshot_id") == sid).coalesce(1).write.mode("append").parquet(source)
+        streams.mirror_as_pages_land(spark, source, devices, links, f"{scratch}/stream",
+                                     max_files_per_trigger=1).awaitTermination()
+    final = streams.settle(spark, devices, links, f"{scratch}/stream")
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+    got_dev, got_links = replay.current_tables(spark, f"{scratch}/stream/replay", devices, links)
+    exp_dev, exp_links = replay.current_tables(spark, f"{scratch}/replay", devices, links)
+    assert rows_of(got_links) == rows_of(exp_links)
+    assert rows_of(got_dev) == rows_of(exp_dev)
