@@ -131,8 +131,9 @@ def merge_insert_links(spark: SparkSession, tables_dir: str, snapshot_id: int |
                        formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stored links plus the run's links whose key is new, with a default flag."""
     (links,) = _read(spark, tables_dir, "links")
-    source = mirror.link_source(decode.explode_links(
-        _decoded(spark, tables_dir, snapshot_id, formats)))
+    listed = decode.explode_links(_decoded(spark, tables_dir, snapshot_id, formats))
+    source = merge.guard_unique(listed.select("device_id", "user_id", "username"),
+                                ["device_id", "user_id"], "the snapshot's links")
     return merge.merge_insert(links, source, ["device_id", "user_id"], {"flag": default_flag})
 
 

@@ -23,6 +23,7 @@ from linkmirror.functions import envelope as env
 from linkmirror.functions.text import utf16_length
 from linkmirror.functions.timestamps import (DEFAULT_FORMATS, SENTINEL, ntz_literal,
                                              parse_last_seen)
+from linkmirror.operators.merge import guard_unique
 
 # The 13 keys every device record must hold, in the order they are checked.
 RECORD_KEYS = ("phone_id", "activated", "capabilities", "extension", "last_seen", "name",
@@ -147,16 +148,15 @@ class DuplicateKeyError(RuntimeError):
 def project_devices(decoded: DataFrame, check_unique: bool = True) -> DataFrame:
     """The eight stored device columns of every accepted record.
 
-    Raises :class:`DuplicateKeyError` when two accepted records share a
-    ``device_id``.  The check is one aggregation over the ids.
+    The job fails when two accepted records share a ``device_id``.  The check
+    runs inside the same plan (a grouping by device id), so the run is not
+    decoded twice.
     """
     devices = decoded.where(F.col("accepted")).select(*[f.name for f in schemas.DEVICES.fields])
-    if check_unique:
-        dup = devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).collect()
-        if dup:
-            raise DuplicateKeyError(
-                f"device {dup[0]['device_id']!r} is listed by more than one accepted record")
-    return devices
+    if not check_unique:
+        return devices
+    return guard_unique(devices, ["device_id"], "the snapshot's accepted records",
+                        allow_repeats=False)
 
 
 def explode_links(decoded: DataFrame) -> DataFrame:

@@ -59,6 +59,36 @@ def check_source_keys(source: DataFrame, keys: Sequence[str], label: str = "sour
             f"{label} holds key {[dup[0][k] for k in keys]} with different values")
 
 
+def guard_unique(df: DataFrame, keys: Sequence[str], label: str = "source",
+                 allow_repeats: bool = True) -> DataFrame:
+    """One row per key, failing the job on a NULL key part or a key with different rows.
+
+    Unlike :func:`check_source_keys` this adds no separate pass: the check is
+    an expression (``raise_error``) in the same plan, evaluated as the rows
+    are produced.  With ``allow_repeats=False`` even exact repeats of a key
+    fail.  The grouping combines map-side, so a repeated key costs no more
+    than any other.
+    """
+    cols = [c for c in df.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.struct(*cols)).alias("_lo"), F.max(F.struct(*cols)).alias("_hi"))
+    any_null = F.col(keys[0]).isNull()
+    for k in keys[1:]:
+        any_null = any_null | F.col(k).isNull()
+    key_text = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL"))
+                                   for k in keys])
+    clash = ~F.col("_lo").eqNullSafe(F.col("_hi"))
+    if not allow_repeats:
+        clash = clash | (F.col("_rows") > 1)
+    first = (F.when(any_null, F.raise_error(F.concat(F.lit(f"{label} has a NULL key: "), key_text)))
+             .when(clash, F.raise_error(F.concat(F.lit(f"{label} holds key ("), key_text,
+                                                 F.lit(") more than once"))))
+             .otherwise(F.col(keys[0])))
+    return grouped.select(first.alias(keys[0]), *keys[1:], *[F.col(f"_lo.{c}").alias(c)
+                                                             for c in cols])
+
+
 def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str],
                  columns: Sequence[str]) -> DataFrame:
     """Overwrite ``columns`` of matched target rows with the source values, NULLs included."""

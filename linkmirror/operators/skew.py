@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmirror.sources.tables import ensure_checkpoint_dir
+from linkmirror.sources.tables import materialize
 
 # Row limit under which a measured side is broadcast.
 BROADCAST_ROWS = 2_000_000
@@ -47,9 +47,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float | None = None,
     keyed = df.select(*keys)
     total = keyed.count()
     threshold = max(min_rows, int(total * share))
-    ensure_checkpoint_dir(df.sparkSession)
-    return (keyed.groupBy(*keys).count().where(F.col("count") >= threshold).select(*keys)
-            .checkpoint(eager=True))
+    return materialize(keyed.groupBy(*keys).count().where(F.col("count") >= threshold)
+                       .select(*keys))
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str],

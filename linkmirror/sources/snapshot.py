@@ -66,14 +66,14 @@ def collapse_landings(landings: DataFrame) -> DataFrame:
         *[F.any_value(c).alias(c) for c in cols], F.count(F.lit(1)).alias("landings"))
 
 
-def effective_pages(classified: DataFrame) -> DataFrame:
-    """The counting fetch of each (snapshot_id, page_no) and whether its run is complete.
+def counting_fetches(classified: DataFrame) -> DataFrame:
+    """The counting fetch of each (snapshot_id, page_no), with the page's fetch count.
 
     The counting fetch is the latest by ``fetched_at``, ties broken by the
-    greater ``page_id``.  Completeness is judged on the landed page numbers
-    only.  ``classified`` is the output of :func:`classify_responses`.
+    greater ``page_id``.  ``classified`` is the output of
+    :func:`classify_responses`.
     """
-    per_page = classified.groupBy("snapshot_id", "page_no").agg(
+    return classified.groupBy("snapshot_id", "page_no").agg(
         F.max_by(
             F.struct("page_id", "fetched_at", "outcome", "usable", "landings"),
             F.struct("fetched_at", "page_id"),
@@ -83,42 +83,74 @@ def effective_pages(classified: DataFrame) -> DataFrame:
         "snapshot_id", "page_no", "c.page_id", "c.fetched_at", "c.outcome", "c.usable",
         "fetches", "c.landings",
     )
+
+
+def effective_pages(classified: DataFrame) -> DataFrame:
+    """The counting fetch of each page and whether every page of its run is usable.
+
+    Completeness is judged on the landed page numbers only.
+    """
+    per_page = counting_fetches(classified)
     runs = per_page.groupBy("snapshot_id").agg(F.bool_and("usable").alias("snapshot_complete"))
     return per_page.join(broadcast_if_small(runs), "snapshot_id")
 
 
 def snapshot_status(classified: DataFrame, snapshot_id: int) -> tuple[int, bool]:
     """(landed pages, complete) of one run."""
-    row = (effective_pages(classified.where(F.col("snapshot_id") == snapshot_id))
+    row = (counting_fetches(classified.where(F.col("snapshot_id") == snapshot_id))
            .agg(F.count(F.lit(1)).alias("pages"), F.bool_and("usable").alias("complete"))
            .first())
     return int(row["pages"]), bool(row["complete"]) if row["pages"] else False
 
 
-def _classified_run(responses: DataFrame, snapshot_id: int) -> DataFrame:
-    """The classified pages of one run, materialized: one small row per page, no body."""
-    return materialize(classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
+# Above this many pages in one run, the run's counting fetches stay distributed
+# instead of being gathered as a small broadcast table.
+RUN_PAGES_LIMIT = 2_000_000
+
+COUNTING_SCHEMA = "page_id bigint, landings bigint"
+
+
+def _run_counting(responses: DataFrame, snapshot_id: int) -> tuple[int, bool, DataFrame]:
+    """(landed pages, complete, counting fetches) of one run, parsing its bodies once.
+
+    The counting fetches are one small row per page.  Up to
+    ``RUN_PAGES_LIMIT`` of them are gathered in one job and handed back as a
+    table that is safe to broadcast; a larger run keeps them distributed,
+    checkpointed so the bodies are not parsed again.
+    """
+    spark = responses.sparkSession
+    per_page = counting_fetches(
+        classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
+    rows = (per_page.select("page_id", "landings", "usable")
+            .limit(RUN_PAGES_LIMIT + 1).collect())
+    if len(rows) <= RUN_PAGES_LIMIT:
+        complete = bool(rows) and all(r["usable"] for r in rows)
+        counting = spark.createDataFrame(
+            [(r["page_id"], r["landings"]) for r in rows if r["usable"]], COUNTING_SCHEMA)
+        return len(rows), complete, F.broadcast(counting)
+    pages_df = materialize(per_page)
+    row = pages_df.agg(F.count(F.lit(1)).alias("n"), F.bool_and("usable").alias("ok")).first()
+    return (int(row["n"]), bool(row["ok"]),
+            pages_df.where(F.col("usable")).select("page_id", "landings"))
 
 
 def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFrame]:
-    """The run to scan and its classified pages (cached)."""
+    """The run to scan and its counting fetches (``page_id, landings``)."""
     if snapshot_id is None:
         ids = [r[0] for r in responses.select("snapshot_id").distinct()
                .where(F.col("snapshot_id").isNotNull()).orderBy(F.desc("snapshot_id")).collect()]
         for sid in ids:
-            classified = _classified_run(responses, sid)
-            pages, complete = snapshot_status(classified, sid)
+            pages, complete, counting = _run_counting(responses, sid)
             if pages and complete:
-                return sid, classified
+                return sid, counting
         raise IncompleteSnapshotError("no landed snapshot run is complete")
-    classified = _classified_run(responses, snapshot_id)
-    pages, complete = snapshot_status(classified, snapshot_id)
+    pages, complete, counting = _run_counting(responses, snapshot_id)
     if not pages:
         raise IncompleteSnapshotError(f"snapshot {snapshot_id} has no landed pages")
     if not complete:
         raise IncompleteSnapshotError(
             f"snapshot {snapshot_id} has a page without a usable fetch; refusing to scan it")
-    return snapshot_id, classified
+    return snapshot_id, counting
 
 
 def latest_complete_snapshot(responses: DataFrame) -> int:
@@ -135,28 +167,27 @@ def resolve_snapshot(responses: DataFrame, snapshot_id: int | None) -> int:
     return _resolve(responses, snapshot_id)[0]
 
 
-def counting_records(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def counting_records(responses: DataFrame, counting: DataFrame | None = None) -> DataFrame:
     """Records of the counting fetches of every usable page, without a completeness check.
 
-    Bodies are joined to the (small, size-checked, broadcast) set of counting
-    fetches.  Pages landed once, the usual case, pass without any shuffle;
-    only pages landed more than once are de-duplicated by ``page_id``.  When
-    the input is split into fewer partitions than the cluster has cores,
-    the bodies are spread first, since decoding records is CPU work.
-    ``classified`` may pass the pages already classified by
-    :func:`classify_responses`.
+    Bodies are joined to the set of counting fetches (``page_id, landings``),
+    broadcast when its size is known to be small.  Pages landed once, the
+    usual case, pass without any shuffle; only pages landed more than once
+    are de-duplicated by ``page_id``.  When the input is split into fewer
+    partitions than the cluster has cores, the bodies are spread first,
+    since decoding records is CPU work.
     """
-    if classified is None:
-        classified = materialize(classify_responses(responses))
-    counting = (effective_pages(classified)
-                .where(F.col("usable")).select("page_id", "landings"))
-    once = broadcast_if_small(counting.where(F.col("landings") == 1).select("page_id"))
-    bodies = responses.join(once, "page_id", "left_semi")
+    if counting is None:
+        counting = materialize(
+            counting_fetches(classify_responses(responses))
+            .where(F.col("usable")).select("page_id", "landings"))
+        counting = broadcast_if_small(counting)
+    bodies = responses.join(counting.where(F.col("landings") == 1).select("page_id"),
+                            "page_id", "left_semi")
     repeated = counting.where(F.col("landings") > 1).select("page_id")
     if repeated.limit(1).count():
         bodies = bodies.unionByName(
-            responses.join(broadcast_if_small(repeated), "page_id", "left_semi")
-            .dropDuplicates(["page_id"]))
+            responses.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
     cores = responses.sparkSession.sparkContext.defaultParallelism
     if bodies.rdd.getNumPartitions() < cores:
         bodies = bodies.repartition(cores)
@@ -176,8 +207,8 @@ def scan_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     an incomplete run and :class:`EmptySnapshotError` for a run without
     records unless ``allow_empty``.
     """
-    sid, classified = _resolve(responses, snapshot_id)
-    records = counting_records(responses.where(F.col("snapshot_id") == sid), classified)
+    sid, counting = _resolve(responses, snapshot_id)
+    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting)
     if not allow_empty and records.limit(1).count() == 0:
         raise EmptySnapshotError(
             f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
@@ -243,7 +274,8 @@ def api_error_report(responses: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLASSIFIED_COLUMNS", "EmptySnapshotError", "IncompleteSnapshotError",
-    "api_error_report", "classify_landings", "classify_responses", "effective_pages",
+    "api_error_report", "classify_landings", "classify_responses", "counting_fetches",
+    "effective_pages",
     "complete_snapshots", "counting_records", "latest_complete_snapshot", "resolve_snapshot",
     "scan_snapshot", "snapshot_health",
     "snapshot_status",

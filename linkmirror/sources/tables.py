@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,10 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The rows are written to the session's checkpoint folder, so they survive
     the loss of an executor, and a later read of the same (possibly grown)
-    source builds a fresh plan instead of hitting a stale cached one.
+    source builds a fresh plan instead of hitting a stale cached one.  The
+    rows are held while the checkpoint is written, so they are computed once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -154,8 +154,8 @@ def test_projection_and_links(spark):
 def test_two_accepted_records_for_one_device_raise(spark):
     body = _ok([_record(), _record(name="Other")])
     decoded = decode.decode_records(snapshot.scan_snapshot(_pages(spark, [(1, 1, 0, T0, 200, body)])))
-    with pytest.raises(decode.DuplicateKeyError):
-        decode.project_devices(decoded)
+    with pytest.raises(Exception, match="more than once"):
+        decode.project_devices(decoded).collect()
 
 
 SENTINEL = dt.datetime(1900, 1, 1)

@@ -191,3 +191,17 @@ def test_link_with_two_usernames_raises(spark, scratch):
     _, devices, links = _mirror_inputs(spark)
     with pytest.raises(mirror.DuplicateSourceError):
         mirror.mirror_snapshot(responses, devices, links, f"{scratch}/m")
+
+
+def test_guard_unique_fails_inside_the_job(spark):
+    rows = spark.createDataFrame([("D1", "U1", "a"), ("D1", "U1", "a"), ("D2", "U1", "b")],
+                                 "device_id string, user_id string, username string")
+    assert merge.guard_unique(rows, KEY).count() == 2
+    with pytest.raises(Exception, match="more than once"):
+        merge.guard_unique(rows, KEY, allow_repeats=False).collect()
+    clash = rows.unionByName(spark.createDataFrame([("D2", "U1", "c")], rows.schema))
+    with pytest.raises(Exception, match="more than once"):
+        merge.guard_unique(clash, KEY).collect()
+    null = spark.createDataFrame([("D3", None, "c")], rows.schema)
+    with pytest.raises(Exception, match="NULL key"):
+        merge.guard_unique(null, KEY).collect()
