@@ -89,8 +89,7 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     two usernames) run before anything is written, so a refused run leaves
     no trace.  Without ``folder`` the decoded run is only checkpointed.
     """
-    scanned = snapshot.scan_snapshot(responses, snapshot_id)
-    sid = snapshot_id if snapshot_id is not None else int(scanned.first()["snapshot_id"])
+    sid, scanned = snapshot.scan_snapshot_with_id(responses, snapshot_id)
     decoded = decode.decode_records(scanned, formats)
     decoded = (decoded.persist(StorageLevel.MEMORY_AND_DISK) if folder is not None
                else materialize(decoded))
@@ -108,13 +107,29 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
 
 
 def check_source(snapshot_id: int, devices: DataFrame, links: DataFrame) -> None:
-    """Raise on a device listed by two accepted records or a link with two usernames."""
-    dup = devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
+    """Raise on a device listed by two accepted records or a link with two usernames.
+
+    Both checks are aggregations over the decoded run, gathered in one job.
+    """
+    repeated_devices = (devices.groupBy("device_id").count().where(F.col("count") > 1)
+                        .select(F.lit("device").alias("kind"), "device_id",
+                                F.lit(None).cast("string").alias("user_id")))
+    conflicting_links = (links.select("device_id", "user_id", "username").distinct()
+                         .groupBy("device_id", "user_id").count()
+                         .where((F.col("count") > 1) | F.col("device_id").isNull()
+                                | F.col("user_id").isNull())
+                         .select(F.lit("link").alias("kind"), "device_id", "user_id"))
+    found = repeated_devices.unionByName(conflicting_links).limit(1).collect()
+    if not found:
+        return
+    row = found[0]
+    if row["kind"] == "device":
         raise DuplicateSourceError(
-            f"snapshot {snapshot_id} lists device {dup[0]['device_id']!r} "
+            f"snapshot {snapshot_id} lists device {row['device_id']!r} "
             "in more than one accepted record")
-    link_source(links)
+    raise DuplicateSourceError(
+        f"snapshot {snapshot_id} lists link ({row['device_id']!r}, {row['user_id']!r}) "
+        "with a NULL part or two usernames")
 
 
 def label_tables(staged: StagedSnapshot, devices: DataFrame,
@@ -144,13 +159,16 @@ def action_rows(device_labels: DataFrame, link_labels: DataFrame) -> DataFrame:
 
 
 def validate_tables(new_devices: DataFrame, new_links: DataFrame) -> None:
-    """Check both new tables before either is written."""
-    bad = new_devices.where(F.col("device_id").isNull()).limit(1).count()
-    dup = new_devices.groupBy("device_id").count().where(F.col("count") > 1).limit(1).count()
-    if bad or dup:
-        raise merge.SourceKeyError("the new devices table would hold a NULL or repeated id")
-    if new_links.where(F.col("device_id").isNull() | F.col("user_id").isNull()).limit(1).count():
-        raise merge.SourceKeyError("the new links table would hold a NULL key")
+    """Check both new tables, in one job, before either is written."""
+    bad_devices = (new_devices.groupBy("device_id").count()
+                   .where(F.col("device_id").isNull() | (F.col("count") > 1))
+                   .select(F.lit("devices").alias("table_name")))
+    bad_links = (new_links.where(F.col("device_id").isNull() | F.col("user_id").isNull())
+                 .select(F.lit("links").alias("table_name")))
+    found = bad_devices.unionByName(bad_links).limit(1).collect()
+    if found:
+        raise merge.SourceKeyError(
+            f"the new {found[0]['table_name']} table would hold a NULL or repeated key")
 
 
 def mirror_snapshot(responses: DataFrame, devices: DataFrame, links: DataFrame,

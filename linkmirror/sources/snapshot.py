@@ -198,6 +198,17 @@ def counting_records(responses: DataFrame, counting: DataFrame | None = None) ->
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def scan_snapshot_with_id(responses: DataFrame, snapshot_id: int | None = None,
+                          allow_empty: bool = False) -> tuple[int, DataFrame]:
+    """As :func:`scan_snapshot`, also returning the id of the run scanned."""
+    sid, counting = _resolve(responses, snapshot_id)
+    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting)
+    if not allow_empty and records.limit(1).count() == 0:
+        raise EmptySnapshotError(
+            f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
+    return sid, records
+
+
 def scan_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                   allow_empty: bool = False) -> DataFrame:
     """One row per element of the response arrays of a complete run's counting fetches.
@@ -207,12 +218,7 @@ def scan_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     an incomplete run and :class:`EmptySnapshotError` for a run without
     records unless ``allow_empty``.
     """
-    sid, counting = _resolve(responses, snapshot_id)
-    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting)
-    if not allow_empty and records.limit(1).count() == 0:
-        raise EmptySnapshotError(
-            f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
-    return records
+    return scan_snapshot_with_id(responses, snapshot_id, allow_empty)[1]
 
 
 def complete_snapshots(responses: DataFrame) -> list[int]:
@@ -277,7 +283,7 @@ __all__ = [
     "api_error_report", "classify_landings", "classify_responses", "counting_fetches",
     "effective_pages",
     "complete_snapshots", "counting_records", "latest_complete_snapshot", "resolve_snapshot",
-    "scan_snapshot", "snapshot_health",
+    "scan_snapshot", "scan_snapshot_with_id", "snapshot_health",
     "snapshot_status",
 ]
 
