@@ -239,6 +239,14 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, a: int | None = None,
     return mirror.snapshot_diff(responses, a, b, formats)
 
 
+def snapshot_link_changes(spark: SparkSession, tables_dir: str, a: int | None = None,
+                          b: int | None = None,
+                          formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """Links gained and lost between two complete runs (the two latest by default)."""
+    (responses,) = _read(spark, tables_dir, "responses")
+    return mirror.snapshot_link_changes(responses, a, b, formats)
+
+
 def replay_snapshots(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                      formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Apply every landed run in order, stopping before the first incomplete one."""

@@ -290,6 +290,38 @@ def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = No
         F.when(~rejected, F.col("l")).cast("int").alias("links_removed"))
 
 
+def snapshot_link_changes(responses: DataFrame, a: int | None = None, b: int | None = None,
+                          formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """The listed links gained and lost between two complete runs, one row per link.
+
+    A link is a distinct (device_id, user_id, username) of an accepted
+    record.  ``change`` is ``gained`` (listed in ``b`` only) or ``lost``
+    (listed in ``a`` only).  Devices rejected in either run are left out,
+    since mirroring keeps their stored links as they are.  By default the
+    two latest complete runs are compared.
+    """
+    if a is None or b is None:
+        done = snapshot.complete_snapshots(responses)
+        if len(done) < 2:
+            raise snapshot.IncompleteSnapshotError("fewer than two complete snapshot runs")
+        a, b = done[-2], done[-1]
+    if not a < b:
+        raise ValueError(f"expected a < b, got {a} and {b}")
+    decoded = {sid: decode.decode_records(snapshot.scan_snapshot(responses, sid), formats)
+               for sid in (a, b)}
+    rejected = (decoded[a].unionByName(decoded[b])
+                .where(~F.col("accepted") & F.col("device_id").isNotNull())
+                .select("device_id").distinct())
+    key = ["device_id", "user_id", "username"]
+    in_a = decode.explode_links(decoded[a]).select(*key).distinct().withColumn("_a", F.lit(True))
+    in_b = decode.explode_links(decoded[b]).select(*key).distinct().withColumn("_b", F.lit(True))
+    return (in_a.join(in_b, key, "full_outer")
+            .where(F.col("_a").isNull() | F.col("_b").isNull())
+            .join(rejected, "device_id", "left_anti")
+            .select(*key, F.when(F.col("_a").isNull(), F.lit("gained"))
+                    .otherwise(F.lit("lost")).alias("change")))
+
+
 # Reference SQL (DuckDB dialect) over responses, devices and links, built on
 # the record rules' reference SQL: the mirror written as full outer joins.
 _RUN = "WITH d AS (" + decode.DECODED_RECORDS_SQL + """),

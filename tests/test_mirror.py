@@ -205,3 +205,20 @@ def test_guard_unique_fails_inside_the_job(spark):
     null = spark.createDataFrame([("D3", None, "c")], rows.schema)
     with pytest.raises(Exception, match="NULL key"):
         merge.guard_unique(null, KEY).collect()
+
+
+def test_snapshot_diff_and_link_changes_on_two_runs(spark):
+    run_a = json.dumps({"stat": "OK", "response": [
+        _record("D1", [("U1", "ann")]), _record("D2", [("U2", "bob")]),
+        _record("D3", [("U3", "cat")]), _record("D5", [("U5", "eve")], activated="no")]})
+    run_b = json.dumps({"stat": "OK", "response": [
+        _record("D1", [("U1", "ann"), ("U4", "dan")]), _record("D3", [("U3", "cat")], name="new"),
+        _record("D4", []), _record("D5", [("U6", "fay")])]})
+    responses = spark.createDataFrame(
+        [(1, 1, 0, T0, 200, run_a), (2, 2, 0, T0, 200, run_b)], schemas.RESPONSES)
+    diff = {r["device_id"]: (r["change"], r["links_added"], r["links_removed"])
+            for r in mirror.snapshot_diff(responses).collect()}
+    assert diff == {"D1": ("changed", 1, 0), "D2": ("removed", 0, 1), "D3": ("changed", 0, 0),
+                    "D4": ("added", 0, 0), "D5": ("rejected", None, None)}
+    changes = sorted(tuple(r) for r in mirror.snapshot_link_changes(responses).collect())
+    assert changes == [("D1", "U4", "dan", "gained"), ("D2", "U2", "bob", "lost")]
