@@ -87,15 +87,20 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
 
     The checks (a device listed by two accepted records, a link listed with
     two usernames) run before anything is written, so a refused run leaves
-    no trace.  Without ``folder`` the decoded run is only checkpointed.
+    no trace.  Without ``folder`` the decoded run is only checkpointed, without
+    the raw records, and ``rejects`` carries no ``record`` column.
     """
     sid, scanned = snapshot.scan_snapshot_with_id(responses, snapshot_id)
     decoded = decode.decode_records(scanned, formats)
-    decoded = (decoded.persist(StorageLevel.MEMORY_AND_DISK) if folder is not None
-               else materialize(decoded))
+    if folder is not None:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        rejects = decode.record_rejects(decoded)
+    else:
+        decoded = materialize(decoded.drop("record"))
+        rejects = decoded.where(~F.col("accepted")).select(
+            "snapshot_id", "page_no", "page_id", "pos", "device_id", "reason")
     devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
     links = decode.explode_links(decoded).select("device_id", "user_id", "username")
-    rejects = decode.record_rejects(decoded)
     check_source(sid, devices, links)
     if folder is not None:
         devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES,
@@ -233,6 +238,18 @@ def usable_record_counts(responses: DataFrame,
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("rejected"))
 
 
+def _run_summary(responses: DataFrame, snapshot_id: int,
+                 formats: Sequence[str]) -> DataFrame:
+    """The decoded records of one run without the raw record, computed once.
+
+    Several comparisons read the same run; checkpointing this compact form
+    keeps the page bodies from being parsed once per comparison.
+    """
+    decoded = decode.decode_records(snapshot.scan_snapshot(responses, snapshot_id), formats)
+    return materialize(decoded.select("device_id", "accepted", *schemas.DEVICE_VALUE_COLUMNS,
+                                      "users"))
+
+
 def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = None,
                   formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Compare two complete runs device by device (default: the two latest complete runs).
@@ -249,10 +266,7 @@ def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = No
         a, b = done[-2], done[-1]
     if not a < b:
         raise ValueError(f"expected a < b, got {a} and {b}")
-    sides = {}
-    for tag, sid in (("a", a), ("b", b)):
-        decoded = decode.decode_records(snapshot.scan_snapshot(responses, sid), formats)
-        sides[tag] = decoded
+    sides = {"a": _run_summary(responses, a, formats), "b": _run_summary(responses, b, formats)}
     ids = (sides["a"].select("device_id", F.lit(True).alias("in_a"), F.lit(None).cast("boolean").alias("in_b"), (~F.col("accepted")).alias("rej"))
            .unionByName(sides["b"].select("device_id", F.lit(None).cast("boolean").alias("in_a"), F.lit(True).alias("in_b"), (~F.col("accepted")).alias("rej")))
            .where(F.col("device_id").isNotNull())
@@ -307,8 +321,7 @@ def snapshot_link_changes(responses: DataFrame, a: int | None = None, b: int | N
         a, b = done[-2], done[-1]
     if not a < b:
         raise ValueError(f"expected a < b, got {a} and {b}")
-    decoded = {sid: decode.decode_records(snapshot.scan_snapshot(responses, sid), formats)
-               for sid in (a, b)}
+    decoded = {sid: _run_summary(responses, sid, formats) for sid in (a, b)}
     rejected = (decoded[a].unionByName(decoded[b])
                 .where(~F.col("accepted") & F.col("device_id").isNotNull())
                 .select("device_id").distinct())
