@@ -68,6 +68,17 @@ def group_max_flag(expanded: DataFrame) -> DataFrame:
             .agg(F.max(flag_as_int()).alias("g")))
 
 
+def except_links_with_flag(grouped: DataFrame, links: DataFrame, value: int) -> DataFrame:
+    """Distinct ``grouped`` rows minus the stored links whose flag equals ``value``.
+
+    One arm of the planning difference: applied with 0 and then 1 it equals
+    :func:`except_stored_links`, which does both in one anti-join.
+    """
+    stored = filter_links(links, value).select("device_id", "username", "user_id",
+                                               F.col("flag").alias("g"))
+    return grouped.select("device_id", "username", "user_id", "g").subtract(stored)
+
+
 def except_stored_links(grouped: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct ``grouped`` rows minus stored links with the same non-NULL flag (NULL-safe)."""
     stored = links.where(F.col("flag").isNotNull()).select(

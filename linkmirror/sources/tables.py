@@ -76,3 +76,37 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None,
 
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, schema: StructType,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, partitions: int | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a stored table over JDBC and bind it to ``schema`` by column name.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``partitions`` parallel range queries instead of one connection.
+    Timestamps without a zone are read as TIMESTAMP_NTZ.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("preferTimestampNTZ", "true"))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(partitions or 1)))
+    df = reader.load()
+    by_name = {c.lower(): c for c in df.columns}
+    return df.select(*[df[by_name[f.name.lower()]].cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+               batch_size: int = 10_000, properties: dict[str, str] | None = None) -> None:
+    """Write ``df`` to a JDBC table in batches of ``batch_size`` rows per round trip."""
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", table)
+              .option("batchsize", str(batch_size)))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode(mode).save()

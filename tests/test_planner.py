@@ -63,6 +63,9 @@ def test_plan_equals_plain_chain(spark):
         reconcile.expand_to_siblings(reconcile.attach_principal(links, accounts), accounts))
     plain = reconcile.route_changes(reconcile.except_stored_links(grouped, links))
     assert {tuple(r) for r in plain.collect()} == EXPECTED
+    two_arms = reconcile.except_links_with_flag(
+        reconcile.except_links_with_flag(grouped, links, 0), links, 1)
+    assert {tuple(r) for r in reconcile.route_changes(two_arms).collect()} == EXPECTED
 
 
 def test_order_changes_numbers_in_sending_order(spark):
