@@ -82,15 +82,23 @@ def link_source(exploded: DataFrame) -> DataFrame:
 
 def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS,
-                   folder: str | None = None) -> StagedSnapshot:
+                   folder: str | None = None,
+                   counting: DataFrame | None = None) -> StagedSnapshot:
     """Decode a complete run once and check it; then write the staged tables to ``folder``.
 
     The checks (a device listed by two accepted records, a link listed with
     two usernames) run before anything is written, so a refused run leaves
     no trace.  Without ``folder`` the decoded run is only checkpointed, without
     the raw records, and ``rejects`` carries no ``record`` column.
+    ``counting`` may pass the run's counting fetches (``page_id, landings``)
+    when the caller has already found ``snapshot_id`` complete.
     """
-    sid, scanned = snapshot.scan_snapshot_with_id(responses, snapshot_id)
+    if counting is not None and snapshot_id is not None:
+        sid = snapshot_id
+        scanned = snapshot.counting_records(
+            responses.where(F.col("snapshot_id") == snapshot_id), counting)
+    else:
+        sid, scanned = snapshot.scan_snapshot_with_id(responses, snapshot_id)
     decoded = decode.decode_records(scanned, formats)
     if folder is not None:
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -179,13 +187,14 @@ def validate_tables(new_devices: DataFrame, new_links: DataFrame) -> None:
 def mirror_snapshot(responses: DataFrame, devices: DataFrame, links: DataFrame,
                     folder: str, snapshot_id: int | None = None,
                     formats: Sequence[str] = DEFAULT_FORMATS,
-                    on_reject: str = "quarantine") -> MirrorResult:
+                    on_reject: str = "quarantine",
+                    counting: DataFrame | None = None) -> MirrorResult:
     """Mirror one complete run; writes ``devices``, ``links``, ``actions`` under ``folder``.
 
     ``on_reject='fail'`` refuses a run with any rejected record instead of
-    quarantining its devices.
+    quarantining its devices.  ``counting`` is passed on to :func:`stage_snapshot`.
     """
-    staged = stage_snapshot(responses, snapshot_id, formats, folder)
+    staged = stage_snapshot(responses, snapshot_id, formats, folder, counting)
     if on_reject == "fail" and staged.rejects.limit(1).count():
         raise decode.DuplicateKeyError(
             f"snapshot {staged.snapshot_id} has rejected records; see {folder}/record_rejects")

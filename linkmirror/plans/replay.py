@@ -22,7 +22,8 @@ from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.plans import mirror
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import append_table
+from linkmirror.operators.skew import broadcast_if_small
+from linkmirror.sources.tables import append_table, materialize
 
 APPLIED = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
@@ -52,7 +53,7 @@ def applied_runs(spark: SparkSession, state_dir: str) -> dict[int, dict]:
 
 def run_completeness(classified: DataFrame) -> list[tuple[int, bool]]:
     """(snapshot_id, complete) for every landed run, ascending, from classified pages."""
-    pages = snapshot.effective_pages(classified)
+    pages = snapshot.counting_fetches(classified)
     return [(int(r[0]), bool(r[1])) for r in
             pages.groupBy("snapshot_id").agg(F.bool_and("usable")).orderBy("snapshot_id").collect()]
 
@@ -92,7 +93,8 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
     stopped = False
     applied_now = 0
     if classified is None:
-        classified = snapshot.classify_responses(responses)
+        classified = materialize(snapshot.classify_responses(responses))
+    fetches = snapshot.counting_fetches(classified)
     for sid, complete in run_completeness(classified):
         if sid in done:
             statuses.append((sid, "applied", done[sid]["devices"], done[sid]["links"]))
@@ -109,8 +111,11 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
             stopped = True
             continue
         folder = f"{state_dir}/snapshots/{sid}"
+        counting = broadcast_if_small(
+            fetches.where((F.col("snapshot_id") == sid) & F.col("usable"))
+            .select("page_id", "landings"))
         result = mirror.mirror_snapshot(responses, cur_devices, cur_links, folder,
-                                        snapshot_id=sid, formats=formats)
+                                        snapshot_id=sid, formats=formats, counting=counting)
         n_devices, n_links = result.devices.count(), result.links.count()
         record = spark.createDataFrame(
             [(sid, f"{folder}/devices", f"{folder}/links", n_devices, n_links,
