@@ -54,8 +54,9 @@ def snapshot_health(spark: SparkSession, tables_dir: str,
                     formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Per-run summary of pages, fetches, failures, completeness and record counts."""
     (responses,) = _read(spark, tables_dir, "responses")
-    counts = mirror.usable_record_counts(responses, formats)
-    return snapshot.snapshot_health(responses, counts).select(
+    classified = tables.materialize(snapshot.classify_responses(responses))
+    counts = mirror.usable_record_counts(responses, formats, classified)
+    return snapshot.snapshot_health(responses, counts, classified).select(
         "snapshot_id", "pages", "fetches", "landings", "failed_fetches", "usable_pages",
         "complete", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),

@@ -239,10 +239,19 @@ def lost_flags(responses: DataFrame, devices: DataFrame, links: DataFrame,
                     F.coalesce(F.col("_listed"), F.lit(False)).alias("device_listed")))
 
 
-def usable_record_counts(responses: DataFrame,
-                         formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
-    """Per run: records on usable counting fetches and how many of them are rejected."""
-    decoded = decode.decode_records(snapshot.counting_records(responses), formats)
+def usable_record_counts(responses: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS,
+                         classified: DataFrame | None = None) -> DataFrame:
+    """Per run: records on usable counting fetches and how many of them are rejected.
+
+    ``classified`` may pass the pages already classified, so the bodies are
+    parsed only for the records themselves.
+    """
+    counting = None
+    if classified is not None:
+        counting = broadcast_if_small(
+            snapshot.counting_fetches(classified).where(F.col("usable"))
+            .select("page_id", "landings"))
+    decoded = decode.decode_records(snapshot.counting_records(responses, counting), formats)
     return decoded.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("rejected"))
 

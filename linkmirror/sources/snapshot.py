@@ -228,14 +228,16 @@ def complete_snapshots(responses: DataFrame) -> list[int]:
             .orderBy("snapshot_id").collect()]
 
 
-def snapshot_health(responses: DataFrame, decoded_counts: DataFrame | None = None) -> DataFrame:
+def snapshot_health(responses: DataFrame, decoded_counts: DataFrame | None = None,
+                    classified: DataFrame | None = None) -> DataFrame:
     """Per run: pages, fetches, landings, failures, usable pages, completeness, time range.
 
     ``decoded_counts`` optionally carries ``snapshot_id, records, rejected``
-    for the usable pages; without it those two columns are computed from the
-    classified record counts and left NULL respectively.
+    for the usable pages; without it those two columns are absent.
+    ``classified`` may pass the output of :func:`classify_responses`.
     """
-    classified = materialize(classify_responses(responses))
+    if classified is None:
+        classified = materialize(classify_responses(responses))
     pages = effective_pages(classified)
     by_page = pages.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("pages"),
