@@ -13,7 +13,7 @@ The plan is one lazy DataFrame.  Two rewrites keep it cheap at scale:
 1. the flag is aggregated per (device, principal) *before* the sibling join
    (eager aggregation), so a device linked to all *k* accounts of a principal
    gives *k* rows instead of *k²*;
-2. the two set differences of the original query (flag 0, then flag 1) are
+2. the two set differences (stored links with flag 0, then with flag 1) are
    one anti-join against the stored links whose flag is not NULL.
 
 Joins on username and principal split off hot keys (the shared kiosk
