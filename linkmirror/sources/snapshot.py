@@ -105,7 +105,7 @@ def snapshot_status(classified: DataFrame, snapshot_id: int) -> tuple[int, bool]
 
 # Above this many pages in one run, the run's counting fetches stay distributed
 # instead of being gathered as a small broadcast table.
-RUN_PAGES_LIMIT = 2_000_000
+RUN_PAGES_LIMIT = 200_000
 
 COUNTING_SCHEMA = "page_id bigint, landings bigint"
 
