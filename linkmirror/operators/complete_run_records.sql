@@ -1,6 +1,6 @@
 -- Reference SQL (DuckDB dialect) over a table named responses: every record of
--- the latest complete snapshot run, judged by the record and staging rules,
--- with its typed fields.  The rules are written independently of the Spark
+-- every complete snapshot run, judged by the record and staging rules, with its
+-- typed fields; run_rank is 1 for the latest complete run, 2 for the one before.  The rules are written independently of the Spark
 -- expressions, with DuckDB's JSON functions; reasons use the same wording and
 -- order so whole rows can be compared.
 WITH pages AS (
@@ -26,14 +26,14 @@ WITH pages AS (
     FROM usable) r
   WHERE rn = 1
 ), run AS (
-  SELECT max(snapshot_id) AS snapshot_id FROM (
+  SELECT snapshot_id, row_number() OVER (ORDER BY snapshot_id DESC) AS run_rank FROM (
     SELECT snapshot_id FROM counting GROUP BY snapshot_id HAVING bool_and(usable)) c
 ), bodies AS (
-  SELECT p.snapshot_id, p.page_no, p.page_id, p.body::JSON AS jb
+  SELECT p.snapshot_id, run.run_rank, p.page_no, p.page_id, p.body::JSON AS jb
   FROM pages p JOIN counting c ON p.page_id = c.page_id
   JOIN run ON p.snapshot_id = run.snapshot_id
 ), records AS (
-  SELECT snapshot_id, page_no, page_id,
+  SELECT snapshot_id, run_rank, page_no, page_id,
          unnest(range(json_array_length(jb, '$.response')::BIGINT))::INTEGER AS pos,
          unnest(CAST(json_extract(jb, '$.response') AS JSON[])) AS rec
   FROM bodies
@@ -149,7 +149,7 @@ WITH pages AS (
     END AS reason
   FROM parsed
 )
-SELECT snapshot_id, page_no, page_id, pos,
+SELECT snapshot_id, run_rank, page_no, page_id, pos,
        CASE WHEN t_phone_id NOT IN ('NULL', 'OBJECT', 'ARRAY') THEN x_phone_id END AS device_id,
        reason IS NULL AS accepted, reason,
        CASE WHEN t_activated = 'BOOLEAN' THEN json_extract(rec, '$.activated')::BOOLEAN END

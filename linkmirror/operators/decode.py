@@ -184,9 +184,12 @@ def last_seen_values(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMAT
             .withColumn("last_seen", parse_last_seen(F.col("last_seen_text"), formats)))
 
 
-# Reference SQL (DuckDB dialect) for the record rules, kept in decoded_records.sql
+# Reference SQL (DuckDB dialect) for the record rules, kept in complete_run_records.sql
 # beside this module; the queries below select from it.
-DECODED_RECORDS_SQL = (resources.files(__package__) / "decoded_records.sql").read_text()
+COMPLETE_RUN_RECORDS_SQL = (resources.files(__package__) / "complete_run_records.sql").read_text()
+
+DECODED_RECORDS_SQL = ("SELECT * EXCLUDE (run_rank) FROM (" + COMPLETE_RUN_RECORDS_SQL
+                       + ") r WHERE run_rank = 1")
 
 DECODE_RECORDS_SQL = ("SELECT page_id, pos, device_id, accepted, reason FROM ("
                       + DECODED_RECORDS_SQL + ") d")

@@ -451,3 +451,55 @@ WHERE t.device_id IN (SELECT device_id FROM d WHERE device_id IS NOT NULL)
 
 STAGE_LINKS_SQL = ("SELECT device_id, user_id, username, CAST(NULL AS BOOLEAN) AS flag FROM ("
                    + decode.EXPLODE_LINKS_SQL + ") e")
+
+_TWO_RUNS = "WITH d AS (SELECT * FROM (" + decode.COMPLETE_RUN_RECORDS_SQL + """) r
+                WHERE run_rank <= 2),
+pairs AS (SELECT DISTINCT run_rank, device_id, json_extract_string(u, '$.user_id') AS user_id,
+                 json_extract_string(u, '$.username') AS username
+          FROM (SELECT run_rank, device_id, unnest(users) AS u FROM d
+                WHERE accepted AND users IS NOT NULL) x),
+pa AS (SELECT device_id, user_id, username FROM pairs WHERE run_rank = 2),
+pb AS (SELECT device_id, user_id, username FROM pairs WHERE run_rank = 1),
+rej AS (SELECT DISTINCT device_id FROM d WHERE NOT accepted AND device_id IS NOT NULL),
+moved AS (
+  SELECT coalesce(pa.device_id, pb.device_id) AS device_id,
+         coalesce(pa.user_id, pb.user_id) AS user_id,
+         coalesce(pa.username, pb.username) AS username,
+         CASE WHEN pa.device_id IS NULL THEN 'gained' ELSE 'lost' END AS change
+  FROM pa FULL OUTER JOIN pb
+    ON pa.device_id = pb.device_id AND pa.user_id = pb.user_id AND pa.username = pb.username
+  WHERE pa.device_id IS NULL OR pb.device_id IS NULL)
+"""
+
+# Reference SQL (DuckDB dialect): the two latest complete runs compared.
+SNAPSHOT_LINK_CHANGES_SQL = _TWO_RUNS + """
+SELECT device_id, user_id, username, change FROM moved
+WHERE device_id NOT IN (SELECT device_id FROM rej)
+"""
+
+SNAPSHOT_DIFF_SQL = _TWO_RUNS + """,
+ids AS (SELECT device_id, bool_or(run_rank = 2) AS in_a, bool_or(run_rank = 1) AS in_b,
+               bool_or(NOT accepted) AS rejected
+        FROM d WHERE device_id IS NOT NULL GROUP BY device_id),
+va AS (SELECT * FROM d WHERE accepted AND run_rank = 2),
+vb AS (SELECT * FROM d WHERE accepted AND run_rank = 1),
+counts AS (SELECT device_id, count(*) FILTER (WHERE change = 'gained') AS gained,
+                  count(*) FILTER (WHERE change = 'lost') AS lost
+           FROM moved GROUP BY device_id)
+SELECT ids.device_id,
+       CASE WHEN ids.rejected THEN 'rejected'
+            WHEN NOT ids.in_a THEN 'added'
+            WHEN NOT ids.in_b THEN 'removed'
+            WHEN va.activated IS DISTINCT FROM vb.activated
+              OR va.last_seen IS DISTINCT FROM vb.last_seen OR va.name IS DISTINCT FROM vb.name
+              OR va.number IS DISTINCT FROM vb.number OR va.platform IS DISTINCT FROM vb.platform
+              OR va.type IS DISTINCT FROM vb.type
+              OR va.sms_passcodes_sent IS DISTINCT FROM vb.sms_passcodes_sent
+              OR coalesce(c.gained, 0) > 0 OR coalesce(c.lost, 0) > 0 THEN 'changed'
+            ELSE 'same' END AS change,
+       CASE WHEN NOT ids.rejected THEN coalesce(c.gained, 0)::INTEGER END AS links_added,
+       CASE WHEN NOT ids.rejected THEN coalesce(c.lost, 0)::INTEGER END AS links_removed
+FROM ids LEFT JOIN va ON ids.device_id = va.device_id
+         LEFT JOIN vb ON ids.device_id = vb.device_id
+         LEFT JOIN counts c ON ids.device_id = c.device_id
+"""

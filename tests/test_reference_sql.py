@@ -28,6 +28,8 @@ CASES = {
     "merge_insert_links": mirror.MERGE_INSERT_LINKS_SQL,
     "merge_prune_devices": mirror.MERGE_PRUNE_DEVICES_SQL,
     "stage_links": mirror.STAGE_LINKS_SQL,
+    "snapshot_diff": mirror.SNAPSHOT_DIFF_SQL,
+    "snapshot_link_changes": mirror.SNAPSHOT_LINK_CHANGES_SQL,
     "attach_principal": reconcile.ATTACH_PRINCIPAL_SQL,
     "expand_to_siblings": reconcile.EXPAND_TO_SIBLINGS_SQL,
     "group_max_flag": reconcile.GROUP_MAX_FLAG_SQL,
