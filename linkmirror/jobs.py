@@ -433,8 +433,55 @@ def count_archived(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(result.archived,)], "archived bigint")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "Sequence", "DEFAULT_FORMATS", "annotations",
-    "schemas", "audit", "calls", "decode", "merge", "reconcile", "mirror", "planning",
-    "replay", "writeback", "snapshot", "tables", "new_run_folder", "read_table", "write_table",
-    "streams"}]
+__all__ = [
+    "account_key_conflicts",
+    "api_error_report",
+    "append_archive",
+    "archive_and_remove",
+    "archived_link_reappearance",
+    "attach_principal",
+    "build_outbox",
+    "classify_responses",
+    "confirmed_removals",
+    "count_archived",
+    "decode_records",
+    "duplicate_link_keys",
+    "effective_pages",
+    "except_stored_links",
+    "expand_to_siblings",
+    "explode_links",
+    "failed_requests",
+    "filter_links_by_flag",
+    "group_max_flag",
+    "lost_flags",
+    "merge_insert_links",
+    "merge_prune_devices",
+    "merge_update_devices",
+    "mirror_devices",
+    "mirror_dry_run",
+    "mirror_links",
+    "mirror_snapshot",
+    "mirror_then_plan",
+    "order_changes",
+    "orphan_links",
+    "parse_last_seen",
+    "plan_impact_by_principal",
+    "plan_link_changes",
+    "plan_link_changes_ci",
+    "plan_rejects",
+    "principal_sizes",
+    "project_devices",
+    "purge_archived_links",
+    "record_rejects",
+    "replay_snapshots",
+    "scan_snapshot",
+    "send_outcomes",
+    "snapshot_diff",
+    "snapshot_health",
+    "snapshot_link_changes",
+    "stage_links",
+    "stream_land_pages",
+    "stream_mirror_snapshots",
+    "stream_send_outcomes",
+    "sync_run",
+]

@@ -35,9 +35,6 @@ from linkmirror.plans import replay
 from linkmirror.sources import snapshot
 from linkmirror.sources.tables import append_table, materialize
 
-OUTCOME_COLUMNS = ["request_key", "method", "device_id", "user_id", "attempts",
-                   "last_outcome", "last_status", "first_ok_at"]
-
 VERSIONS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("path", T.StringType()),
