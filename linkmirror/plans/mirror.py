@@ -148,7 +148,10 @@ def check_source(snapshot_id: int, devices: DataFrame, links: DataFrame) -> None
 def label_tables(staged: StagedSnapshot, devices: DataFrame,
                  links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label stored and new rows of both tables; returns (device labels, link labels)."""
-    source_links = staged.links.select("device_id", "user_id", "username").distinct()
+    # Partitioned by the merge key first, the de-duplication and the merge
+    # share one shuffle of the listed links.
+    source_links = (staged.links.select("device_id", "user_id", "username")
+                    .repartition(*LINK_KEY).distinct())
     quarantine = (staged.rejects.where(F.col("device_id").isNotNull())
                   .select("device_id").distinct())
     device_labels = merge.sync_merge(
