@@ -31,12 +31,24 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
+
+
 def workspace_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; job outputs live below it."""
+    """The shared folder job outputs and checkpoints live below.
+
+    That is the folder the cluster names in ``spark.checkpoint.dir``; a
+    session without one uses a folder inside its table warehouse
+    (``spark.sql.warehouse.dir``), which is shared storage as well.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for their outputs")
+        warehouse = spark.conf.get(WAREHOUSE_CONF, None)
+        if not warehouse:
+            raise RuntimeError(
+                f"neither {CHECKPOINT_CONF} nor {WAREHOUSE_CONF} is set; "
+                "jobs need a shared folder for their outputs")
+        root = f"{warehouse.rstrip('/')}/_linkmirror"
     return root.rstrip("/")
 
 
