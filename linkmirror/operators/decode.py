@@ -184,11 +184,11 @@ def last_seen_values(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMAT
             .withColumn("last_seen", parse_last_seen(F.col("last_seen_text"), formats)))
 
 
-# Reference SQL (DuckDB dialect) for the record rules, kept in complete_run_records.sql
+# Reference SQL (DuckDB dialect) for the record rules, kept in usable_page_records.sql
 # beside this module; the queries below select from it.
-COMPLETE_RUN_RECORDS_SQL = (resources.files(__package__) / "complete_run_records.sql").read_text()
+USABLE_PAGE_RECORDS_SQL = (resources.files(__package__) / "usable_page_records.sql").read_text()
 
-DECODED_RECORDS_SQL = ("SELECT * EXCLUDE (run_rank) FROM (" + COMPLETE_RUN_RECORDS_SQL
+DECODED_RECORDS_SQL = ("SELECT * EXCLUDE (run_rank) FROM (" + USABLE_PAGE_RECORDS_SQL
                        + ") r WHERE run_rank = 1")
 
 DECODE_RECORDS_SQL = ("SELECT page_id, pos, device_id, accepted, reason FROM ("

@@ -1,6 +1,7 @@
--- Reference SQL (DuckDB dialect) over a table named responses: every record of
--- every complete snapshot run, judged by the record and staging rules, with its
--- typed fields; run_rank is 1 for the latest complete run, 2 for the one before.  The rules are written independently of the Spark
+-- Reference SQL (DuckDB dialect) over a table named responses: every record on
+-- the counting fetch of every usable page, judged by the record and staging
+-- rules, with its typed fields.  run_rank is 1 for the latest complete run, 2
+-- for the one before, and NULL for a run that is not complete.  The rules are written independently of the Spark
 -- expressions, with DuckDB's JSON functions; reasons use the same wording and
 -- order so whole rows can be compared.
 WITH pages AS (
@@ -30,8 +31,8 @@ WITH pages AS (
     SELECT snapshot_id FROM counting GROUP BY snapshot_id HAVING bool_and(usable)) c
 ), bodies AS (
   SELECT p.snapshot_id, run.run_rank, p.page_no, p.page_id, p.body::JSON AS jb
-  FROM pages p JOIN counting c ON p.page_id = c.page_id
-  JOIN run ON p.snapshot_id = run.snapshot_id
+  FROM pages p JOIN counting c ON p.page_id = c.page_id AND c.usable
+  LEFT JOIN run ON p.snapshot_id = run.snapshot_id
 ), records AS (
   SELECT snapshot_id, run_rank, page_no, page_id,
          unnest(range(json_array_length(jb, '$.response')::BIGINT))::INTEGER AS pos,

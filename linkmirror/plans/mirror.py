@@ -455,7 +455,7 @@ WHERE t.device_id IN (SELECT device_id FROM d WHERE device_id IS NOT NULL)
 STAGE_LINKS_SQL = ("SELECT device_id, user_id, username, CAST(NULL AS BOOLEAN) AS flag FROM ("
                    + decode.EXPLODE_LINKS_SQL + ") e")
 
-_TWO_RUNS = "WITH d AS (SELECT * FROM (" + decode.COMPLETE_RUN_RECORDS_SQL + """) r
+_TWO_RUNS = "WITH d AS (SELECT * FROM (" + decode.USABLE_PAGE_RECORDS_SQL + """) r
                 WHERE run_rank <= 2),
 pairs AS (SELECT DISTINCT run_rank, device_id, json_extract_string(u, '$.user_id') AS user_id,
                  json_extract_string(u, '$.username') AS username
@@ -506,3 +506,28 @@ FROM ids LEFT JOIN va ON ids.device_id = va.device_id
          LEFT JOIN vb ON ids.device_id = vb.device_id
          LEFT JOIN counts c ON ids.device_id = c.device_id
 """
+
+# Reference SQL (DuckDB dialect): the per-run health summary.  Page counts
+# come from the page rules' reference SQL, record counts from the record
+# rules' reference SQL over every usable page.
+SNAPSHOT_HEALTH_SQL = "WITH c AS (" + snapshot.CLASSIFY_RESPONSES_SQL + """),
+f AS (SELECT *, outcome = 'ok' AND records IS NOT NULL AS usable FROM c),
+counting AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, page_no
+                               ORDER BY fetched_at DESC, page_id DESC) AS rn FROM f) r
+  WHERE rn = 1),
+per_run AS (SELECT snapshot_id, count(*) AS pages, count(*) FILTER (WHERE usable) AS usable_pages
+            FROM counting GROUP BY snapshot_id),
+per_fetch AS (SELECT snapshot_id, count(*) AS fetches, count(*) FILTER (WHERE NOT usable) AS failed
+              FROM f GROUP BY snapshot_id),
+per_landing AS (SELECT snapshot_id, count(*) AS landings, min(fetched_at) AS first_fetch,
+                       max(fetched_at) AS last_fetch FROM responses GROUP BY snapshot_id),
+per_record AS (SELECT snapshot_id, count(*) AS records,
+                      count(*) FILTER (WHERE NOT accepted) AS rejected
+               FROM (""" + decode.USABLE_PAGE_RECORDS_SQL + """) u GROUP BY snapshot_id)
+SELECT r.snapshot_id, r.pages, p.fetches, l.landings, p.failed AS failed_fetches, r.usable_pages,
+       r.usable_pages = r.pages AS complete, coalesce(x.records, 0) AS records,
+       coalesce(x.rejected, 0) AS rejected, l.first_fetch, l.last_fetch
+FROM per_run r JOIN per_fetch p USING (snapshot_id) JOIN per_landing l USING (snapshot_id)
+LEFT JOIN per_record x USING (snapshot_id)
+"""

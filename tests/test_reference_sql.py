@@ -29,6 +29,7 @@ CASES = {
     "merge_prune_devices": mirror.MERGE_PRUNE_DEVICES_SQL,
     "stage_links": mirror.STAGE_LINKS_SQL,
     "snapshot_diff": mirror.SNAPSHOT_DIFF_SQL,
+    "snapshot_health": mirror.SNAPSHOT_HEALTH_SQL,
     "snapshot_link_changes": mirror.SNAPSHOT_LINK_CHANGES_SQL,
     "attach_principal": reconcile.ATTACH_PRINCIPAL_SQL,
     "expand_to_siblings": reconcile.EXPAND_TO_SIBLINGS_SQL,
