@@ -17,6 +17,8 @@ OK = "ok"
 API_ERROR = "api_error"
 BAD_RESPONSE = "bad_response"
 
+_END = "end of body"
+
 # Variant type names reported by schema_of_variant for JSON scalars.
 INTEGER_TYPE = "BIGINT"
 STRING_TYPE = "STRING"
@@ -25,8 +27,15 @@ NULL_TYPE = "VOID"
 
 
 def parse_body(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; invalid JSON or a repeated key gives NULL."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; invalid JSON or a repeated key gives NULL.
+
+    The parser stops after the first value, so the text is read as the first
+    of two array elements; text after the JSON breaks that array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when((F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2)
+                  & (F.try_variant_get(pair, "$[1]", "string") == _END),
+                  F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(v: Column, key: str) -> Column:

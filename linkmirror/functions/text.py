@@ -16,5 +16,9 @@ def utf16_length(text: Column) -> Column:
 
 
 def fold_username(text: Column) -> Column:
-    """Username as a lenient directory compares it: trailing blanks dropped, lower case."""
-    return F.lower(F.regexp_replace(text, " +$", ""))
+    """Username as a lenient directory compares it: trailing blanks dropped, lower case.
+
+    Each character is folded on its own, so a sigma at the end of a word is the
+    same as elsewhere and a dotted capital I becomes a plain i.
+    """
+    return F.lower(F.translate(F.rtrim(text), "\u03a3\u0130", "\u03c3i"))

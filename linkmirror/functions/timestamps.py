@@ -46,6 +46,7 @@ def _iso(text: Column) -> Column:
     hour = F.when(_part(text, 4) == "", F.lit(0)).otherwise(_part(text, 4).cast("int"))
     minute = F.when(_part(text, 5) == "", F.lit(0)).otherwise(_part(text, 5).cast("int"))
     second = F.when(_part(text, 6) == "", F.lit(0)).otherwise(_part(text, 6).cast("int"))
+    second = F.when(second < 60, second)  # the maker of timestamps would carry a 60 over
     wall = F.try_make_timestamp_ntz(
         _part(text, 1).cast("int"), _part(text, 2).cast("int"), _part(text, 3).cast("int"),
         hour, minute, second,

@@ -257,8 +257,8 @@ def replay_snapshots(spark: SparkSession, tables_dir: str, state_dir: str | None
 
 
 def _stream_source(tables_dir: str, name: str) -> str:
-    """Streaming source path of a table: the dataset itself or its part files."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+    """Streaming source path of a table, written as a pattern because a stream refuses a single file."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_land_pages(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -287,10 +287,10 @@ def stream_mirror_snapshots(spark: SparkSession, tables_dir: str, state_dir: str
                             max_files_per_trigger: int | None = None,
                             formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Mirror runs as their pages stream in; returns the status of every run at the end."""
-    (devices, links) = _read(spark, tables_dir, "devices", "links")
+    (devices, links, manifest) = _read(spark, tables_dir, "devices", "links", "run_manifest")
     state_dir = state_dir or new_run_folder(spark, "stream_mirror_snapshots")
     query = streams.mirror_as_pages_land(spark, _stream_source(tables_dir, "responses"),
-                                         devices, links, state_dir, formats=formats,
+                                         devices, links, state_dir, formats=formats, manifest=manifest,
                                          max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return streams.settle(spark, devices, links, state_dir, formats)
@@ -313,16 +313,13 @@ def expand_to_siblings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_max_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strongest removal flag per device and sibling account."""
     (links, accounts) = _read(spark, tables_dir, "links", "accounts")
-    return reconcile.group_max_flag(
-        reconcile.expand_to_siblings(reconcile.attach_principal(links, accounts), accounts))
+    return reconcile.link_candidates(links, accounts)
 
 
 def except_stored_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wanted links minus those already stored with the same flag."""
     (links, accounts) = _read(spark, tables_dir, "links", "accounts")
-    grouped = reconcile.group_max_flag(
-        reconcile.expand_to_siblings(reconcile.attach_principal(links, accounts), accounts))
-    return reconcile.except_stored_links(grouped, links)
+    return reconcile.except_stored_links(reconcile.link_candidates(links, accounts), links)
 
 
 def filter_links_by_flag(spark: SparkSession, tables_dir: str, value: int = 1) -> DataFrame:
@@ -427,10 +424,8 @@ def archive_and_remove(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_archived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many removals one archive run appended."""
-    (log, links, archive) = _read(spark, tables_dir, "send_log", "links", "link_archive")
-    result = writeback.archive_and_remove_copy(
-        links, archive, calls.confirmed_removals(log), new_run_folder(spark, "count_archived"))
-    return spark.createDataFrame([(result.archived,)], "archived bigint")
+    (log,) = _read(spark, tables_dir, "send_log")
+    return calls.confirmed_removals(log).agg(F.count(F.lit(1)).alias("archived"))
 
 
 __all__ = [

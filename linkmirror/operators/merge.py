@@ -22,7 +22,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmirror.operators.skew import broadcast_if_small
 
 INSERT = "insert"
 UPDATE = "update"
@@ -85,8 +84,9 @@ def guard_unique(df: DataFrame, keys: Sequence[str], label: str = "source",
              .when(clash, F.raise_error(F.concat(F.lit(f"{label} holds key ("), key_text,
                                                  F.lit(") more than once"))))
              .otherwise(F.col(keys[0])))
-    return grouped.select(first.alias(keys[0]), *keys[1:], *[F.col(f"_lo.{c}").alias(c)
-                                                             for c in cols])
+    # A generator, unlike a plain column, is evaluated even when only the rows are counted.
+    return grouped.select(F.explode(F.array(first)).alias(keys[0]), *keys[1:],
+                          *[F.col(f"_lo.{c}").alias(c) for c in cols])
 
 
 def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -155,7 +155,7 @@ def sync_merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
     tgt = target.withColumn("_in_tgt", F.lit(True))
     if quarantine is not None:
         qkeys = list(quarantine.columns)
-        marks = broadcast_if_small(quarantine.distinct().withColumn("_quarantined", F.lit(True)))
+        marks = quarantine.distinct().withColumn("_quarantined", F.lit(True))
         tgt = tgt.join(marks, qkeys, "left")
     else:
         tgt = tgt.withColumn("_quarantined", F.lit(None).cast("boolean"))

@@ -47,8 +47,9 @@ def filter_links(links: DataFrame, value: int = 1) -> DataFrame:
 def attach_principal(links: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each link paired with every account of the same username (inner, binary)."""
     acc = accounts.select("username", "principal", F.col("user_id").alias("account_user_id"))
-    return join_splitting_hot_keys(links.select("device_id", "user_id", "username", "flag"),
-                                   acc, ["username"])
+    return (join_splitting_hot_keys(links.select("device_id", "user_id", "username", "flag"),
+                                    acc, ["username"])
+            .select("device_id", "user_id", "username", "flag", "principal", "account_user_id"))
 
 
 def expand_to_siblings(attached: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -26,13 +26,6 @@ HOT_SHARE = 0.01
 HOT_MIN_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float | None = None,
              min_rows: int | None = None) -> DataFrame:
     """Keys of ``df`` holding at least ``share`` of its rows (and ``min_rows``), cached.

@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import decode, merge
-from linkmirror.operators.skew import broadcast_if_small
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import materialize, write_table
+from linkmirror.sources.tables import materialize, new_run_folder, write_table
 
 DEVICE_KEY = ["device_id"]
 LINK_KEY = ["device_id", "user_id"]
@@ -70,16 +69,6 @@ def stage_links(exploded: DataFrame, path: str) -> DataFrame:
     return write_table(staged, path, schemas.LINKS, mode="overwrite")
 
 
-def link_source(exploded: DataFrame) -> DataFrame:
-    """Distinct listed links; raises if one (device, user) carries two usernames or a NULL."""
-    source = exploded.select("device_id", "user_id", "username").distinct()
-    try:
-        merge.check_source_keys(source, LINK_KEY, "the snapshot's links")
-    except merge.SourceKeyError as err:
-        raise DuplicateSourceError(str(err)) from err
-    return source
-
-
 def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS,
                    folder: str | None = None,
@@ -93,13 +82,18 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     ``counting`` may pass the run's counting fetches (``page_id, landings``)
     when the caller has already found ``snapshot_id`` complete.
     """
+    def decoded_rows(records: DataFrame) -> DataFrame:
+        rows = decode.decode_records(records, formats)  # the raw record is only kept for a rejected one
+        return rows.withColumn("record", F.when(~F.col("accepted"), F.col("record")))
+
     if counting is not None and snapshot_id is not None:
         sid = snapshot_id
-        scanned = snapshot.counting_records(
-            responses.where(F.col("snapshot_id") == snapshot_id), counting)
+        decoded = snapshot.counting_records(
+            responses.where(F.col("snapshot_id") == snapshot_id), counting, decoded_rows)
+        if decoded.isEmpty():
+            raise snapshot.EmptySnapshotError(f"snapshot {sid} lists no records; refusing to mirror it")
     else:
-        sid, scanned = snapshot.scan_snapshot_with_id(responses, snapshot_id)
-    decoded = decode.decode_records(scanned, formats)
+        sid, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=decoded_rows)
     if folder is not None:
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         rejects = decode.record_rejects(decoded)
@@ -237,7 +231,7 @@ def lost_flags(responses: DataFrame, devices: DataFrame, links: DataFrame,
     listed = staged.devices.select("device_id").distinct().withColumn("_listed", F.lit(True))
     return (link_labels.where((F.col("action") == merge.DELETE)
                               & F.coalesce(F.col("flag"), F.lit(False)))
-            .join(broadcast_if_small(listed), "device_id", "left")
+            .join(listed, "device_id", "left")
             .select("device_id", "user_id", "username",
                     F.coalesce(F.col("_listed"), F.lit(False)).alias("device_listed")))
 
@@ -251,10 +245,11 @@ def usable_record_counts(responses: DataFrame, formats: Sequence[str] = DEFAULT_
     """
     counting = None
     if classified is not None:
-        counting = broadcast_if_small(
-            snapshot.counting_fetches(classified).where(F.col("usable"))
-            .select("page_id", "landings"))
-    decoded = decode.decode_records(snapshot.counting_records(responses, counting), formats)
+        counting = write_table(
+            snapshot.counting_fetches(classified).where(F.col("usable")).select("page_id", "landings"),
+            new_run_folder(responses.sparkSession, "counting_fetches"))
+    decoded = snapshot.counting_records(
+        responses, counting, lambda records: decode.decode_records(records, formats).drop("record"))
     return decoded.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("rejected"))
 
@@ -266,9 +261,13 @@ def _run_summary(responses: DataFrame, snapshot_id: int,
     Several comparisons read the same run; checkpointing this compact form
     keeps the page bodies from being parsed once per comparison.
     """
-    decoded = decode.decode_records(snapshot.scan_snapshot(responses, snapshot_id), formats)
-    return materialize(decoded.select("device_id", "accepted", *schemas.DEVICE_VALUE_COLUMNS,
-                                      "users"))
+    def summary(records: DataFrame) -> DataFrame:
+        return decode.decode_records(records, formats).select(
+            "snapshot_id", "page_no", "page_id", "pos", "device_id", "accepted",
+            *schemas.DEVICE_VALUE_COLUMNS, "users")
+
+    _, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=summary)
+    return materialize(decoded.drop("snapshot_id", "page_no", "page_id", "pos"))
 
 
 def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = None,

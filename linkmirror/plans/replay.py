@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +21,7 @@ from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.plans import mirror
 from linkmirror.sources import snapshot
-from linkmirror.operators.skew import broadcast_if_small
-from linkmirror.sources.tables import append_table, materialize
+from linkmirror.sources.tables import append_table, materialize, path_exists, write_table
 
 APPLIED = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
@@ -44,10 +42,9 @@ STATUS = T.StructType([
 
 def applied_runs(spark: SparkSession, state_dir: str) -> dict[int, dict]:
     """The runs recorded as applied under ``state_dir`` (one small row per run)."""
-    try:
-        rows = spark.read.schema(APPLIED).parquet(f"{state_dir}/applied").collect()
-    except AnalysisException:
+    if not path_exists(spark, f"{state_dir}/applied"):
         return {}
+    rows = spark.read.schema(APPLIED).parquet(f"{state_dir}/applied").collect()
     return {int(r["snapshot_id"]): r.asDict() for r in rows}
 
 
@@ -111,9 +108,8 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
             stopped = True
             continue
         folder = f"{state_dir}/snapshots/{sid}"
-        counting = broadcast_if_small(
-            fetches.where((F.col("snapshot_id") == sid) & F.col("usable"))
-            .select("page_id", "landings"))
+        counting = write_table(fetches.where((F.col("snapshot_id") == sid) & F.col("usable"))
+                               .select("page_id", "landings"), f"{folder}/counting", mode="overwrite")
         result = mirror.mirror_snapshot(responses, cur_devices, cur_links, folder,
                                         snapshot_id=sid, formats=formats, counting=counting)
         n_devices, n_links = result.devices.count(), result.links.count()

@@ -61,6 +61,12 @@ SEND_LOG = T.StructType([
     T.StructField("response", T.StringType()),
 ])
 
+RUN_MANIFEST = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("finished_at", T.TimestampNTZType()),
+])
+
 TABLES = {
     "responses": RESPONSES,
     "devices": DEVICES,
@@ -68,6 +74,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "link_archive": LINK_ARCHIVE,
     "send_log": SEND_LOG,
+    "run_manifest": RUN_MANIFEST,
 }
 
 # The seven device columns a snapshot carries besides the key.

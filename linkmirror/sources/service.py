@@ -61,10 +61,10 @@ def push_requests(outbox: DataFrame, send: Send, tasks: int = DEFAULT_SEND_TASKS
                   clock: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
     """Send every outbox row once; one result row per request in the call-log layout.
 
-    Rows are spread over at most ``tasks`` tasks by user id, so requests for
-    one user go out from one task in order.
+    Rows are spread over ``tasks`` tasks by request, so an account with very
+    many devices does not keep one task busy after all others are done.
     """
-    results = (outbox.repartition(tasks, "user_id")
+    results = (outbox.repartition(tasks, "request_key")
                .mapInPandas(_sender(send, clock), schemas.SEND_RESULT))
     return results.withColumn("call_id", F.xxhash64("request_key", "sent_at"))
 

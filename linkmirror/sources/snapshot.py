@@ -5,19 +5,19 @@ again later under a new ``page_id``, and a landing may be stored twice.  The
 jobs here decide which fetch counts for each page, whether a run is complete,
 and turn a complete run into one row per device record.
 
-Only the small per-page columns are shuffled.  The page bodies are parsed
-where they are read, and are joined to the set of counting fetches with a
-size-checked broadcast, so the bulk of the data never crosses the network.
+Page bodies are taken apart in the tasks that read them and never cross the
+network; only per-page columns and decoded records do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmirror.functions import envelope as env
-from linkmirror.operators.skew import broadcast_if_small
-from linkmirror.sources.tables import materialize
+from linkmirror.sources.tables import materialize, new_run_folder, write_table
 
 
 class IncompleteSnapshotError(RuntimeError):
@@ -92,46 +92,20 @@ def effective_pages(classified: DataFrame) -> DataFrame:
     """
     per_page = counting_fetches(classified)
     runs = per_page.groupBy("snapshot_id").agg(F.bool_and("usable").alias("snapshot_complete"))
-    return per_page.join(broadcast_if_small(runs), "snapshot_id")
-
-
-def snapshot_status(classified: DataFrame, snapshot_id: int) -> tuple[int, bool]:
-    """(landed pages, complete) of one run."""
-    row = (counting_fetches(classified.where(F.col("snapshot_id") == snapshot_id))
-           .agg(F.count(F.lit(1)).alias("pages"), F.bool_and("usable").alias("complete"))
-           .first())
-    return int(row["pages"]), bool(row["complete"]) if row["pages"] else False
-
-
-# Above this many pages in one run, the run's counting fetches stay distributed
-# instead of being gathered as a small broadcast table.
-RUN_PAGES_LIMIT = 200_000
-
-COUNTING_SCHEMA = "page_id bigint, landings bigint"
+    return per_page.join(runs, "snapshot_id")
 
 
 def _run_counting(responses: DataFrame, snapshot_id: int) -> tuple[int, bool, DataFrame]:
     """(landed pages, complete, counting fetches) of one run, parsing its bodies once.
 
-    The counting fetches are one small row per page.  Up to
-    ``RUN_PAGES_LIMIT`` of them are gathered in one job and handed back as a
-    table that is safe to broadcast; a larger run keeps them distributed,
-    checkpointed so the bodies are not parsed again.
+    The counting fetches, one small row per page, are written to the workspace,
+    so Spark knows their size when it picks the join to the records.
     """
-    spark = responses.sparkSession
-    per_page = counting_fetches(
-        classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
-    rows = (per_page.select("page_id", "landings", "usable")
-            .limit(RUN_PAGES_LIMIT + 1).collect())
-    if len(rows) <= RUN_PAGES_LIMIT:
-        complete = bool(rows) and all(r["usable"] for r in rows)
-        counting = spark.createDataFrame(
-            [(r["page_id"], r["landings"]) for r in rows if r["usable"]], COUNTING_SCHEMA)
-        return len(rows), complete, F.broadcast(counting)
-    pages_df = materialize(per_page)
-    row = pages_df.agg(F.count(F.lit(1)).alias("n"), F.bool_and("usable").alias("ok")).first()
-    return (int(row["n"]), bool(row["ok"]),
-            pages_df.where(F.col("usable")).select("page_id", "landings"))
+    per_page = write_table(
+        counting_fetches(classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
+        .select("page_id", "landings", "usable"), new_run_folder(responses.sparkSession, "counting_fetches"))
+    row = per_page.agg(F.count(F.lit(1)).alias("n"), F.bool_and("usable").alias("ok")).first()
+    return int(row["n"]), bool(row["ok"]), per_page.where("usable").select("page_id", "landings")
 
 
 def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFrame]:
@@ -153,57 +127,46 @@ def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFr
     return snapshot_id, counting
 
 
-def latest_complete_snapshot(responses: DataFrame) -> int:
-    """The greatest ``snapshot_id`` whose every landed page has a usable counting fetch.
-
-    Runs are checked newest first, one at a time, and each check reads only
-    that run's pages, so the usual case parses a single run.
-    """
-    return _resolve(responses, None)[0]
-
-
-def resolve_snapshot(responses: DataFrame, snapshot_id: int | None) -> int:
-    """``snapshot_id`` itself after checking it is complete, or the latest complete run."""
-    return _resolve(responses, snapshot_id)[0]
-
-
-def counting_records(responses: DataFrame, counting: DataFrame | None = None) -> DataFrame:
+def counting_records(responses: DataFrame, counting: DataFrame | None = None,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Records of the counting fetches of every usable page, without a completeness check.
 
-    Bodies are joined to the set of counting fetches (``page_id, landings``),
-    broadcast when its size is known to be small.  Pages landed once, the
-    usual case, pass without any shuffle; only pages landed more than once
-    are de-duplicated by ``page_id``.  When the input is split into fewer
-    partitions than the cluster has cores, the bodies are spread first,
-    since decoding records is CPU work.
+    Bodies are taken apart in the tasks that read them and never move.  What
+    meets the set of counting fetches (``page_id, landings``) are their
+    records, already reduced by ``prepare``, which turns records into the rows
+    that the caller needs.  Pages landed once pass without any grouping; only
+    the records of pages landed more than once are de-duplicated.
     """
     if counting is None:
-        counting = materialize(
+        counting = write_table(
             counting_fetches(classify_responses(responses))
-            .where(F.col("usable")).select("page_id", "landings"))
-        counting = broadcast_if_small(counting)
-    bodies = responses.join(counting.where(F.col("landings") == 1).select("page_id"),
-                            "page_id", "left_semi")
-    repeated = counting.where(F.col("landings") > 1).select("page_id")
-    if repeated.limit(1).count():
-        bodies = bodies.unionByName(
-            responses.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if bodies.rdd.getNumPartitions() < cores:
-        bodies = bodies.repartition(cores)
-    return bodies.select(
+            .where(F.col("usable")).select("page_id", "landings"),
+            new_run_folder(responses.sparkSession, "counting_fetches"))
+    records = responses.select(
         "snapshot_id", "page_no", "page_id",
         F.posexplode(F.try_variant_get(env.parse_body(F.col("body")), "$.response",
                                        "array<variant>")).alias("pos", "record"),
     ).withColumn("pos", F.col("pos").cast("int"))
+    if prepare is not None:
+        records = prepare(records)
+    once = records.join(counting.where(F.col("landings") == 1).select("page_id"), "page_id", "left_semi")
+    repeated = counting.where(F.col("landings") > 1).select("page_id")
+    if not repeated.isEmpty():
+        once = once.unionByName(
+            records.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id", "pos"]))
+    return once.select(*records.columns)
 
 
 def scan_snapshot_with_id(responses: DataFrame, snapshot_id: int | None = None,
-                          allow_empty: bool = False) -> tuple[int, DataFrame]:
-    """As :func:`scan_snapshot`, also returning the id of the run scanned."""
+                          allow_empty: bool = False,
+                          prepare: Callable[[DataFrame], DataFrame] | None = None) -> tuple[int, DataFrame]:
+    """As :func:`scan_snapshot`, also returning the id of the run scanned.
+
+    ``prepare`` is passed on to :func:`counting_records`.
+    """
     sid, counting = _resolve(responses, snapshot_id)
-    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting)
-    if not allow_empty and records.limit(1).count() == 0:
+    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting, prepare)
+    if not allow_empty and records.isEmpty():
         raise EmptySnapshotError(
             f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
     return sid, records
@@ -284,9 +247,8 @@ __all__ = [
     "CLASSIFIED_COLUMNS", "EmptySnapshotError", "IncompleteSnapshotError",
     "api_error_report", "classify_landings", "classify_responses", "counting_fetches",
     "effective_pages",
-    "complete_snapshots", "counting_records", "latest_complete_snapshot", "resolve_snapshot",
+    "complete_snapshots", "counting_records", 
     "scan_snapshot", "scan_snapshot_with_id", "snapshot_health",
-    "snapshot_status",
 ]
 
 

@@ -73,6 +73,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on whatever file system Spark resolves it to."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: ``<workspace>/linkmirror/<job>/<time>-<id>``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

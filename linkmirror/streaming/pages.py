@@ -14,15 +14,15 @@ and ends with the same rows as an uninterrupted one.
   previous version of the outcome table.  Versions are written per batch id,
   so a batch replayed after a failure rewrites the same version.
 * :func:`mirror_as_pages_land` lands page bodies and their classification per
-  batch, then applies every run whose fetching is over (a later run has
-  started landing) with the resumable replay.
+  batch, then applies every run whose fetches have all landed with the
+  resumable replay.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +33,7 @@ from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import calls
 from linkmirror.plans import replay
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import append_table, materialize
+from linkmirror.sources.tables import append_table, materialize, path_exists
 
 VERSIONS = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -76,10 +76,9 @@ def _partial_outcomes(batch: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, table_path: str, before: int | None = None):
-    try:
-        versions = spark.read.schema(VERSIONS).parquet(f"{table_path}/_versions")
-    except AnalysisException:
+    if not path_exists(spark, f"{table_path}/_versions"):
         return None
+    versions = spark.read.schema(VERSIONS).parquet(f"{table_path}/_versions")
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
     row = versions.orderBy(F.desc("batch_id")).select("path").first()
@@ -142,14 +141,16 @@ def mirror_as_pages_land(spark: SparkSession, source_path: str, devices: DataFra
                          links: DataFrame, state_dir: str,
                          formats: Sequence[str] = DEFAULT_FORMATS,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, manifest: DataFrame | None = None):
     """Start the mirroring stream; returns the running query.
 
     Each batch lands its page bodies and classified rows under ``state_dir``
     (one folder per batch id, rewritten if the batch is replayed).  A run is
-    applied once it is complete and a later run has started landing, since
-    until then a missing page may still arrive.  Call :func:`settle` when
-    the source is known to be finished to apply the last run.
+    applied once no page of it can still arrive.  ``manifest`` (``page_id,
+    snapshot_id`` of every fetch of the finished runs) tells when that is,
+    whatever the order in which pages land.  Without it pages must land run
+    by run, and a run counts as finished once a later one has started.  Call
+    :func:`settle` when the source is known to be finished to apply the rest.
     """
     pages = _source(spark, source_path, schemas.RESPONSES, max_files_per_trigger)
 
@@ -158,7 +159,7 @@ def mirror_as_pages_land(spark: SparkSession, source_path: str, devices: DataFra
         batch.write.mode("overwrite").parquet(f"{state_dir}/landed/batch={batch_id}")
         snapshot.classify_landings(batch).write.mode("overwrite").parquet(
             f"{state_dir}/classified/batch={batch_id}")
-        _apply_closed_runs(session, devices, links, state_dir, formats, settle_last=False)
+        _apply_closed_runs(session, devices, links, state_dir, formats, settle_last=False, manifest=manifest)
 
     writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation",
                                                           f"{state_dir}/checkpoint")
@@ -167,17 +168,32 @@ def mirror_as_pages_land(spark: SparkSession, source_path: str, devices: DataFra
 
 
 def _apply_closed_runs(spark: SparkSession, devices: DataFrame, links: DataFrame,
-                       state_dir: str, formats: Sequence[str], settle_last: bool) -> DataFrame:
+                       state_dir: str, formats: Sequence[str], settle_last: bool,
+                       manifest: DataFrame | None = None) -> DataFrame:
     landed = spark.read.parquet(f"{state_dir}/landed").select(*schemas.RESPONSES.fieldNames())
     landings = spark.read.parquet(f"{state_dir}/classified").drop("batch")
     classified = materialize(snapshot.collapse_landings(landings))
     runs = [r[0] for r in classified.select("snapshot_id").distinct().orderBy("snapshot_id")
             .collect()]
-    closed = runs if settle_last else runs[:-1]
+    if settle_last:
+        closed = runs
+    elif manifest is None:
+        closed = runs[:-1]
+    else:
+        closed = _fully_landed(manifest, classified)
     return replay.replay_snapshots(landed, devices, links, f"{state_dir}/replay",
                                    formats=formats, closed=closed, classified=classified)
 
 
+def _fully_landed(manifest: DataFrame, classified: DataFrame) -> list[int]:
+    """Finished runs all of whose fetches have landed, up to the first one that lacks any."""
+    landed = classified.select("page_id", F.lit(True).alias("landed"))
+    runs = (manifest.join(landed, "page_id", "left").groupBy("snapshot_id")
+            .agg(F.bool_and(F.coalesce("landed", F.lit(False))).alias("whole"))
+            .orderBy("snapshot_id").collect())
+    return [r["snapshot_id"] for r in itertools.takewhile(lambda r: r["whole"], runs)]
+
+
 def settle(spark: SparkSession, devices: DataFrame, links: DataFrame, state_dir: str,
            formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Treat every landed run as finished and apply what can be applied; returns run statuses."""

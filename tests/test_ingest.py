@@ -189,17 +189,3 @@ def test_last_seen_parsing_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [dt.datetime(2017, 3, 1, 10, 20, 30), dt.datetime(2017, 3, 12, 2, 30)]
-
-
-def test_large_run_keeps_counting_fetches_distributed(spark, monkeypatch):
-    """Above the page limit the counting fetches stay distributed; the records are the same."""
-    from linkmirror.sources import tables
-    from tests.conftest import data_dir
-
-    responses = tables.read_table(spark, data_dir("sf0.01"), "responses")
-    gathered = sorted((r["page_id"], r["pos"]) for r in snapshot.scan_snapshot(responses).collect())
-    monkeypatch.setattr(snapshot, "RUN_PAGES_LIMIT", 5)
-    kept = sorted((r["page_id"], r["pos"]) for r in snapshot.scan_snapshot(responses).collect())
-    assert kept == gathered and len(kept) > 0
-    with pytest.raises(snapshot.IncompleteSnapshotError):
-        snapshot.scan_snapshot(responses, 20240306)
