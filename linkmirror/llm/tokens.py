@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Pieces kept per Python worker, and the longest one that is kept.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_200_000
 KEPT_LENGTH = 64
 
 _SPACE = r" \t\n\r\x0B\x0C"
