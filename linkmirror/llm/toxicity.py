@@ -118,7 +118,7 @@ def exchanges(rows: list[np.ndarray], terms: list[list[str]]) -> list[tuple[list
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[str]] | None = None,
-          fairness: float = 10.0, sparsity: float = 5e-4, rounds: int = 200) -> Model:
+          fairness: float = 10.0, sparsity: float = 2e-4, rounds: int = 300) -> Model:
     """Fit the classifier on the feature buckets of labelled texts.
 
     ``fairness`` weighs the squared score change under exchanged group names;
@@ -136,7 +136,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[str]] | N
     # Only features that lean to one side further than chance explains are worth a weight.
     lean = (toxic - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9)
     swapped = exchanges(rows, terms if terms is not None else IDENTITY_TERMS)
-    useful = (seen >= 3) & (lean > 15)
+    useful = (seen >= 3) & (lean > 10)
     used = np.flatnonzero(useful)
     if not len(used):
         return Model(weights, base)
