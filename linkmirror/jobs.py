@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import audit, calls, decode, merge, reconcile
-from linkmirror.plans import mirror, planning, replay, writeback
+from linkmirror.operators.conform import DEVICE_COLUMNS
+from linkmirror.operators.conform import conform as check_values
+from linkmirror.plans import checks, mirror, planning, replay, writeback
 from linkmirror.sources import snapshot, tables
 from linkmirror.sources.tables import new_run_folder, read_table, write_table
 from linkmirror.streaming import pages as streams
@@ -387,6 +389,38 @@ def sync_run(spark: SparkSession, tables_dir: str, snapshot_id: int | None = Non
                              snapshot_id=snapshot_id, formats=formats).outbox
 
 
+# ---------------------------------------------------------------- checks
+
+def conform(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Values of a run's records that would not fit the device staging table."""
+    (responses,) = _read(spark, tables_dir, "responses")
+    return check_values(snapshot.scan_snapshot(responses, snapshot_id), DEVICE_COLUMNS, ["page_id", "pos"])
+
+
+def snapshot_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed run can be mirrored without losing stored devices by mistake."""
+    (responses, devices) = _read(spark, tables_dir, "responses", "devices")
+    return checks.snapshot_gate(responses, devices)
+
+
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which the listing runs held each device-account link."""
+    (responses,) = _read(spark, tables_dir, "responses")
+    return checks.link_history(responses)
+
+
+def lockout_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with planned removals and the usable devices these leave them."""
+    (links, accounts, devices) = _read(spark, tables_dir, "links", "accounts", "devices")
+    return checks.lockout_check(reconcile.plan_link_changes(links, accounts), links, devices)
+
+
+def verify_sent_changes(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Whether a later listing run shows the link changes that the service confirmed."""
+    (log, responses) = _read(spark, tables_dir, "send_log", "responses")
+    return checks.verify_sent_changes(log, responses, snapshot_id)
+
+
 # ---------------------------------------------------------------- write-back log
 
 def send_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,6 +472,7 @@ __all__ = [
     "build_outbox",
     "classify_responses",
     "confirmed_removals",
+    "conform",
     "count_archived",
     "decode_records",
     "duplicate_link_keys",
@@ -447,6 +482,8 @@ __all__ = [
     "explode_links",
     "failed_requests",
     "filter_links_by_flag",
+    "link_history",
+    "lockout_check",
     "group_max_flag",
     "lost_flags",
     "merge_insert_links",
@@ -471,6 +508,7 @@ __all__ = [
     "replay_snapshots",
     "scan_snapshot",
     "send_outcomes",
+    "snapshot_gate",
     "snapshot_diff",
     "snapshot_health",
     "snapshot_link_changes",
@@ -479,4 +517,5 @@ __all__ = [
     "stream_mirror_snapshots",
     "stream_send_outcomes",
     "sync_run",
+    "verify_sent_changes",
 ]

@@ -40,6 +40,10 @@ class DuplicateSourceError(RuntimeError):
     """Raised when a run lists one device twice or one link with two usernames."""
 
 
+class UnsafeSnapshotError(RuntimeError):
+    """Raised when a run has a rejected record whose device cannot be told and the caller asked to refuse it."""
+
+
 @dataclass
 class StagedSnapshot:
     """A decoded run: accepted device rows, listed links and rejected records."""
@@ -72,7 +76,7 @@ def stage_links(exploded: DataFrame, path: str) -> DataFrame:
 def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS,
                    folder: str | None = None,
-                   counting: DataFrame | None = None) -> StagedSnapshot:
+                   counting: DataFrame | None = None, only_safe: bool = False) -> StagedSnapshot:
     """Decode a complete run once and check it; then write the staged tables to ``folder``.
 
     The checks (a device listed by two accepted records, a link listed with
@@ -80,7 +84,9 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     no trace.  Without ``folder`` the decoded run is only checkpointed, without
     the raw records, and ``rejects`` carries no ``record`` column.
     ``counting`` may pass the run's counting fetches (``page_id, landings``)
-    when the caller has already found ``snapshot_id`` complete.
+    when the caller has already found ``snapshot_id`` complete.  ``only_safe``
+    also refuses a run with a rejected record that names no device, because the
+    device behind it cannot be protected from deletion.
     """
     def decoded_rows(records: DataFrame) -> DataFrame:
         rows = decode.decode_records(records, formats)  # the raw record is only kept for a rejected one
@@ -104,6 +110,8 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
     devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
     links = decode.explode_links(decoded).select("device_id", "user_id", "username")
     check_source(sid, devices, links)
+    if only_safe and not decoded.where(~F.col("accepted") & F.col("device_id").isNull()).isEmpty():
+        raise UnsafeSnapshotError(f"snapshot {sid} has a rejected record without a readable device id")
     if folder is not None:
         devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES,
                               mode="overwrite")
@@ -185,13 +193,14 @@ def mirror_snapshot(responses: DataFrame, devices: DataFrame, links: DataFrame,
                     folder: str, snapshot_id: int | None = None,
                     formats: Sequence[str] = DEFAULT_FORMATS,
                     on_reject: str = "quarantine",
-                    counting: DataFrame | None = None) -> MirrorResult:
+                    counting: DataFrame | None = None, only_safe: bool = False) -> MirrorResult:
     """Mirror one complete run; writes ``devices``, ``links``, ``actions`` under ``folder``.
 
     ``on_reject='fail'`` refuses a run with any rejected record instead of
-    quarantining its devices.  ``counting`` is passed on to :func:`stage_snapshot`.
+    quarantining its devices.  ``counting`` and ``only_safe`` are passed on to
+    :func:`stage_snapshot`; a run it refuses leaves nothing written.
     """
-    staged = stage_snapshot(responses, snapshot_id, formats, folder, counting)
+    staged = stage_snapshot(responses, snapshot_id, formats, folder, counting, only_safe)
     if on_reject == "fail" and staged.rejects.limit(1).count():
         raise decode.DuplicateKeyError(
             f"snapshot {staged.snapshot_id} has rejected records; see {folder}/record_rejects")
