@@ -8,9 +8,13 @@ is, and each signature coordinate keeps its earliest dart.  Two documents agree
 on a coordinate with the probability of their weighted Jaccard similarity.
 
 Signatures are cut into bands.  Documents that agree on a band are compared
-exactly, by the phrases themselves, with the smallest id that shares the band,
-never all with all.  Those left apart from it are compared once more, each with
-its neighbour in the order of the next band.  Linked documents form a class.
+exactly, by the phrases themselves, with the smallest id that shares the band.
+Where that leaves some of them apart, all documents of the band go through an
+exact search: two similar documents must share one of their rarest phrases, so
+only those that do are compared.  A long template that many pages have in
+common is not among a page's rarest phrases, unless the page has little else;
+then it is similar to the page with the least besides the template, and is
+compared with that one first.  Linked documents form a class.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmirror.llm.words import Words, span_hashes, mix, split_words
@@ -133,6 +137,24 @@ def _phrase_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "phrases"])
 
 
+def _numbered_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Content hash and phrases of each text; a phrase's second, third, ... occurrence has a name of its own."""
+    for batch in batches:
+        for words in split_words(batch.column("text")):
+            row, phrase = _phrases(words)
+            order = np.lexsort((phrase, row))
+            row, phrase = row[order], phrase[order]
+            first = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (phrase != np.roll(phrase, 1)))
+            nth = np.arange(len(row)) - np.repeat(first, np.diff(first, append=len(row)))
+            names = mix(phrase + nth.astype(np.uint64) * _STEP)
+            content = span_hashes(words.hash, words.first_word[:-1], words.first_word[1:])
+            cuts = np.searchsorted(row, np.arange(words.rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(words.first_row, words.rows), pa.array(content.view(np.int64)),
+                 pa.ListArray.from_arrays(cuts, pa.array(names.view(np.int64)))],
+                ["doc_id", "content", "phrases"])
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     """Shared over all elements of two sorted multisets."""
     if not len(a) or not len(b):
@@ -165,6 +187,33 @@ def _similar(docs: DataFrame, pairs: DataFrame, least: float, folder: str) -> Da
                        .mapInArrow(_compare(least), "a long, b long").distinct(), f"{folder}/links")
 
 
+def _rarest_phrases(docs: DataFrame, least: float, folder: str) -> DataFrame:
+    """The phrases of which two similar texts share at least one: ``phrase, node, size, reach``.
+
+    All texts order their phrases alike, the rarest first.  If the first one
+    that two texts share has ``rest`` phrases from there on in one of them, they
+    share at most ``rest``.  So that text can only be similar to texts of up to
+    ``reach`` phrases, and its later phrases are not needed once none is left.
+    """
+    texts = write_table(docs.mapInArrow(_numbered_phrases, "doc_id long, content long, phrases array<long>"),
+                        f"{folder}/texts")
+    each = texts.select("doc_id", "content", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+    met = each.groupBy("phrase").agg(F.count("*").alias("times")).where("times > 1")
+    # Phrases that no other text has come first and are only counted.
+    common = (each.join(met, "phrase").groupBy("doc_id", "content", "size")
+              .agg(F.sort_array(F.collect_set(F.struct("times", "phrase"))).alias("common")))
+    slack = 1e-3  # rounding must not lose a pair
+    rest = F.size("common") - F.col("at")
+    rows = (common.select("*", F.posexplode("common").alias("at", "one"))
+            .where(rest >= least * F.col("size") - slack)
+            .select(F.col("one.phrase").alias("phrase"), F.col("doc_id").alias("node"), "size",
+                    (rest * ((1 + least) / least) - F.col("size") + slack).alias("reach")))
+    rows = write_table(rows, f"{folder}/rarest")
+    shortest = rows.groupBy("phrase").agg(F.min("size").alias("shortest"), F.count("*").alias("texts"))
+    return write_table(rows.join(shortest.where("texts > 1"), "phrase").where("reach >= shortest")
+                       .select(*rows.columns), f"{folder}/useful")
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Smallest id reachable over ``links`` (``a, b``) from every linked id: ``doc_id, root``.
 
@@ -210,9 +259,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # Texts with the same words are one node from here on.
     nodes = write_table(signed.groupBy("content", "n_words").agg(
         F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")), f"{folder}/nodes")
-    rows = nodes.select("node", "n_words", F.posexplode("bands").alias("band", "key"),
-                        F.col("bands")).select(
-        "node", "n_words", "key", F.element_at("bands", (F.col("band") + 1) % BANDS + 1).alias("order"))
+    rows = nodes.select("node", "n_words", F.explode("bands").alias("key"))
     leaders = rows.groupBy("key").agg(F.min("node").alias("leader"), F.min_by("n_words", "node").alias("leads"),
                                       F.count("*").alias("size")).where("size > 1").drop("size")
     shared = write_table(rows.join(leaders, "key").where("node > leader"), f"{folder}/shared")
@@ -230,17 +277,41 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         return frame.join(known, column, "left").withColumn(
             f"{column}_root", F.coalesce(f"{column}_root", column))
 
-    apart = rooted(rooted(shared, "node"), "leader").where("node_root != leader_root")
-    order = Window.partitionBy("key").orderBy("order", "node")
-    apart = apart.select("*", F.lag("node").over(order).alias("next"), F.lag("n_words").over(order).alias("reads"),
-                         F.lag("node_root").over(order).alias("next_root"))
-    second = (apart.where(alike("n_words", "leads")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-              .unionByName(apart.where(alike("n_words", "reads") & (F.col("node_root") != F.col("next_root")))
-                           .select(F.greatest("node", "next").alias("a"), F.least("node", "next").alias("b")))
-              .distinct().join(first, ["a", "b"], "left_anti"))
-    more = _similar(docs, write_table(second, f"{folder}/second"), least, f"{folder}/second-check")
-    if not more.isEmpty():
-        roots = components(links.unionByName(more), f"{folder}/classes")
+    # Two members of a band that are still apart cannot both be in the class of its leader.
+    apart = write_table(rooted(rooted(shared, "node"), "leader").where("node_root != leader_root")
+                        .select("key", "leader"), f"{folder}/apart")
+    members = (shared.join(apart.select("key").distinct(), "key", "left_semi").select("node")
+               .unionByName(apart.select(F.col("leader").alias("node"))).distinct())
+    rarest = _rarest_phrases(docs.join(members, docs["doc_id"] == members["node"], "left_semi"), least,
+                             f"{folder}/search")
+
+    def fits(a: str, b: str):
+        return ((F.col(f"{a}_root") != F.col(f"{b}_root")) & (F.col(f"{a}_size") <= F.col(f"{b}_reach"))
+                & (F.col(f"{b}_size") <= F.col(f"{a}_reach")))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("phrase", *(F.col(c).alias(f"{name}_{c}") for c in ("node", "size", "reach", "root")))
+
+    # First each text with the one that reaches furthest, then all that are still apart.
+    for step in ("nearest", "all"):
+        rows = rooted(rarest, "node").withColumnRenamed("node_root", "root")
+        if step == "nearest":
+            other = side(rows.groupBy("phrase").agg(F.max_by(F.struct("node", "size", "reach", "root"),
+                                                             F.struct("reach", "node")).alias("top"))
+                         .select("phrase", "top.*"), "b")
+            pairs = (side(rows, "a").join(other, "phrase").where(fits("a", "b")).groupBy("a_node")
+                     .agg(F.max_by("b_node", F.struct("b_reach", "b_node")).alias("b_node")))
+        else:
+            mixed = rows.groupBy("phrase").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+            rows = write_table(rows.join(mixed.where("low != high"), "phrase", "left_semi"), f"{folder}/mixed")
+            pairs = (side(rows, "a").join(side(rows, "b"), "phrase").where(fits("a", "b") & F.expr("a_node > b_node"))
+                     .select("a_node", "b_node").distinct())
+        pairs = write_table(pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")),
+                            f"{folder}/{step}")
+        more = _similar(docs, pairs, least, f"{folder}/{step}-check")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            roots = components(links, f"{folder}/{step}-classes")
     # Every text of an id joins the classes of that id, so the smallest root is taken.
     own = signed.join(nodes.select("content", "n_words", "node"), ["content", "n_words"])
     classes = (own.join(roots.withColumnRenamed("doc_id", "node"), "node", "left")

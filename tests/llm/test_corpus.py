@@ -91,6 +91,16 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert dart_minhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made-up pages: any two are similar to 0.77 by their template, planted pairs to 0.83.
+    template, pages = prose(5, 100), []
+    for page in range(600):
+        pair = page // 2 if page >= 400 else f"{page}s"
+        pages.append(" ".join([template] + [f"p{pair}w{i}" for i in range(4)] + [f"q{page}w{i}" for i in range(10)]))
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(table(spark, pages)).collect()}
+    assert found == {page: page - page % 2 if page >= 400 else page for page in range(600)}
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     draw = np.random.default_rng(5)
     element, sets = draw.integers(1, 2 ** 63, 400).astype(np.uint64), 60
