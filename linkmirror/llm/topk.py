@@ -85,6 +85,11 @@ def best_in_blocks(query_ids: np.ndarray, queries: np.ndarray,
             row, column = np.nonzero((scores >= kth[asking, None]) & (ids != query_ids[asking, None]))
             found.append((asking[row], ids[column], scores[row, column]))
         query, vector, score = (np.concatenate(c) for c in zip(*found))
+        # Repeated rows of an id take one place, that of their best score.
+        order = np.lexsort((-score, vector, query))
+        query, vector, score = query[order], vector[order], score[order]
+        best_row = (np.diff(query, prepend=-1) != 0) | (np.diff(vector, prepend=0) != 0)
+        query, vector, score = query[best_row], vector[best_row], score[best_row]
         order = np.lexsort((vector, -score, query))
         query, vector, score = query[order], vector[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)

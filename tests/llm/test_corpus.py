@@ -244,6 +244,13 @@ def test_top_k_matches_brute_force(spark):
     assert topk.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_counts_repeated_rows_of_an_id_once(spark):
+    rows = [(0, [1.0])] + [(1, [9.0 + i]) for i in range(7)] + [(i, [8.0 - i]) for i in range(2, 7)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = topk.top_k(vectors, F.col("vec_id") == 0, k=3, scale=1.0).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 15), (0, 2, 2, 6), (0, 3, 3, 5)]
+
+
 def test_web_records_refer_to_their_response(spark):
     pages = spark.createDataFrame(
         [(1, "http://a.example/", "<html lang='en'><title>A &amp; B</title><script>x<1</script><p>One<br>two &lt;3</p>"),
