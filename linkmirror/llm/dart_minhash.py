@@ -34,6 +34,8 @@ PHRASE = 5
 BANDS, BAND_WIDTH = 24, 6
 COORDINATES = BANDS * BAND_WIDTH
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
+#: Texts with one phrase that are compared in one task.
+HOT_PHRASE = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.iinfo(np.uint64).max
@@ -123,36 +125,35 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _phrase_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted 32-bit hashes of each text's phrases, repeats included."""
+    """Content hash and sorted 32-bit hashes of each text's phrases, repeats included."""
     for batch in batches:
         for words in split_words(batch.column("text")):
             row, phrase = _phrases(words)
             code = np.sort(row.astype(np.uint64) << np.uint64(32) | phrase >> np.uint64(32))
             cuts = np.searchsorted(code >> np.uint64(32), np.arange(words.rows + 1))
             data = pa.py_buffer(code.astype(np.uint32))
+            content = span_hashes(words.hash, words.first_word[:-1], words.first_word[1:])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(words.first_row, words.rows),
+                [batch.column("doc_id").slice(words.first_row, words.rows), pa.array(content.view(np.int64)),
                  pa.Array.from_buffers(pa.binary(), words.rows,
                                        [None, pa.py_buffer((cuts * 4).astype(np.int32)), data])],
-                ["doc_id", "phrases"])
+                ["doc_id", "content", "phrases"])
 
 
 def _numbered_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Content hash and phrases of each text; a phrase's second, third, ... occurrence has a name of its own."""
+    """Phrases of each set; a phrase's second, third, ... occurrence has a name of its own."""
     for batch in batches:
-        for words in split_words(batch.column("text")):
-            row, phrase = _phrases(words)
-            order = np.lexsort((phrase, row))
-            row, phrase = row[order], phrase[order]
-            first = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (phrase != np.roll(phrase, 1)))
-            nth = np.arange(len(row)) - np.repeat(first, np.diff(first, append=len(row)))
-            names = mix(phrase + nth.astype(np.uint64) * _STEP)
-            content = span_hashes(words.hash, words.first_word[:-1], words.first_word[1:])
-            cuts = np.searchsorted(row, np.arange(words.rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(words.first_row, words.rows), pa.array(content.view(np.int64)),
-                 pa.ListArray.from_arrays(cuts, pa.array(names.view(np.int64)))],
-                ["doc_id", "content", "phrases"])
+        names = []
+        for phrases in batch.column("phrases"):
+            phrase = np.frombuffer(phrases.as_buffer(), np.uint32)
+            first = np.flatnonzero(np.diff(phrase, prepend=~phrase[:1]))
+            nth = np.arange(len(phrase)) - np.repeat(first, np.diff(first, append=len(phrase)))
+            names.append(mix(phrase + nth.astype(np.uint64) * _STEP).view(np.int64))
+        cuts = np.cumsum([0, *map(len, names)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("content"),
+             pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0, np.int64), *names])))],
+            ["doc_id", "content", "phrases"])
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -176,27 +177,23 @@ def _compare(least: float):
     return run
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, least: float, folder: str) -> DataFrame:
+def _similar(phrases: DataFrame, pairs: DataFrame, least: float, folder: str) -> DataFrame:
     """The pairs ``a, b`` of document ids whose phrases are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    phrases = write_table(docs.join(needed, "doc_id", "left_semi")
-                          .mapInArrow(_phrase_sets, "doc_id long, phrases binary"), f"{folder}/phrases")
     one = phrases.select(F.col("doc_id").alias("a"), F.col("phrases").alias("one"))
     two = phrases.select(F.col("doc_id").alias("b"), F.col("phrases").alias("two"))
     return write_table(pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two")
-                       .mapInArrow(_compare(least), "a long, b long").distinct(), f"{folder}/links")
+                       .mapInArrow(_compare(least), "a long, b long").distinct(), folder)
 
 
-def _rarest_phrases(docs: DataFrame, least: float, folder: str) -> DataFrame:
-    """The phrases of which two similar texts share at least one: ``phrase, node, size, reach``.
+def _rarest_phrases(phrases: DataFrame, least: float, folder: str) -> DataFrame:
+    """The phrases of which two similar texts share at least one: ``phrase, node, size, reach, texts``.
 
     All texts order their phrases alike, the rarest first.  If the first one
     that two texts share has ``rest`` phrases from there on in one of them, they
     share at most ``rest``.  So that text can only be similar to texts of up to
     ``reach`` phrases, and its later phrases are not needed once none is left.
     """
-    texts = write_table(docs.mapInArrow(_numbered_phrases, "doc_id long, content long, phrases array<long>"),
-                        f"{folder}/texts")
+    texts = phrases.mapInArrow(_numbered_phrases, "doc_id long, content long, phrases array<long>")
     each = texts.select("doc_id", "content", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
     met = each.groupBy("phrase").agg(F.count("*").alias("times")).where("times > 1")
     # Phrases that no other text has come first and are only counted.
@@ -211,7 +208,21 @@ def _rarest_phrases(docs: DataFrame, least: float, folder: str) -> DataFrame:
     rows = write_table(rows, f"{folder}/rarest")
     shortest = rows.groupBy("phrase").agg(F.min("size").alias("shortest"), F.count("*").alias("texts"))
     return write_table(rows.join(shortest.where("texts > 1"), "phrase").where("reach >= shortest")
-                       .select(*rows.columns), f"{folder}/useful")
+                       .select(*rows.columns, "texts"), f"{folder}/useful")
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Split the texts of a common phrase into blocks of about ``HOT_PHRASE``, and meet them block by block.
+
+    A text goes to every pair of blocks that has its own, so any two texts
+    meet in one ``cell``; those of one block also meet elsewhere, where ``own``
+    tells that they need not be compared.
+    """
+    blocks = F.ceil(F.col("texts") / HOT_PHRASE)
+    return (rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .withColumn("cell", F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+            .drop("other", "texts"))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -267,9 +278,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def alike(a: str, b: str):  # lengths rule out what cannot be similar enough
         return F.least(a, b) >= F.lit(least) * F.greatest(a, b) - PHRASE
 
+    # Only texts that share a band are ever compared: their phrases are kept, and no text is moved again.
+    # Texts go by id here at any size, so that the job needs in proportion what it needs on a small corpus.
+    together = shared.select(F.explode(F.array("node", "leader")).alias("doc_id")).distinct()
+    phrases = write_table(docs.join(together.hint("merge"), "doc_id", "left_semi")
+                          .mapInArrow(_phrase_sets, "doc_id long, content long, phrases binary"), f"{folder}/phrases")
     first = write_table(shared.where(alike("n_words", "leads")).groupBy(F.col("node").alias("a"))
                         .agg(F.min("leader").alias("b")), f"{folder}/first")
-    links = _similar(docs, first, least, f"{folder}/first-check")
+    links = _similar(phrases, first, least, f"{folder}/first-check")
     roots = components(links, f"{folder}/first-classes")
 
     def rooted(frame: DataFrame, column: str) -> DataFrame:
@@ -282,15 +298,16 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
                         .select("key", "leader"), f"{folder}/apart")
     members = (shared.join(apart.select("key").distinct(), "key", "left_semi").select("node")
                .unionByName(apart.select(F.col("leader").alias("node"))).distinct())
-    rarest = _rarest_phrases(docs.join(members, docs["doc_id"] == members["node"], "left_semi"), least,
+    rarest = _rarest_phrases(phrases.join(members, phrases["doc_id"] == members["node"], "left_semi"), least,
                              f"{folder}/search")
 
     def fits(a: str, b: str):
         return ((F.col(f"{a}_root") != F.col(f"{b}_root")) & (F.col(f"{a}_size") <= F.col(f"{b}_reach"))
                 & (F.col(f"{b}_size") <= F.col(f"{a}_reach")))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("phrase", *(F.col(c).alias(f"{name}_{c}") for c in ("node", "size", "reach", "root")))
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        own = ("node", "size", "reach", "root", *keys[1:])
+        return rows.select("phrase", *keys[:1], *(F.col(c).alias(f"{name}_{c}") for c in own))
 
     # First each text with the one that reaches furthest, then all that are still apart.
     for step in ("nearest", "all"):
@@ -304,11 +321,13 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         else:
             mixed = rows.groupBy("phrase").agg(F.min("root").alias("low"), F.max("root").alias("high"))
             rows = write_table(rows.join(mixed.where("low != high"), "phrase", "left_semi"), f"{folder}/mixed")
-            pairs = (side(rows, "a").join(side(rows, "b"), "phrase").where(fits("a", "b") & F.expr("a_node > b_node"))
-                     .select("a_node", "b_node").distinct())
+            rows = _dealt(rows)
+            met = side(rows, "a", "cell", "block").join(side(rows, "b", "cell", "block"), ["phrase", "cell"])
+            once = F.expr("a_node > b_node and (a_block != b_block or cell.low = cell.high)")
+            pairs = met.where(fits("a", "b") & once).select("a_node", "b_node").distinct()
         pairs = write_table(pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")),
                             f"{folder}/{step}")
-        more = _similar(docs, pairs, least, f"{folder}/{step}-check")
+        more = _similar(phrases, pairs, least, f"{folder}/{step}-check")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = components(links, f"{folder}/{step}-classes")
