@@ -43,8 +43,10 @@ def mix_to_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metadata and plain-text records of every captured page."""
-    return warc.derivatives(warc.page_responses(_read(spark, tables_dir, "pages")))
+    """Metadata and plain-text records of every captured page, read back from the archive files they go to."""
+    folder = new_run_folder(spark, "warc")
+    warc.write_warc_files(warc.derivatives(warc.page_responses(_read(spark, tables_dir, "pages"))), folder)
+    return warc.read_warc_files(spark, folder)
 
 
 def vote_on_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmirror.llm.words import WHITE_SPACE, WORD
+from linkmirror.llm.words import WORD
 from linkmirror.sources.tables import new_run_folder, write_table
 
 #: Most documents that one task settles together, and the most copies of a document.
@@ -140,18 +140,15 @@ def mixed_documents(docs: DataFrame, weights: list[float] | None = None,
                     max_copies: int = MAX_COPIES) -> DataFrame:
     """The documents of the mix: one row for each time a document is taken.
 
-    Keeps all columns of ``docs``.  A document that is taken in part has only
-    its opening words in ``text``, with single blanks between them.  Rows that repeat an id share the number of
-    copies of the one taken most.  Documents that are not taken are left out.
+    Keeps all columns of ``docs``, and every text whole: one that the mix takes
+    in part is taken if that part is at least half of it.  Rows that repeat an
+    id share the number of copies of the one taken most.  Documents that are
+    not taken are left out.
     """
     taken = (mix_sources(docs, weights, max_copies).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("__id")).agg(F.max("taken").alias("__taken"),
-                                                         F.max_by("size", "taken").alias("__size")))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
-    rest = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
-    words = F.filter(F.split("text", WHITE_SPACE), lambda word: word != "")
-    opening = F.array_join(F.slice(words, 1, rest.cast("int")), " ")
+             .groupBy(F.col("doc_id").alias("__id"))
+             .agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("__copies"))
+             .where("__copies > 0"))
     return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-            .withColumn("__copy", F.explode(copies))
-            .withColumn("text", F.when(rest < F.col("__size"), opening).otherwise(F.col("text")))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))

@@ -26,6 +26,8 @@ DIMENSIONS = 4
 BITS = 12
 #: Text bytes per packed partition.
 PART_BYTES = 24 << 20
+#: Copies that a partition keeps waiting for a sequence without their document.
+MOST_WAITING = 4096
 
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
            "sequence_id long, offset long")
@@ -78,12 +80,19 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Packer:
-    """Cuts one partition's token stream into sequences."""
+    """Cuts one partition's token stream into sequences.
+
+    Copies of a document follow each other along the curve.  One that would
+    share a sequence with another waits for a later sequence.
+    """
 
     def __init__(self, length: int):
         self.length, self.sequence = length, TaskContext.get().partitionId() << 33
+        self.waiting: list[tuple[int, bytes]] = []
+        self.tried = self.sequence
         self.open: list[tuple] = []  # pieces of the sequence being filled
         self.filled = 0
+        self.inside: set[int] = set()  # their documents
         self.done: list[tuple] = []
 
     def _close(self, size: int) -> None:
@@ -97,21 +106,44 @@ class _Packer:
             if len(here) < len(ids):
                 rest.append((doc_id, start + len(here) // 4, ids[len(here):], total))
         self.open, self.filled = rest, self.filled - size
+        self.inside = {piece[0] for piece in rest if piece[0] is not None}
         self.sequence += 1
 
+    def offer(self, doc_id: int | None, ids: bytes) -> None:
+        """Add a document, or let it wait while the open sequence has a copy of it."""
+        if doc_id in self.inside and len(self.waiting) < MOST_WAITING:
+            self.waiting.append((doc_id, ids))
+        else:
+            self.add(doc_id, ids)
+        if self.waiting and self.tried != self.sequence:
+            self.tried = self.sequence
+            self.retry()
+
+    def retry(self) -> None:
+        again, self.waiting = self.waiting, []
+        for doc_id, ids in again:
+            if doc_id in self.inside:
+                self.waiting.append((doc_id, ids))
+            else:
+                self.add(doc_id, ids)
+
     def add(self, doc_id: int, ids: bytes) -> None:
         total, start = len(ids) // 4, 0
         while start < total:
             part = ids[4 * start:4 * (start + self.length - self.filled)]
             self.open.append((doc_id, start, part, total))
+            if doc_id is not None:
+                self.inside.add(doc_id)
             self.filled += len(part) // 4
             start += len(part) // 4
             if self.filled == self.length:
                 self._close(self.length)
 
     def finish(self) -> None:
-        while self.filled:
-            self._close(1 << self.filled.bit_length() - 1)
+        while self.filled or self.waiting:
+            while self.filled:
+                self._close(1 << self.filled.bit_length() - 1)
+            self.retry()
 
     def take(self) -> pa.RecordBatch:
         names = [f.split()[0] for f in _PIECES.split(", ")]
@@ -128,7 +160,7 @@ def _pack(definition: str, end_id: int, length: int):
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
                                    encode_rows(Encoder.of(definition), batch.column("text"), end_id)):
-                packer.add(doc_id, ids)
+                packer.offer(doc_id, ids)
                 if len(packer.done) >= 5_000:
                     yield packer.take()
         packer.finish()
@@ -147,7 +179,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
     power of two, so nothing is padded if ``length`` is a power of two.
 
     A null text counts as empty and gives just the end id.  A row without an
-    id is packed with a null ``doc_id``; repeated rows are packed repeatedly.
+    id is packed with a null ``doc_id``; repeated rows are packed repeatedly,
+    in different sequences unless thousands of copies follow each other.
     An empty table gives no pieces.  Other columns of ``docs`` do not matter.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

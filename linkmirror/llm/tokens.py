@@ -3,7 +3,9 @@
 A text is cut only where no token can cross: between a letter and an ASCII
 character that is no letter, and between a printable ASCII character and white
 space.  Most pieces are words that come back often, so their ids are looked up
-instead of being merged again.  The ids are those of the whole text.
+instead of being merged again.  The ids are those of the whole text.  A text
+that contains a special token of the tokenizer is encoded in one go, since such
+a token is found before anything is cut.
 """
 
 from __future__ import annotations
@@ -38,7 +40,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(added) or r"\Z(?!\Z)")
         self._known: dict[str, bytes] = {"": b""}
 
     @staticmethod
@@ -50,6 +53,8 @@ class Encoder:
         return _encoders[key]
 
     def encode(self, text: str) -> bytes:
+        if self._special.search(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         pieces = _PIECE.findall(text)
         try:
             return b"".join(map(self._known.__getitem__, pieces))

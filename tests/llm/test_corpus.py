@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -130,8 +131,12 @@ def test_mix_meets_targets(spark, texts, empty):
     assert mixing.source_targets({"a": 10, "b": 1, None: 89}, [1, 50, 1]) == pytest.approx(
         {"b": 3.0, "a": 30.0, None: 67.0})
     taken = mixing.mixed_documents(docs)
-    assert taken.columns == docs.columns and sum(len(words_of(r.text)) for r in taken.collect()) == sum(
-        r.taken for r in rows)
+    whole, taken_words = {r.doc_id: r.text for r in docs.collect()}, collections.Counter()
+    for r in taken.collect():
+        assert r.text == whole[r.doc_id]
+        taken_words[r.source] += len(words_of(r.text))
+    assert taken.columns == docs.columns
+    assert all(abs(taken_words[s] - own[0].target) <= 2 * 95 for s, own in by.items())  # two documents of each source
     assert mixing.mix_sources(empty).count() == 0
 
 
@@ -188,7 +193,6 @@ def test_compression_tells_noise_from_prose(spark, empty):
 
 def encoded(texts, name, end):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], dtype="<u4") for t in texts]
 
 
@@ -207,6 +211,15 @@ def test_packing_keeps_every_id(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer).count() == 0
 
 
+def test_copies_are_packed_into_different_sequences(spark):
+    docs = table(spark, [prose(i, 5 + i) for i in range(60)] + [prose(99, 3000)])
+    copies = docs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("doc_id").cast("int") % 3)))
+    pieces = packing.pack_documents(copies, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()
+    together = collections.Counter((p.sequence_id, p.doc_id) for p in pieces)
+    assert set(together.values()) == {1}
+    assert sum(p.start == 0 for p in pieces) == copies.count()
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     key = packing.hilbert_key(points, 3)
@@ -267,6 +280,26 @@ def test_web_records_refer_to_their_response(spark):
     assert f"WARC-Refers-To: {names[1]}\r\n".encode() in warc.to_warc(text.asDict())
 
 
+def test_archive_files_give_back_their_records(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"<p>é {i}\r\n\r\n<p>x") for i in range(500)] + [(-1, None, None)],
+                                  "page_id long, url string, html string")
+    records = warc.derivatives(warc.page_responses(pages))
+    files = warc.write_warc_files(records, scratch)
+    assert sum(f.records for f in files.collect()) == 1002
+    assert sorted(map(str, warc.read_warc_files(spark, scratch).collect())) == sorted(map(str, records.collect()))
+    warc.write_warc_files(records.limit(0), f"{scratch}/none")
+    assert warc.read_warc_files(spark, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("part", ["<p ", "<script", "<title>", "<html ", "<a x", "<!--", "<script>", "</p", "<a <p>"])
+def test_pages_of_unclosed_tags_take_linear_time(part):
+    page = "<b>start</b>" + part * (10_000_000 // len(part))
+    begin = time.perf_counter()
+    records = warc.derive({"record_id": "x", "payload": page, "http_headers": None, "target_uri": None, "date": None,
+                           "payload_digest": None})
+    assert records[1]["block"].startswith("start") and time.perf_counter() - begin < 30
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     good, near = [prose(i, 200) for i in range(30)], prose(3, 200) + " end"
     table(spark, good + [near, "short", None], ("a",)).write.parquet(f"{scratch}/documents.parquet")
