@@ -38,6 +38,27 @@ def parse_body(text: Column) -> Column:
                   F.try_variant_get(pair, "$[0]", "variant"))
 
 
+# A number that a parsed body would not give back as written is kept as a text after this character.
+_MARK = "\u0001"
+_WRITTEN_OTHERWISE = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+_SKIPPED = r"""(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+"""
+
+
+def keep_numbers(text: Column) -> Column:
+    """JSON text in which numbers such as ``5.0`` or ``1e2`` keep their spelling when it is parsed.
+
+    Most bodies have none and pass as they are.  :func:`as_text` reads the
+    numbers and :func:`as_written` restores a value taken from such a body.
+    """
+    marked = F.regexp_replace(text, rf"(?s)\G({_SKIPPED})(-?\d[\d.eE+-]*+)", r'$1"\\u0001$2"')
+    return F.when(text.rlike(_WRITTEN_OTHERWISE), marked).otherwise(text)
+
+
+def as_written(v: Column) -> Column:
+    """A VARIANT from a body read with :func:`keep_numbers`, with its numbers as numbers again."""
+    return F.try_parse_json(F.regexp_replace(F.to_json(v), r'"\\u0001([^"]*)"', "$1"))
+
+
 def field(v: Column, key: str) -> Column:
     """The value under ``key`` as a VARIANT: NULL when absent, a variant null when JSON null."""
     return F.try_variant_get(v, f"$.{key}", "variant")
@@ -54,7 +75,7 @@ def is_json_string(v: Column) -> Column:
 
 def as_text(v: Column) -> Column:
     """A scalar variant as text in its JSON spelling (``5`` -> ``'5'``, ``true`` -> ``'true'``)."""
-    return F.try_variant_get(v, "$", "string")
+    return F.ltrim(F.try_variant_get(v, "$", "string"), F.lit(_MARK))
 
 
 def envelope(v: Column) -> dict[str, Column]:

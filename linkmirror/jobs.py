@@ -55,7 +55,7 @@ def api_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_health(spark: SparkSession, tables_dir: str,
                     formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Per-run summary of pages, fetches, failures, completeness and record counts."""
-    (responses,) = _read(spark, tables_dir, "responses")
+    responses = snapshot.with_place(*_read(spark, tables_dir, "responses"))
     classified = tables.materialize(snapshot.classify_responses(responses))
     counts = mirror.usable_record_counts(responses, formats, classified)
     return snapshot.snapshot_health(responses, counts, classified).select(
@@ -75,7 +75,7 @@ def scan_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int | None
 def _decoded(spark: SparkSession, tables_dir: str, snapshot_id: int | None,
              formats: Sequence[str]) -> DataFrame:
     (responses,) = _read(spark, tables_dir, "responses")
-    return decode.decode_records(snapshot.scan_snapshot(responses, snapshot_id), formats)
+    return decode.decode_records(snapshot.scan_snapshot(responses, snapshot_id, keep_numbers=True), formats)
 
 
 def decode_records(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
@@ -96,7 +96,7 @@ def parse_last_seen(spark: SparkSession, tables_dir: str, snapshot_id: int | Non
                     formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Last-seen text and its parsed timestamp for every record of a run."""
     (responses,) = _read(spark, tables_dir, "responses")
-    return decode.last_seen_values(snapshot.scan_snapshot(responses, snapshot_id), formats)
+    return decode.last_seen_values(snapshot.scan_snapshot(responses, snapshot_id, keep_numbers=True), formats)
 
 
 def project_devices(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
@@ -145,7 +145,7 @@ def merge_prune_devices(spark: SparkSession, tables_dir: str, snapshot_id: int |
                         formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stored devices that the run still lists (accepted or rejected records alike)."""
     (devices, responses) = _read(spark, tables_dir, "devices", "responses")
-    scanned = snapshot.scan_snapshot(responses, snapshot_id, allow_empty=allow_empty)
+    scanned = snapshot.scan_snapshot(responses, snapshot_id, allow_empty=allow_empty, keep_numbers=True)
     ids = (decode.decode_records(scanned, formats).where(F.col("device_id").isNotNull())
            .select("device_id").distinct())
     return merge.merge_prune(devices, ids, ["device_id"], allow_empty=allow_empty)
@@ -394,7 +394,7 @@ def sync_run(spark: SparkSession, tables_dir: str, snapshot_id: int | None = Non
 def conform(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """Values of a run's records that would not fit the device staging table."""
     (responses,) = _read(spark, tables_dir, "responses")
-    return check_values(snapshot.scan_snapshot(responses, snapshot_id), DEVICE_COLUMNS, ["page_id", "pos"])
+    return check_values(snapshot.scan_snapshot(responses, snapshot_id, keep_numbers=True), DEVICE_COLUMNS, ["page_id", "pos"])
 
 
 def snapshot_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,7 +173,7 @@ def explode_links(decoded: DataFrame) -> DataFrame:
 def record_rejects(decoded: DataFrame) -> DataFrame:
     """The rejected records with their place, key and reason, as a quarantine table."""
     return decoded.where(~F.col("accepted")).select(
-        "snapshot_id", "page_no", "page_id", "pos", "device_id", "reason", "record")
+        "snapshot_id", "page_no", "page_id", "pos", "device_id", "reason", env.as_written(F.col("record")).alias("record"))
 
 
 def last_seen_values(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:

@@ -28,16 +28,15 @@ LINK_KEY = ["device_id", "user_id"]
 def _compact(formats: Sequence[str]):
     """The part of a decoded record that the checks need."""
     return lambda records: decode.decode_records(records, formats).select(
-        "snapshot_id", "page_id", "pos", "device_id", "accepted", "users")
+        "snapshot_id", "page_id", "place", "pos", "device_id", "accepted", "users")
 
 
 def _decoded_runs(responses: DataFrame, formats: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """All runs (``snapshot_id, complete``) and the records of their usable pages, each stored once."""
     folder = new_run_folder(responses.sparkSession, "decoded_runs")
-    pages = write_table(snapshot.counting_fetches(snapshot.classify_responses(responses))
-                        .select("snapshot_id", "page_id", "landings", "usable"), f"{folder}/pages")
-    records = write_table(snapshot.counting_records(
-        responses, pages.where("usable").select("page_id", "landings"), _compact(formats)), f"{folder}/records")
+    responses = snapshot.with_place(responses)
+    pages = snapshot.store_counting(snapshot.classify_responses(responses), f"{folder}/pages")
+    records = write_table(snapshot.counting_records(responses, pages, _compact(formats)), f"{folder}/records")
     return pages.groupBy("snapshot_id").agg(F.bool_and("usable").alias("complete")), records
 
 
@@ -136,13 +135,11 @@ def verify_sent_changes(log: DataFrame, responses: DataFrame, snapshot_id: int |
     """
     if snapshot_id is None:
         snapshot_id = responses.agg(F.max("snapshot_id")).first()[0]
-    run = responses.where(F.col("snapshot_id") == F.lit(snapshot_id).cast("long"))
-    began = run.agg(F.min("fetched_at").alias("began"))
+    run = snapshot.with_place(responses).where(F.col("snapshot_id") == F.lit(snapshot_id).cast("long"))
+    began = run.agg(F.min("fetched_at").cast("string")).first()[0]  # as text it never passes through a time zone
     folder = new_run_folder(responses.sparkSession, "verify_sent_changes")
-    pages = write_table(snapshot.counting_fetches(snapshot.classify_responses(run))
-                        .select("page_id", "landings", "usable"), f"{folder}/pages")
-    records = write_table(snapshot.counting_records(
-        run, pages.where("usable").select("page_id", "landings"), _compact(formats)), f"{folder}/records")
+    pages = snapshot.store_counting(snapshot.classify_responses(run), f"{folder}/pages")
+    records = write_table(snapshot.counting_records(run, pages, _compact(formats)), f"{folder}/records")
     complete = bool(pages.agg(F.bool_and("usable")).first()[0])
     seen = (records.where("device_id is not null").groupBy("device_id")
             .agg(F.bool_or(~F.col("accepted")).alias("rejected")))
@@ -150,7 +147,7 @@ def verify_sent_changes(log: DataFrame, responses: DataFrame, snapshot_id: int |
     last = (calls.classify_calls(log).where((F.col("outcome") == env.OK) & F.col("method").isin("POST", "DELETE"))
             .groupBy(*LINK_KEY).agg(F.max_by(F.struct("method", "sent_at"), F.struct("sent_at", "call_id")).alias("call"))
             .select(*LINK_KEY, "call.*"))
-    first_fetch = F.lit(began.first()[0]).cast("timestamp_ntz")
+    first_fetch = F.lit(began).cast("timestamp_ntz")
     unknown = (F.coalesce(F.col("sent_at") >= first_fetch, F.lit(True))
                | F.coalesce("rejected", F.lit(not complete)))
     agrees = (F.col("method") == "POST") == F.coalesce("listed", F.lit(False))

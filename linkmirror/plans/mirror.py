@@ -29,7 +29,7 @@ from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import decode, merge
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import materialize, new_run_folder, write_table
+from linkmirror.sources.tables import materialize, new_run_folder, remove_folder, write_table
 
 DEVICE_KEY = ["device_id"]
 LINK_KEY = ["device_id", "user_id"]
@@ -74,17 +74,14 @@ def stage_links(exploded: DataFrame, path: str) -> DataFrame:
 
 
 def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
-                   formats: Sequence[str] = DEFAULT_FORMATS,
-                   folder: str | None = None,
+                   formats: Sequence[str] = DEFAULT_FORMATS, *, folder: str,
                    counting: DataFrame | None = None, only_safe: bool = False) -> StagedSnapshot:
     """Decode a complete run once and check it; then write the staged tables to ``folder``.
 
     The checks (a device listed by two accepted records, a link listed with
-    two usernames) run before anything is written, so a refused run leaves
-    no trace.  Without ``folder`` the decoded run is only checkpointed, without
-    the raw records, and ``rejects`` carries no ``record`` column.
-    ``counting`` may pass the run's counting fetches (``page_id, landings``)
-    when the caller has already found ``snapshot_id`` complete.  ``only_safe``
+    two usernames) run before any table is written.
+    ``counting`` may pass the run's counting fetches when the caller has already
+    found ``snapshot_id`` complete; ``responses`` then has their ``place``.  ``only_safe``
     also refuses a run with a rejected record that names no device, because the
     device behind it cannot be protected from deletion.
     """
@@ -96,27 +93,22 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
         sid = snapshot_id
         decoded = snapshot.counting_records(
             responses.where(F.col("snapshot_id") == snapshot_id), counting, decoded_rows)
-        if decoded.isEmpty():
+        if not counting.agg(F.sum("records")).first()[0]:
             raise snapshot.EmptySnapshotError(f"snapshot {sid} lists no records; refusing to mirror it")
     else:
-        sid, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=decoded_rows)
-    if folder is not None:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        sid, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=decoded_rows, folder=folder)
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         rejects = decode.record_rejects(decoded)
-    else:
-        decoded = materialize(decoded.drop("record"))
-        rejects = decoded.where(~F.col("accepted")).select(
-            "snapshot_id", "page_no", "page_id", "pos", "device_id", "reason")
-    devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
-    links = decode.explode_links(decoded).select("device_id", "user_id", "username")
-    check_source(sid, devices, links)
-    if only_safe and not decoded.where(~F.col("accepted") & F.col("device_id").isNull()).isEmpty():
-        raise UnsafeSnapshotError(f"snapshot {sid} has a rejected record without a readable device id")
-    if folder is not None:
-        devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES,
-                              mode="overwrite")
+        devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
+        links = decode.explode_links(decoded).select("device_id", "user_id", "username")
+        check_source(sid, devices, links)
+        if only_safe and not decoded.where(~F.col("accepted") & F.col("device_id").isNull()).isEmpty():
+            raise UnsafeSnapshotError(f"snapshot {sid} has a rejected record without a readable device id")
+        devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES, mode="overwrite")
         links = write_table(links, f"{folder}/staging/links", mode="overwrite")
         rejects = write_table(rejects, f"{folder}/record_rejects", mode="overwrite")
+    finally:
         decoded.unpersist()
     return StagedSnapshot(sid, devices, links, rejects)
 
@@ -200,7 +192,8 @@ def mirror_snapshot(responses: DataFrame, devices: DataFrame, links: DataFrame,
     quarantining its devices.  ``counting`` and ``only_safe`` are passed on to
     :func:`stage_snapshot`; a run it refuses leaves nothing written.
     """
-    staged = stage_snapshot(responses, snapshot_id, formats, folder, counting, only_safe)
+    staged = stage_snapshot(responses, snapshot_id, formats, folder=folder, counting=counting,
+                            only_safe=only_safe)
     if on_reject == "fail" and staged.rejects.limit(1).count():
         raise decode.DuplicateKeyError(
             f"snapshot {staged.snapshot_id} has rejected records; see {folder}/record_rejects")
@@ -224,18 +217,27 @@ def mirror_snapshot(responses: DataFrame, devices: DataFrame, links: DataFrame,
 def mirror_dry_run(responses: DataFrame, devices: DataFrame, links: DataFrame,
                    snapshot_id: int | None = None,
                    formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
-    """Rows per (table_name, action) that mirroring would produce; nothing is written."""
-    staged = stage_snapshot(responses, snapshot_id, formats, folder=None)
-    device_labels, link_labels = label_tables(staged, devices, links)
-    return (action_rows(device_labels, link_labels)
-            .groupBy("table_name", "action").agg(F.count(F.lit(1)).alias("rows")))
+    """Rows per (table_name, action) that mirroring would produce; nothing stays written.
+
+    The decoded run is staged as for mirroring, so it is read once, and removed again.
+    """
+    spark = responses.sparkSession
+    folder = new_run_folder(spark, "mirror_dry_run")
+    try:
+        staged = stage_snapshot(responses, snapshot_id, formats, folder=folder)
+        counts = (action_rows(*label_tables(staged, devices, links))
+                  .groupBy("table_name", "action").agg(F.count(F.lit(1)).alias("rows")))
+        return spark.createDataFrame(counts.collect(), counts.schema)  # two tables, five actions
+    finally:
+        remove_folder(spark, folder)
 
 
 def lost_flags(responses: DataFrame, devices: DataFrame, links: DataFrame,
                snapshot_id: int | None = None,
                formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stored flagged links that mirroring deletes, and whether the run still lists the device."""
-    staged = stage_snapshot(responses, snapshot_id, formats, folder=None)
+    staged = stage_snapshot(responses, snapshot_id, formats,
+                            folder=new_run_folder(responses.sparkSession, "lost_flags"))
     _, link_labels = label_tables(staged, devices, links)
     listed = staged.devices.select("device_id").distinct().withColumn("_listed", F.lit(True))
     return (link_labels.where((F.col("action") == merge.DELETE)
@@ -249,14 +251,13 @@ def usable_record_counts(responses: DataFrame, formats: Sequence[str] = DEFAULT_
                          classified: DataFrame | None = None) -> DataFrame:
     """Per run: records on usable counting fetches and how many of them are rejected.
 
-    ``classified`` may pass the pages already classified, so the bodies are
-    parsed only for the records themselves.
+    ``classified`` may pass the pages already classified, with the ``place`` that
+    ``responses`` has, so the bodies are parsed only for the records themselves.
     """
-    counting = None
-    if classified is not None:
-        counting = write_table(
-            snapshot.counting_fetches(classified).where(F.col("usable")).select("page_id", "landings"),
-            new_run_folder(responses.sparkSession, "counting_fetches"))
+    responses = snapshot.with_place(responses)
+    if classified is None:
+        classified = snapshot.classify_responses(responses)
+    counting = snapshot.store_counting(classified, new_run_folder(responses.sparkSession, "counting_fetches"))
     decoded = snapshot.counting_records(
         responses, counting, lambda records: decode.decode_records(records, formats).drop("record"))
     return decoded.groupBy("snapshot_id").agg(
@@ -272,7 +273,7 @@ def _run_summary(responses: DataFrame, snapshot_id: int,
     """
     def summary(records: DataFrame) -> DataFrame:
         return decode.decode_records(records, formats).select(
-            "snapshot_id", "page_no", "page_id", "pos", "device_id", "accepted",
+            "snapshot_id", "page_no", "page_id", "place", "pos", "device_id", "accepted",
             *schemas.DEVICE_VALUE_COLUMNS, "users")
 
     _, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=summary)

@@ -80,7 +80,8 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
     given, lists the runs whose fetching is over; the first other run is
     still landing, so it and every later run stay ``pending``.
     ``classified`` may carry the pages already classified (one row per
-    distinct ``page_id``, as :func:`snapshot.classify_responses` gives), so a
+    distinct ``page_id``, as :func:`snapshot.classify_responses` gives for
+    :func:`snapshot.with_place` of the same files), so a
     caller that keeps that small table current need not parse every body again.
     """
     spark = responses.sparkSession
@@ -89,6 +90,7 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
     statuses: list[tuple] = []
     stopped = False
     applied_now = 0
+    responses = snapshot.with_place(responses)
     if classified is None:
         classified = materialize(snapshot.classify_responses(responses))
     fetches = snapshot.counting_fetches(classified)
@@ -108,8 +110,8 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
             stopped = True
             continue
         folder = f"{state_dir}/snapshots/{sid}"
-        counting = write_table(fetches.where((F.col("snapshot_id") == sid) & F.col("usable"))
-                               .select("page_id", "landings"), f"{folder}/counting", mode="overwrite")
+        counting = write_table(fetches.where(F.col("snapshot_id") == sid).select(*snapshot.COUNTING_COLUMNS),
+                               f"{folder}/counting", mode="overwrite")
         result = mirror.mirror_snapshot(responses, cur_devices, cur_links, folder,
                                         snapshot_id=sid, formats=formats, counting=counting)
         n_devices, n_links = result.devices.count(), result.links.count()

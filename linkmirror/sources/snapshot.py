@@ -6,18 +6,21 @@ jobs here decide which fetch counts for each page, whether a run is complete,
 and turn a complete run into one row per device record.
 
 Page bodies are taken apart in the tasks that read them and never cross the
-network; only per-page columns and decoded records do.
+network; only per-page columns and decoded records do.  A job reads them twice:
+once to classify the pages, and once for the records of the fetches that count.
+Of several stored copies of a fetch one is picked by its place in the files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmirror.functions import envelope as env
-from linkmirror.sources.tables import materialize, new_run_folder, write_table
+from linkmirror.sources.tables import materialize, new_run_folder, remove_folder, write_table
 
 
 class IncompleteSnapshotError(RuntimeError):
@@ -32,16 +35,31 @@ PAGE_COLUMNS = ["page_id", "snapshot_id", "page_no", "fetched_at", "http_status"
 CLASSIFIED_COLUMNS = PAGE_COLUMNS + ["outcome", "code", "message", "message_detail", "records"]
 
 
+def with_place(responses: DataFrame) -> DataFrame:
+    """Adds ``place``, which tells the stored copies of one fetch apart.
+
+    It stands for the file and the row in it.  Rows that do not come from
+    files are written to the workspace first.
+    """
+    if "place" in responses.columns:
+        return responses
+    try:
+        return responses.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return with_place(write_table(responses, new_run_folder(responses.sparkSession, "landed_pages")))
+
+
 def classify_landings(responses: DataFrame) -> DataFrame:
     """Classify every landing row; the body is parsed once and then dropped.
 
     Adds ``outcome``, ``code``, ``message``, ``message_detail``, ``records`` and
     ``usable`` (an ``ok`` body whose ``response`` is an array).
     """
-    parsed = responses.select(*PAGE_COLUMNS, env.parse_body(F.col("body")).alias("_v"))
+    kept = [c for c in (*PAGE_COLUMNS, "place") if c in responses.columns]
+    parsed = responses.select(*kept, env.parse_body(F.col("body")).alias("_v"))
     fields = env.envelope(F.col("_v"))
     return parsed.select(
-        *PAGE_COLUMNS,
+        *kept,
         fields["outcome"].alias("outcome"),
         fields["code"].alias("code"),
         fields["message"].alias("message"),
@@ -71,18 +89,14 @@ def counting_fetches(classified: DataFrame) -> DataFrame:
 
     The counting fetch is the latest by ``fetched_at``, ties broken by the
     greater ``page_id``.  ``classified`` is the output of
-    :func:`classify_responses`.
+    :func:`classify_responses`; a ``place`` in it is kept.
     """
+    own = ["page_id", "fetched_at", "outcome", "usable", "records",
+           *(c for c in ("place",) if c in classified.columns)]
     return classified.groupBy("snapshot_id", "page_no").agg(
-        F.max_by(
-            F.struct("page_id", "fetched_at", "outcome", "usable", "landings"),
-            F.struct("fetched_at", "page_id"),
-        ).alias("c"),
+        F.max_by(F.struct(*own), F.struct("fetched_at", "page_id")).alias("c"),
         F.count(F.lit(1)).alias("fetches"),
-    ).select(
-        "snapshot_id", "page_no", "c.page_id", "c.fetched_at", "c.outcome", "c.usable",
-        "fetches", "c.landings",
-    )
+    ).select("snapshot_id", "page_no", *(f"c.{c}" for c in own), "fetches")
 
 
 def effective_pages(classified: DataFrame) -> DataFrame:
@@ -95,7 +109,11 @@ def effective_pages(classified: DataFrame) -> DataFrame:
     return per_page.join(runs, "snapshot_id")
 
 
-def _run_counting(responses: DataFrame, snapshot_id: int) -> tuple[int, bool, DataFrame]:
+#: What is kept of a counting fetch to find its records.
+COUNTING_COLUMNS = ["page_id", "place", "usable", "records"]
+
+
+def _run_counting(responses: DataFrame, snapshot_id: int, folder: str) -> tuple[int, bool, DataFrame]:
     """(landed pages, complete, counting fetches) of one run, parsing its bodies once.
 
     The counting fetches, one small row per page, are written to the workspace,
@@ -103,22 +121,22 @@ def _run_counting(responses: DataFrame, snapshot_id: int) -> tuple[int, bool, Da
     """
     per_page = write_table(
         counting_fetches(classify_responses(responses.where(F.col("snapshot_id") == snapshot_id)))
-        .select("page_id", "landings", "usable"), new_run_folder(responses.sparkSession, "counting_fetches"))
+        .select(*COUNTING_COLUMNS), f"{folder}/{snapshot_id}")
     row = per_page.agg(F.count(F.lit(1)).alias("n"), F.bool_and("usable").alias("ok")).first()
-    return int(row["n"]), bool(row["ok"]), per_page.where("usable").select("page_id", "landings")
+    return int(row["n"]), bool(row["ok"]), per_page
 
 
-def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFrame]:
-    """The run to scan and its counting fetches (``page_id, landings``)."""
+def _resolve(responses: DataFrame, snapshot_id: int | None, folder: str) -> tuple[int, DataFrame]:
+    """The run to scan and its counting fetches."""
     if snapshot_id is None:
         ids = [r[0] for r in responses.select("snapshot_id").distinct()
                .where(F.col("snapshot_id").isNotNull()).orderBy(F.desc("snapshot_id")).collect()]
         for sid in ids:
-            pages, complete, counting = _run_counting(responses, sid)
+            pages, complete, counting = _run_counting(responses, sid, folder)
             if pages and complete:
                 return sid, counting
         raise IncompleteSnapshotError("no landed snapshot run is complete")
-    pages, complete, counting = _run_counting(responses, snapshot_id)
+    pages, complete, counting = _run_counting(responses, snapshot_id, folder)
     if not pages:
         raise IncompleteSnapshotError(f"snapshot {snapshot_id} has no landed pages")
     if not complete:
@@ -127,61 +145,70 @@ def _resolve(responses: DataFrame, snapshot_id: int | None) -> tuple[int, DataFr
     return snapshot_id, counting
 
 
-def counting_records(responses: DataFrame, counting: DataFrame | None = None,
-                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Records of the counting fetches of every usable page, without a completeness check.
+def store_counting(classified: DataFrame, path: str) -> DataFrame:
+    """The counting fetches of classified pages that have a ``place``, written to ``path``."""
+    return write_table(counting_fetches(classified).select("snapshot_id", *COUNTING_COLUMNS), path)
+
+
+def counting_records(responses: DataFrame, counting: DataFrame,
+                     prepare: Callable[[DataFrame], DataFrame] | None = None,
+                     keep_numbers: bool = False) -> DataFrame:
+    """Records of the usable counting fetches, without a completeness check.
 
     Bodies are taken apart in the tasks that read them and never move.  What
-    meets the set of counting fetches (``page_id, landings``) are their
-    records, already reduced by ``prepare``, which turns records into the rows
-    that the caller needs.  Pages landed once pass without any grouping; only
-    the records of pages landed more than once are de-duplicated.
+    meets the set of counting fetches is their records, already reduced by
+    ``prepare``, which turns records into the rows that the caller needs and
+    keeps ``page_id`` and ``place``.  Both frames must have got their ``place``
+    from the same call of :func:`with_place`.
+
+    With ``keep_numbers``, and always for ``prepare``, numbers in the records
+    can be read as they were written (see :mod:`linkmirror.functions.envelope`).
     """
-    if counting is None:
-        counting = write_table(
-            counting_fetches(classify_responses(responses))
-            .where(F.col("usable")).select("page_id", "landings"),
-            new_run_folder(responses.sparkSession, "counting_fetches"))
-    records = responses.select(
-        "snapshot_id", "page_no", "page_id",
-        F.posexplode(F.try_variant_get(env.parse_body(F.col("body")), "$.response",
-                                       "array<variant>")).alias("pos", "record"),
-    ).withColumn("pos", F.col("pos").cast("int"))
+    body = env.keep_numbers(F.col("body")) if keep_numbers or prepare is not None else F.col("body")
+    listed = F.try_variant_get(env.parse_body(body), "$.response", "array<variant>")
+    records = (responses.select("snapshot_id", "page_no", "page_id", "place", listed.alias("listed"))
+               .select("snapshot_id", "page_no", "page_id", "place", F.posexplode("listed").alias("pos", "record"))
+               .withColumn("pos", F.col("pos").cast("int")))
     if prepare is not None:
         records = prepare(records)
-    once = records.join(counting.where(F.col("landings") == 1).select("page_id"), "page_id", "left_semi")
-    repeated = counting.where(F.col("landings") > 1).select("page_id")
-    if not repeated.isEmpty():
-        once = once.unionByName(
-            records.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id", "pos"]))
-    return once.select(*records.columns)
+    chosen = counting.where(F.col("usable")).select("page_id", "place")
+    return records.join(chosen, ["page_id", "place"], "left_semi").select(*records.columns).drop("place")
 
 
 def scan_snapshot_with_id(responses: DataFrame, snapshot_id: int | None = None,
                           allow_empty: bool = False,
-                          prepare: Callable[[DataFrame], DataFrame] | None = None) -> tuple[int, DataFrame]:
+                          prepare: Callable[[DataFrame], DataFrame] | None = None,
+                          keep_numbers: bool = False, folder: str | None = None) -> tuple[int, DataFrame]:
     """As :func:`scan_snapshot`, also returning the id of the run scanned.
 
-    ``prepare`` is passed on to :func:`counting_records`.
+    ``prepare`` and ``keep_numbers`` are passed on to :func:`counting_records`.
+    The small list of counting fetches goes below ``folder``, by default one of
+    its own in the workspace.
     """
-    sid, counting = _resolve(responses, snapshot_id)
-    records = counting_records(responses.where(F.col("snapshot_id") == sid), counting, prepare)
-    if not allow_empty and records.isEmpty():
-        raise EmptySnapshotError(
-            f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
-    return sid, records
+    responses = with_place(responses)
+    folder = f"{folder or new_run_folder(responses.sparkSession, 'scan_snapshot')}/counting_fetches"
+    try:
+        sid, counting = _resolve(responses, snapshot_id, folder)
+        if not allow_empty and not counting.agg(F.sum("records")).first()[0]:
+            raise EmptySnapshotError(
+                f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
+    except (IncompleteSnapshotError, EmptySnapshotError):
+        remove_folder(responses.sparkSession, folder)  # a refused run leaves nothing behind
+        raise
+    return sid, counting_records(responses.where(F.col("snapshot_id") == sid), counting, prepare, keep_numbers)
 
 
 def scan_snapshot(responses: DataFrame, snapshot_id: int | None = None,
-                  allow_empty: bool = False) -> DataFrame:
+                  allow_empty: bool = False, keep_numbers: bool = False) -> DataFrame:
     """One row per element of the response arrays of a complete run's counting fetches.
 
     Columns: ``snapshot_id, page_no, page_id, pos, record`` (the element as a
     VARIANT, whatever its shape).  Raises :class:`IncompleteSnapshotError` for
     an incomplete run and :class:`EmptySnapshotError` for a run without
-    records unless ``allow_empty``.
+    records unless ``allow_empty``.  ``keep_numbers`` is for jobs that read
+    numbers as text; the records then hold some numbers in another form.
     """
-    return scan_snapshot_with_id(responses, snapshot_id, allow_empty)[1]
+    return scan_snapshot_with_id(responses, snapshot_id, allow_empty, keep_numbers=keep_numbers)[1]
 
 
 def complete_snapshots(responses: DataFrame) -> list[int]:
@@ -247,8 +274,8 @@ __all__ = [
     "CLASSIFIED_COLUMNS", "EmptySnapshotError", "IncompleteSnapshotError",
     "api_error_report", "classify_landings", "classify_responses", "counting_fetches",
     "effective_pages",
-    "complete_snapshots", "counting_records", 
-    "scan_snapshot", "scan_snapshot_with_id", "snapshot_health",
+    "complete_snapshots", "counting_records",
+    "scan_snapshot", "scan_snapshot_with_id", "snapshot_health", "store_counting", "with_place",
 ]
 
 

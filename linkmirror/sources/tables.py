@@ -85,6 +85,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/linkmirror/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run, and nothing else."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def write_table(df: DataFrame, path: str, schema: StructType | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back from there."""

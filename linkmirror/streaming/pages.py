@@ -33,7 +33,7 @@ from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import calls
 from linkmirror.plans import replay
 from linkmirror.sources import snapshot
-from linkmirror.sources.tables import append_table, materialize, path_exists
+from linkmirror.sources.tables import append_table, materialize, path_exists, write_table
 
 VERSIONS = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -156,8 +156,8 @@ def mirror_as_pages_land(spark: SparkSession, source_path: str, devices: DataFra
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_dir}/landed/batch={batch_id}")
-        snapshot.classify_landings(batch).write.mode("overwrite").parquet(
+        landed = write_table(batch, f"{state_dir}/landed/batch={batch_id}", mode="overwrite")
+        snapshot.classify_landings(snapshot.with_place(landed)).write.mode("overwrite").parquet(
             f"{state_dir}/classified/batch={batch_id}")
         _apply_closed_runs(session, devices, links, state_dir, formats, settle_last=False, manifest=manifest)
 
