@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the tables
 (``responses``, ``devices``, ``links``, ``accounts``, ``link_archive``,
-``send_log``, one Parquet dataset each), reads them with their fixed schemas,
+``send_log``, ``service_replies``, one Parquet dataset each), reads them with their fixed schemas,
 runs one operator or pipeline and returns the result as a DataFrame.  Jobs
 that write tables put them in a fresh folder under the session's checkpoint
 folder (``spark.checkpoint.dir``) and return what they wrote, read back.
@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from linkmirror.operators import audit, calls, decode, merge, reconcile
 from linkmirror.operators.conform import DEVICE_COLUMNS
 from linkmirror.operators.conform import conform as check_values
 from linkmirror.plans import checks, mirror, planning, replay, writeback
-from linkmirror.sources import snapshot, tables
+from linkmirror.sources import service, snapshot, tables
 from linkmirror.sources.tables import new_run_folder, read_table, write_table
 from linkmirror.streaming import pages as streams
 
@@ -421,6 +422,75 @@ def verify_sent_changes(spark: SparkSession, tables_dir: str, snapshot_id: int |
     return checks.verify_sent_changes(log, responses, snapshot_id)
 
 
+def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each device's attributes over the listing runs."""
+    (responses,) = _read(spark, tables_dir, "responses")
+    return checks.device_history(responses)
+
+
+def offboard_accounts(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Removal requests for the devices of people who left the directory, written as an outbox."""
+    (responses, accounts) = _read(spark, tables_dir, "responses", "accounts")
+    outbox = checks.offboard_accounts(responses, accounts, snapshot_id)
+    return write_table(outbox, new_run_folder(spark, "offboard_accounts"), schemas.OUTBOX).select(
+        "device_id", "user_id", "method", "path", "query")
+
+
+def restore_removed_links(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None,
+                          since: dt.datetime | None = None) -> DataFrame:
+    """Which archived removals can be undone, and the requests for it, written as an outbox."""
+    (archive, responses, accounts) = _read(spark, tables_dir, "link_archive", "responses", "accounts")
+    folder = new_run_folder(spark, "restore_removed_links")
+    judged = write_table(checks.restore_removed_links(archive, responses, accounts, snapshot_id, since), f"{folder}/judged")
+    write_table(judged.where("state = 'restore'").select(*schemas.OUTBOX.fieldNames()), f"{folder}/outbox")
+    return judged.select("device_id", "user_id", "removed_at", "state", "method", "path", "body")
+
+
+# ---------------------------------------------------------------- write-back against recorded replies
+
+def _planned_outbox(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, service.RecordedReplies, str]:
+    (links, accounts, replies) = _read(spark, tables_dir, "links", "accounts", "service_replies")
+    folder = new_run_folder(spark, "write_back")
+    outbox = write_table(calls.build_outbox(reconcile.plan_link_changes(links, accounts)), f"{folder}/planned",
+                         schemas.OUTBOX)
+    return outbox, service.RecordedReplies(replies), folder
+
+
+def push_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every planned addition, as the recorded service answers it."""
+    outbox, replies, folder = _planned_outbox(spark, tables_dir)
+    return write_table(service.push_associations(outbox, replies), f"{folder}/sent")
+
+
+def push_disassociations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A timed receipt for every planned removal that the recorded service confirms."""
+    outbox, replies, folder = _planned_outbox(spark, tables_dir)
+    sent = write_table(service.push_disassociations(outbox, replies), f"{folder}/sent")
+    return write_table(service.receipts(sent), f"{folder}/receipts", schemas.LINK_ARCHIVE)
+
+
+def write_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send the planned changes to the recorded service; returns the links without confirmed removals."""
+    (links, accounts, archive, replies) = _read(spark, tables_dir, "links", "accounts", "link_archive", "service_replies")
+    return writeback.write_back(reconcile.plan_link_changes(links, accounts), links, archive,
+                                service.RecordedReplies(replies), new_run_folder(spark, "write_back")).links
+
+
+def resume_write_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take up the write-back that the call log shows; returns the outcome of every planned request."""
+    (links, log, archive) = _read(spark, tables_dir, "links", "send_log", "link_archive")
+    outbox, replies, folder = _planned_outbox(spark, tables_dir)
+    return writeback.resume(outbox, log, links, archive, replies, f"{folder}/resumed").results
+
+
+def full_sync(spark: SparkSession, tables_dir: str, snapshot_id: int | None = None) -> DataFrame:
+    """Mirror a run, plan, send to the recorded service and archive; returns the links at the end."""
+    (responses, devices, links, accounts, archive, replies) = _read(
+        spark, tables_dir, "responses", "devices", "links", "accounts", "link_archive", "service_replies")
+    return planning.full_sync(responses, devices, links, accounts, archive, service.RecordedReplies(replies),
+                              new_run_folder(spark, "full_sync"), snapshot_id).sent.links
+
+
 # ---------------------------------------------------------------- write-back log
 
 def send_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,6 +545,7 @@ __all__ = [
     "conform",
     "count_archived",
     "decode_records",
+    "device_history",
     "duplicate_link_keys",
     "effective_pages",
     "except_stored_links",
@@ -482,9 +553,10 @@ __all__ = [
     "explode_links",
     "failed_requests",
     "filter_links_by_flag",
+    "full_sync",
+    "group_max_flag",
     "link_history",
     "lockout_check",
-    "group_max_flag",
     "lost_flags",
     "merge_insert_links",
     "merge_prune_devices",
@@ -494,6 +566,7 @@ __all__ = [
     "mirror_links",
     "mirror_snapshot",
     "mirror_then_plan",
+    "offboard_accounts",
     "order_changes",
     "orphan_links",
     "parse_last_seen",
@@ -504,12 +577,16 @@ __all__ = [
     "principal_sizes",
     "project_devices",
     "purge_archived_links",
+    "push_associations",
+    "push_disassociations",
     "record_rejects",
     "replay_snapshots",
+    "restore_removed_links",
+    "resume_write_back",
     "scan_snapshot",
     "send_outcomes",
-    "snapshot_gate",
     "snapshot_diff",
+    "snapshot_gate",
     "snapshot_health",
     "snapshot_link_changes",
     "stage_links",
@@ -518,4 +595,5 @@ __all__ = [
     "stream_send_outcomes",
     "sync_run",
     "verify_sent_changes",
+    "write_back",
 ]

@@ -89,7 +89,7 @@ def confirmed_removals(log: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over send_log.  A response is classified
 # with DuckDB's JSON functions; the HTTP status is not used.
-_CLASSIFIED_LOG = """
+CLASSIFIED_LOG_SQL = """
 SELECT *, CASE
   WHEN NOT coalesce(json_valid(response), false) OR json_type(response) <> 'OBJECT'
        OR json_extract(response, '$.stat') IS NULL THEN 'bad_response'
@@ -103,7 +103,7 @@ FROM (SELECT DISTINCT * FROM send_log) s
 """
 
 SEND_OUTCOMES_SQL = """
-WITH c AS (""" + _CLASSIFIED_LOG + """)
+WITH c AS (""" + CLASSIFIED_LOG_SQL + """)
 SELECT request_key,
        arg_max(method, (sent_at, call_id)) AS method,
        arg_max(device_id, (sent_at, call_id)) AS device_id,
@@ -118,7 +118,7 @@ FROM c GROUP BY request_key
 FAILED_REQUESTS_SQL = "SELECT * FROM (" + SEND_OUTCOMES_SQL + ") o WHERE first_ok_at IS NULL"
 
 CONFIRMED_REMOVALS_SQL = """
-WITH c AS (""" + _CLASSIFIED_LOG + """)
+WITH c AS (""" + CLASSIFIED_LOG_SQL + """)
 SELECT device_id, user_id, min(sent_at) AS removed_at
 FROM c WHERE method = 'DELETE' AND outcome = 'ok'
 GROUP BY device_id, user_id

@@ -2,7 +2,8 @@
 
 The nightly run mirrors the latest complete snapshot first, so a flagged link
 the listing no longer shows is gone (flag included) before planning, then
-plans on the mirrored links and writes the request outbox.  Nothing is sent.
+plans on the mirrored links and writes the request outbox.  Nothing is sent;
+:func:`full_sync` goes on and sends the changes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from linkmirror import schemas
 from linkmirror.functions.timestamps import DEFAULT_FORMATS
 from linkmirror.operators import calls, reconcile
-from linkmirror.plans import mirror
+from linkmirror.plans import mirror, writeback
+from linkmirror.sources import service
 from linkmirror.sources.tables import write_table
 
 
@@ -49,6 +51,25 @@ def mirror_then_plan(responses: DataFrame, devices: DataFrame, links: DataFrame,
     return PlanResult(mirrored, changes)
 
 
+@dataclass
+class FullSyncResult:
+    mirrored: mirror.MirrorResult
+    changes: DataFrame
+    sent: writeback.WriteBackResult
+
+
+def full_sync(responses: DataFrame, devices: DataFrame, links: DataFrame, accounts: DataFrame, archive: DataFrame,
+              send: service.Send | service.RecordedReplies, folder: str, snapshot_id: int | None = None,
+              formats: Sequence[str] = DEFAULT_FORMATS) -> FullSyncResult:
+    """Mirror one run, plan on the mirrored links, send the changes, and archive and delete confirmed removals.
+
+    A run that cannot be mirrored raises before anything is written or sent.
+    """
+    planned = mirror_then_plan(responses, devices, links, accounts, f"{folder}/mirror", snapshot_id, formats)
+    sent = writeback.write_back(planned.changes, planned.mirrored.links, archive, send, f"{folder}/write_back")
+    return FullSyncResult(planned.mirrored, planned.changes, sent)
+
+
 def sync_run(responses: DataFrame, devices: DataFrame, links: DataFrame, accounts: DataFrame,
              folder: str, snapshot_id: int | None = None,
              formats: Sequence[str] = DEFAULT_FORMATS) -> SyncResult:

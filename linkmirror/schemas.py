@@ -67,6 +67,13 @@ RUN_MANIFEST = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
+SERVICE_REPLIES = T.StructType([
+    T.StructField("request", T.StringType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("response", T.StringType()),
+])
+
 TABLES = {
     "responses": RESPONSES,
     "devices": DEVICES,
@@ -75,6 +82,7 @@ TABLES = {
     "link_archive": LINK_ARCHIVE,
     "send_log": SEND_LOG,
     "run_manifest": RUN_MANIFEST,
+    "service_replies": SERVICE_REPLIES,
 }
 
 # The seven device columns a snapshot carries besides the key.

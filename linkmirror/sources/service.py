@@ -10,12 +10,16 @@ again.  So each request carries a stable ``request_key`` (equal tries share
 it), the number of sending tasks is capped, and the results are written out
 and read back at once so that later steps never recompute the sends.  Turn
 speculative execution off for jobs that send.
+
+In place of ``send``, :class:`RecordedReplies` answers from a table of replies,
+to try a write-back without the service.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +30,8 @@ from linkmirror.functions import envelope as env
 
 Send = Callable[[str, str, "str | None", "str | None"], "tuple[int | None, str]"]
 
+NO_REPLY = "no_reply"
+
 # Upper bound on concurrent sending tasks, so the service sees bounded load.
 DEFAULT_SEND_TASKS = 16
 
@@ -57,23 +63,49 @@ def _sender(send: Send, clock: Callable[[], dt.datetime]):
     return run
 
 
-def push_requests(outbox: DataFrame, send: Send, tasks: int = DEFAULT_SEND_TASKS,
+@dataclass
+class RecordedReplies:
+    """A service that gives recorded replies: ``request, sent_at, http_status, response``.
+
+    ``request`` is the method, a blank, the path, ``?`` and the encoded
+    parameters, wherever the request carries them.
+    """
+
+    replies: DataFrame
+
+    def answer(self, outbox: DataFrame) -> DataFrame:
+        """One result row per request; without a recorded reply its time, status and response are NULL."""
+        params = F.coalesce("query", "body")
+        asked = outbox.select(
+            "request_key", "device_id", "user_id", "method", "path", params.alias("params"),
+            F.concat("method", F.lit(" "), "path", F.lit("?"), params).alias("request"))
+        recorded = self.replies.select("request", "sent_at", "http_status", "response")
+        return asked.join(recorded, "request", "left").select(*schemas.SEND_RESULT.fieldNames())
+
+
+def push_requests(outbox: DataFrame, send: Send | RecordedReplies, tasks: int = DEFAULT_SEND_TASKS,
                   clock: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
     """Send every outbox row once; one result row per request in the call-log layout.
 
     Rows are spread over ``tasks`` tasks by request, so an account with very
     many devices does not keep one task busy after all others are done.
     """
-    results = (outbox.repartition(tasks, "request_key")
-               .mapInPandas(_sender(send, clock), schemas.SEND_RESULT))
+    if isinstance(send, RecordedReplies):
+        results = send.answer(outbox)
+    else:
+        results = (outbox.repartition(tasks, "request_key")
+                   .mapInPandas(_sender(send, clock), schemas.SEND_RESULT))
     return results.withColumn("call_id", F.xxhash64("request_key", "sent_at"))
 
 
 def classify_results(results: DataFrame) -> DataFrame:
-    """Adds ``outcome`` and ``error`` (readable text for failures) to sent results."""
+    """Adds ``outcome`` and ``error`` (readable text for failures) to sent results.
+
+    A request that got no response at all has the outcome ``no_reply``.
+    """
     fields = env.envelope(env.parse_body(F.col("response")))
     with_outcome = results.withColumns({
-        "outcome": fields["outcome"], "_code": fields["code"], "_message": fields["message"],
+        "outcome": F.when(F.col("response").isNull(), NO_REPLY).otherwise(fields["outcome"]), "_code": fields["code"], "_message": fields["message"],
         "_detail": fields["message_detail"]})
     return with_outcome.withColumn(
         "error", env.error_text(F.col("outcome"), F.col("_code"), F.col("_message"),
@@ -81,14 +113,14 @@ def classify_results(results: DataFrame) -> DataFrame:
     ).drop("_code", "_message", "_detail")
 
 
-def push_associations(outbox: DataFrame, send: Send, tasks: int = DEFAULT_SEND_TASKS,
+def push_associations(outbox: DataFrame, send: Send | RecordedReplies, tasks: int = DEFAULT_SEND_TASKS,
                       clock: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
     """Send the POST (add link) requests; one classified outcome per request."""
     return classify_results(push_requests(outbox.where(F.col("method") == "POST"), send,
                                           tasks, clock))
 
 
-def push_disassociations(outbox: DataFrame, send: Send, tasks: int = DEFAULT_SEND_TASKS,
+def push_disassociations(outbox: DataFrame, send: Send | RecordedReplies, tasks: int = DEFAULT_SEND_TASKS,
                          clock: Callable[[], dt.datetime] = _utc_now) -> DataFrame:
     """Send the DELETE (remove link) requests; one classified outcome per request."""
     return classify_results(push_requests(outbox.where(F.col("method") == "DELETE"), send,

@@ -91,6 +91,16 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the data files that Spark wrote to ``source`` into ``target``, with ``prefix`` before their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in store.listStatus(path(source)):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not store.rename(status.getPath(), path(f"{target}/{prefix}{name}")):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def write_table(df: DataFrame, path: str, schema: StructType | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back from there."""

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("responses", "devices", "links", "accounts", "link_archive", "send_log")
+TABLE_NAMES = ("responses", "devices", "links", "accounts", "link_archive", "send_log", "service_replies")
 
 
 def normalize(value):
@@ -30,6 +30,8 @@ def duckdb_rows(tables_dir: str, sql: str, columns: list[str]) -> Counter:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(tables_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
     return Counter(tuple(normalize(v) for v in row) for row in rel)

@@ -55,6 +55,39 @@ def test_link_history_skips_runs_that_reject_the_device(spark):
         ("d1", "u1", 1, 4, 2, False), ("d1", "u1", 6, 6, 1, True), ("d1", "u2", 4, 4, 1, False)]
 
 
+def test_device_history_starts_a_version_when_a_value_changes(spark):
+    responses = listing(spark, {
+        1: [record("d1", last_seen="2024-01-01")], 2: [record("d1", last_seen="2024-01-02")], 3: None,
+        4: [record("d1", name=None)], 5: [record("d1", last_seen="2024-01-05"), record("d2")],
+        6: [record("d1", name="x"), record("d2"), record("d2")], 7: [], 8: [record("d1")]})
+    found = sorted((r.device_id, r.first_snapshot, r.last_snapshot, r.runs, r.current, r.name, r.last_seen.day)
+                   for r in checks.device_history(responses).collect())
+    assert found == [("d1", 1, 5, 3, False, "", 5), ("d1", 6, 6, 1, False, "x", 1), ("d1", 8, 8, 1, True, "", 1),
+                     ("d2", 5, 5, 1, False, "", 1)]
+
+
+def test_only_accounts_gone_from_the_directory_are_offboarded(spark):
+    responses = listing(spark, {1: [record("d1", A, B, ("u3", "Cy ")), record("d2", ("u3", "else"), ("u4", "dan"))]})
+    accounts = spark.createDataFrame([("x", "u1", None), ("cy", None, None)], schemas.ACCOUNTS)
+    assert {(r.device_id, r.user_id, r.method) for r in checks.offboard_accounts(responses, accounts).collect()} == {
+        ("d1", "u2", "DELETE"), ("d2", "u4", "DELETE")}
+    with pytest.raises(checks.EmptyDirectoryError):
+        checks.offboard_accounts(responses, accounts.limit(0))
+
+
+def test_archived_removals_are_restored_only_where_it_is_safe(spark):
+    responses = listing(spark, {5: [record("d1", A), record("d2", name=None)]})
+    accounts = spark.createDataFrame([("ann", "u1", None), ("bob", "u2", None)], schemas.ACCOUNTS)
+    rows = [("d1", "u1", 2), ("d1", "u2", 1), ("d1", "u2", 3), ("d1", "u9", 2), ("d2", "u1", 2), ("d3", "u1", 2), ("d1", "u3", 5)]
+    archive = spark.createDataFrame([(d, u, dt.datetime(2024, 1, n)) for d, u, n in rows], schemas.LINK_ARCHIVE)
+    found = {(r.device_id, r.user_id): (r.state, r.removed_at.day, r.path) for r in checks.restore_removed_links(
+        archive, responses, accounts).collect()}
+    assert found == {("d1", "u1"): ("listed", 2, None), ("d1", "u2"): ("restore", 3, "/admin/v1/users/u2/phones"),
+                     ("d1", "u9"): ("no_account", 2, None), ("d2", "u1"): ("unknown", 2, None),
+                     ("d3", "u1"): ("no_device", 2, None), ("d1", "u3"): ("unknown", 5, None)}
+    assert checks.restore_removed_links(archive, responses, accounts, since=dt.datetime(2024, 1, 4)).count() == 1
+
+
 def test_sent_changes_are_compared_with_the_listing(spark):
     def call(n, device, user, method, day=2, response='{"stat":"OK","response":""}'):
         return (n, str(n), method, "/", "", device, user, dt.datetime(2024, 1, day), 200, response)

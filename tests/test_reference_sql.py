@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
 
 from linkmirror import jobs
 from linkmirror.operators import audit, calls, decode, merge, reconcile
-from linkmirror.plans import mirror
+from linkmirror.plans import checks, mirror, writeback
 from linkmirror.sources import snapshot
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
@@ -53,6 +56,11 @@ CASES = {
     "append_archive": calls.APPEND_ARCHIVE_SQL,
     "archive_and_remove": calls.ARCHIVE_AND_REMOVE_SQL,
     "count_archived": calls.COUNT_ARCHIVED_SQL,
+    "write_back": writeback.WRITE_BACK_SQL,
+    "resume_write_back": writeback.RESUME_WRITE_BACK_SQL,
+    "device_history": checks.DEVICE_HISTORY_SQL,
+    "offboard_accounts": checks.OFFBOARD_ACCOUNTS_SQL,
+    "restore_removed_links": checks.RESTORE_REMOVED_LINKS_SQL,
 }
 
 
@@ -65,6 +73,17 @@ def test_job_matches_reference_sql(spark, name, tables):
     assert_same_rows(rows_of(df), expected)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_full_sync_writes_back_on_the_mirrored_links(spark, scratch, tables):
+    for name in ("accounts", "service_replies"):
+        os.symlink(f"{data_dir(tables)}/{name}.parquet", f"{scratch}/{name}.parquet")
+    jobs.mirror_links(spark, data_dir(tables)).coalesce(1).write.parquet(f"{scratch}/mirrored")
+    (part,) = glob.glob(f"{scratch}/mirrored/*.parquet")
+    os.symlink(part, f"{scratch}/links.parquet")
+    df = jobs.full_sync(spark, data_dir(tables))
+    assert_same_rows(rows_of(df), duckdb_rows(scratch, writeback.WRITE_BACK_SQL, df.columns))
+
+
 @pytest.mark.parametrize("name", ["plan_link_changes", "plan_link_changes_ci", "orphan_links",
                                   "principal_sizes", "plan_impact_by_principal"])
 def test_hot_key_split_matches_reference_sql(spark, monkeypatch, name):

@@ -80,3 +80,58 @@ def test_write_back_archives_and_deletes_confirmed_removals(spark, scratch):
         ("D0", "U0", NOW), ("D2", "U2", NOW), ("D9", "U2", NOW)]
     assert sorted(tuple(r) for r in result.links.collect()) == [
         ("D1", "U1", "ann", False), ("D2", "U1", "ann", True), ("D9", "U1", "ann", True)]
+
+
+def test_a_run_stopped_between_archive_and_delete_archives_each_receipt_once(spark, scratch):
+    links = spark.createDataFrame([("D2", "U2", "ann.adm", False), ("D3", "U2", "ann.adm", False)], schemas.LINKS)
+    archive = spark.createDataFrame([("D0", "U0", NOW), ("D2", "U2", NOW)], schemas.LINK_ARCHIVE)
+    receipts = spark.createDataFrame([("D2", "U2", NOW), ("D9", "U2", NOW)], schemas.LINK_ARCHIVE)
+    path = writeback.copy_archive(archive, scratch)
+    assert writeback.append_archive(path, receipts, "monday") == 2  # the run stops here
+    for _ in range(2):
+        done = writeback.archive_and_remove(links, path, receipts, f"{scratch}/links", "monday")
+        assert done.archived == 2 and [r.device_id for r in done.links.collect()] == ["D3"]
+    assert sorted(r.device_id for r in done.archive.collect()) == ["D0", "D2", "D2", "D9"]
+    writeback.append_archive(path, receipts, "tuesday")  # another run keeps its own
+    assert writeback.read_archive(spark, path).count() == 6
+
+
+def reply(method, user, device, response, day=8):
+    """A made-up recorded reply."""
+    return (f"{method} /admin/v1/users/{user}/phones?phone_id={device}", dt.datetime(2024, 3, day), 200, response)
+
+
+OK, FAIL = '{"stat":"OK","response":""}', '{"stat":"FAIL","code":40401,"message":"Resource not found"}'
+
+
+def test_recorded_replies_of_every_kind(spark):
+    replies = service.RecordedReplies(spark.createDataFrame(
+        [reply("POST", "U2", "D1", OK), reply("DELETE", "U2", "D2", FAIL), reply("DELETE", "U2", "D9", OK + " x"),
+         reply("DELETE", "U3", "D2", '{"stat":"OK"}')], schemas.SERVICE_REPLIES))
+    outbox = calls.build_outbox(_changes(spark))
+    assert [r.outcome for r in service.push_associations(outbox, replies).collect()] == ["ok"]
+    removed = service.push_disassociations(outbox, replies)
+    assert {(r.device_id, r.user_id): r.outcome for r in removed.collect()} == {
+        ("D2", "U2"): "api_error", ("D9", "U2"): "bad_response", ("D2", "U3"): "bad_response", ("D9", "U3"): "no_reply"}
+    assert service.receipts(removed).count() == 0
+
+
+def test_a_stopped_write_back_sends_only_what_is_not_confirmed(spark, scratch):
+    links = spark.createDataFrame([(d, u, "x", False) for d in ("D2", "D9") for u in ("U1", "U2", "U3")], schemas.LINKS)
+    early, late = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 8)
+
+    def call(n, method, user, device, response):
+        return (n, str(n), method, f"/admin/v1/users/{user}/phones", f"phone_id={device}", device, user, early, 200, response)
+    log = spark.createDataFrame([call(1, "POST", "U2", "D1", OK), call(2, "DELETE", "U2", "D2", OK),
+                                 call(2, "DELETE", "U2", "D2", OK), call(3, "DELETE", "U2", "D9", FAIL)], schemas.SEND_LOG)
+    replies = service.RecordedReplies(spark.createDataFrame(
+        [reply("DELETE", "U2", "D9", OK), reply("DELETE", "U2", "D2", OK)], schemas.SERVICE_REPLIES))
+    archive = spark.createDataFrame([("D2", "U2", early)], schemas.LINK_ARCHIVE)
+    done = writeback.resume(calls.build_outbox(_changes(spark)), log, links, archive, replies, scratch)
+    assert {tuple(r) for r in done.results.collect()} == {
+        ("D1", "U2", "POST", False, "ok", early), ("D2", "U2", "DELETE", False, "ok", early),
+        ("D9", "U2", "DELETE", True, "ok", late), ("D2", "U3", "DELETE", True, "no_reply", None),
+        ("D9", "U3", "DELETE", True, "no_reply", None)}
+    assert sorted(map(tuple, done.archive.collect())) == [("D2", "U2", early), ("D9", "U2", late)]
+    assert done.archived == 1 and {(r.device_id, r.user_id) for r in done.links.collect()} == {
+        (d, u) for d in ("D2", "D9") for u in ("U1", "U3")}
