@@ -146,18 +146,30 @@ def label_tables(staged: StagedSnapshot, devices: DataFrame,
     # share one shuffle of the listed links.
     source_links = (staged.links.select("device_id", "user_id", "username")
                     .repartition(*LINK_KEY).distinct())
-    quarantine = (staged.rejects.where(F.col("device_id").isNotNull())
-                  .select("device_id").distinct())
-    device_labels = merge.sync_merge(
-        devices, staged.devices, DEVICE_KEY,
+    quarantine = quarantined_devices(staged)
+    return (label_devices(devices, staged.devices, quarantine),
+            label_links(links, source_links, quarantine))
+
+
+def quarantined_devices(staged: StagedSnapshot) -> DataFrame:
+    return staged.rejects.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+
+
+def label_devices(stored: DataFrame, listed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Stored devices and new ones of the run, with what happens to each."""
+    return merge.sync_merge(
+        stored, listed, DEVICE_KEY,
         compare_columns=schemas.DEVICE_VALUE_COLUMNS,
         update_columns=schemas.DEVICE_VALUE_COLUMNS,
         quarantine=quarantine)
-    link_labels = merge.sync_merge(
-        links, source_links, LINK_KEY,
+
+
+def label_links(stored: DataFrame, listed: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Stored links and new ones of the run (each listed once), with what happens to each."""
+    return merge.sync_merge(
+        stored, listed, LINK_KEY,
         compare_columns=["username"], update_columns=["username"],
         defaults=NEW_LINK_DEFAULTS, quarantine=quarantine)
-    return device_labels, link_labels
 
 
 def action_rows(device_labels: DataFrame, link_labels: DataFrame) -> DataFrame:
