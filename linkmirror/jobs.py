@@ -310,7 +310,8 @@ def attach_principal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_to_siblings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attached links expanded to every account of the same principal."""
     (links, accounts) = _read(spark, tables_dir, "links", "accounts")
-    return reconcile.expand_to_siblings(reconcile.attach_principal(links, accounts), accounts)
+    return reconcile.expand_to_siblings(reconcile.attach_principal(links, accounts), accounts,
+                                        reconcile.hot_principals(links, accounts))
 
 
 def group_max_flag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmirror.functions.text import fold_username
-from linkmirror.operators.skew import join_splitting_hot_keys
+from linkmirror.operators.skew import hot_keys, join_splitting_hot_keys
 
 LINK_KEY = ["device_id", "user_id"]
 
@@ -36,8 +36,10 @@ def orphan_links(links: DataFrame, devices: DataFrame, accounts: DataFrame) -> D
     pairs = (accounts.where(F.col("user_id").isNotNull()).select("username", "user_id")
              .distinct().withColumn("_pair", F.lit(True)))
     marked = links.join(device_ids, "device_id", "left")
-    marked = join_splitting_hot_keys(marked, names, ["username"], how="left")
-    marked = join_splitting_hot_keys(marked, pairs, ["username", "user_id"], how="left")
+    # Hot keys are counted on the stored links, so the joins below run once.
+    marked = join_splitting_hot_keys(marked, names, ["username"], how="left", hot=hot_keys(links, ["username"]))
+    marked = join_splitting_hot_keys(marked, pairs, ["username", "user_id"], how="left",
+                                     hot=hot_keys(links, ["username", "user_id"]))
     out = marked.select(
         "device_id", "user_id", "username", "flag",
         F.col("_device").isNull().alias("no_device"),

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmirror.functions.text import fold_username
-from linkmirror.operators.skew import hot_keys, join_splitting_hot_keys
-from linkmirror.sources.tables import ensure_checkpoint_dir
+from linkmirror.operators.skew import HOT_MIN_ROWS, HOT_SHARE, hot_keys, join_splitting_hot_keys
+from linkmirror.sources.tables import ensure_checkpoint_dir, materialize
 
 ASSOCIATE = "associate"
 DISASSOCIATE = "disassociate"
@@ -52,13 +52,29 @@ def attach_principal(links: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("device_id", "user_id", "username", "flag", "principal", "account_user_id"))
 
 
-def expand_to_siblings(attached: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each attached link paired with every account of its principal, itself included."""
+def hot_principals(links: DataFrame, accounts: DataFrame, share: float = HOT_SHARE,
+                   min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Principals whose accounts together hold a large share of the stored links.
+
+    Links are counted per username before they meet the directory, so the
+    count reads one column and no join of all links runs for it.
+    """
+    per_name = links.groupBy("username").agg(F.count(F.lit(1)).alias("links"))
+    owned = (accounts.where(F.col("principal").isNotNull()).select("username", "principal")
+             .join(per_name, "username").groupBy("principal").agg(F.sum("links").alias("links")))
+    return materialize(owned.where(F.col("links") >= max(min_rows, int(links.count() * share))).select("principal"))
+
+
+def expand_to_siblings(attached: DataFrame, accounts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Each attached link paired with every account of its principal, itself included.
+
+    ``hot`` may pass the :func:`hot_principals` of the stored links; without it they are counted in ``attached``.
+    """
     sib = accounts.where(F.col("principal").isNotNull()).select(
         "principal", F.col("username").alias("sibling_username"),
         F.col("user_id").alias("sibling_user_id"))
     owned = attached.where(F.col("principal").isNotNull()).select("device_id", "flag", "principal")
-    return join_splitting_hot_keys(owned, sib, ["principal"]).select(
+    return join_splitting_hot_keys(owned, sib, ["principal"], hot=hot).select(
         "device_id", "flag", "principal", "sibling_username", "sibling_user_id")
 
 

@@ -9,10 +9,11 @@ and ends with the same rows as an uninterrupted one.
   ``dropDuplicates`` without a watermark: no page is ever dropped for
   arriving late, and the state holds only page ids.
 * :func:`track_send_outcomes` keeps one outcome per request current.  Log
-  rows are de-duplicated by ``call_id`` in streaming state, each micro-batch
-  is reduced to a partial outcome per request, and that is merged into the
-  previous version of the outcome table.  Versions are written per batch id,
-  so a batch replayed after a failure rewrites the same version.
+  rows are de-duplicated by ``call_id`` in streaming state, and each micro-batch
+  adds a partial outcome per request to a log.  Every ``COMPACT`` folders of
+  the log are merged into one of the next level, so a row is written again
+  only a logarithmic number of times.  Folders are named for the batches they
+  cover, so a batch replayed after a failure rewrites the same ones.
 * :func:`mirror_as_pages_land` lands page bodies and their classification per
   batch, then applies every run whose fetches have all landed with the
   resumable replay.
@@ -35,10 +36,11 @@ from linkmirror.plans import replay
 from linkmirror.sources import snapshot
 from linkmirror.sources.tables import append_table, materialize, path_exists, write_table
 
-VERSIONS = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-])
+BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
+PARTIAL_OUTCOMES = """request_key string, attempts long, last struct<sent_at: timestamp_ntz, call_id: long,
+    method: string, device_id: string, user_id: string, http_status: int, outcome: string>, first_ok_at timestamp_ntz"""
+#: Folders of one level of the outcome log that are merged into one of the next.
+COMPACT = 8
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType,
@@ -75,40 +77,50 @@ def _partial_outcomes(batch: DataFrame) -> DataFrame:
         F.min(F.when(F.col("outcome") == env.OK, F.col("sent_at"))).alias("first_ok_at"))
 
 
-def _latest_version(spark: SparkSession, table_path: str, before: int | None = None):
-    if not path_exists(spark, f"{table_path}/_versions"):
-        return None
-    versions = spark.read.schema(VERSIONS).parquet(f"{table_path}/_versions")
-    if before is not None:
-        versions = versions.where(F.col("batch_id") < before)
-    row = versions.orderBy(F.desc("batch_id")).select("path").first()
-    return row["path"] if row else None
-
-
-def _merge_outcomes(prev: DataFrame | None, partial: DataFrame) -> DataFrame:
-    if prev is None:
-        return partial
-    joined = prev.alias("p").join(partial.alias("n"), "request_key", "full_outer")
-    p_last, n_last = F.col("p.last"), F.col("n.last")
-    newer = n_last.isNotNull() & (
-        p_last.isNull()
-        | (F.struct(n_last["sent_at"], n_last["call_id"])
-           > F.struct(p_last["sent_at"], p_last["call_id"])))
-    return joined.select(
-        "request_key",
-        (F.coalesce(F.col("p.attempts"), F.lit(0)) + F.coalesce(F.col("n.attempts"), F.lit(0)))
-        .alias("attempts"),
-        F.when(newer, n_last).otherwise(p_last).alias("last"),
-        F.least(F.col("p.first_ok_at"), F.col("n.first_ok_at")).alias("first_ok_at"))
+def _merged_outcomes(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """One outcome per request from partial ones."""
+    return spark.read.schema(PARTIAL_OUTCOMES).parquet(*folders).groupBy("request_key").agg(
+        F.sum("attempts").alias("attempts"),
+        F.max_by("last", F.struct("last.sent_at", "last.call_id")).alias("last"),
+        F.min("first_ok_at").alias("first_ok_at"))
+
+
+def _log_folder(table_path: str, first: int, level: int) -> str:
+    return f"{table_path}/level={level}/first={first:012d}"
+
+
+def outcome_folders(table_path: str, batches: int) -> list[str]:
+    """The fewest folders of the outcome log that cover the first ``batches`` batches."""
+    folders, first = [], 0
+    while first < batches:
+        level = 0
+        while first % COMPACT ** (level + 1) == 0 and first + COMPACT ** (level + 1) <= batches:
+            level += 1
+        folders.append(_log_folder(table_path, first, level))
+        first += COMPACT ** level
+    return folders
+
+
+def add_outcomes(partial: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add a batch's partial outcomes to the log and merge the levels that it fills."""
+    spark = partial.sparkSession
+    partial.write.mode("overwrite").parquet(_log_folder(table_path, batch_id, 0))
+    level = 1
+    while (batch_id + 1) % COMPACT ** level == 0:
+        size = COMPACT ** level
+        first = batch_id + 1 - size
+        parts = [_log_folder(table_path, first + i * size // COMPACT, level - 1) for i in range(COMPACT)]
+        _merged_outcomes(spark, parts).write.mode("overwrite").parquet(_log_folder(table_path, first, level))
+        level += 1
+    append_table(spark.createDataFrame([(batch_id,)], BATCHES).coalesce(1), f"{table_path}/finished")
 
 
 def read_outcomes(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current outcome table kept by :func:`track_send_outcomes`."""
-    path = _latest_version(spark, table_path)
-    if path is None:
-        raise FileNotFoundError(f"no outcome version has been written under {table_path}")
-    stored = spark.read.parquet(path)
-    return stored.select(
+    """The current outcome of every request, from the log kept by :func:`track_send_outcomes`."""
+    if not path_exists(spark, f"{table_path}/finished"):
+        raise FileNotFoundError(f"no outcomes have been written under {table_path}")
+    last = spark.read.schema(BATCHES).parquet(f"{table_path}/finished").agg(F.max("batch_id")).first()[0]
+    return _merged_outcomes(spark, outcome_folders(table_path, last + 1)).select(
         "request_key", "last.method", "last.device_id", "last.user_id", "attempts",
         F.col("last.outcome").alias("last_outcome"), F.col("last.http_status").alias("last_status"),
         "first_ok_at")
@@ -121,17 +133,10 @@ def track_send_outcomes(spark: SparkSession, source_path: str, table_path: str,
     log = _source(spark, source_path, schemas.SEND_LOG, max_files_per_trigger)
     attempts = calls.classify_calls(log).dropDuplicates(["call_id"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev_path = _latest_version(session, table_path, before=batch_id)
-        prev = session.read.parquet(prev_path) if prev_path else None
-        merged = _merge_outcomes(prev, _partial_outcomes(batch))
-        path = f"{table_path}/v={batch_id:012d}"
-        merged.write.mode("overwrite").parquet(path)
-        append_table(session.createDataFrame([(batch_id, path)], VERSIONS),
-                     f"{table_path}/_versions")
-
-    writer = attempts.writeStream.foreachBatch(upsert).option("checkpointLocation",
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_outcomes(_partial_outcomes(batch), batch_id, table_path)
+
+    writer = attempts.writeStream.foreachBatch(add).option("checkpointLocation",
                                                              checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkmirror import schemas
-from linkmirror.operators import reconcile
+from linkmirror.operators import reconcile, skew
 
 ACCOUNTS = [
     ("ann", "U1", "P1"),
@@ -99,8 +100,6 @@ def test_lenient_matching_folds_case_and_trailing_blanks(spark):
 
 def test_hot_username_split_gives_same_rows(spark):
     """A username holding most link rows is joined map-side with the same result."""
-    from linkmirror.operators import skew
-
     rows = [(f"D{i}", "K1", "kiosk", i % 3 == 0) for i in range(300)]
     rows += [(f"D{i}", "U1", "ann", False) for i in range(5)]
     links = spark.createDataFrame(rows, schemas.LINKS)
@@ -111,3 +110,20 @@ def test_hot_username_split_gives_same_rows(spark):
     split = skew.join_splitting_hot_keys(links, owners, ["username"], share=0.5, min_rows=10)
     plain = links.join(owners, "username")
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks(spark, how):
+    names = spark.range(900).select(F.col("id").alias("device"), F.lit("hot").alias("k"))
+    names = names.unionByName(spark.createDataFrame([(-1, "alone"), (-1, "alone")], "device long, k string"))
+    others = spark.range(700).select(F.col("id").alias("account"), F.lit("hot").alias("k"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew.grid_join(names, others, ["k"], how, rows_per_block=20)
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 900 * 700 + (2 if how == "left" else 0)
+        assert joined.distinct().count() == 900 * 700 + (1 if how == "left" else 0)
+        assert max(tasks) < 2 * sum(tasks) / len(tasks)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -69,3 +69,16 @@ def test_mirror_stream_ends_like_replay(spark, scratch):
     exp_dev, exp_links = replay.current_tables(spark, f"{scratch}/replay", devices, links)
     assert rows_of(got_links) == rows_of(exp_links)
     assert rows_of(got_dev) == rows_of(exp_dev)
+
+
+def test_outcome_log_is_merged_level_by_level(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT", 2)
+    log = calls.classify_calls(tables.read_table(spark, data_dir("odd"), "send_log")).dropDuplicates(["call_id"])
+    parts = log.withColumn("part", F.pmod(F.xxhash64("call_id"), F.lit(5)))
+    for batch in [0, 1, 1, 2, 3, 4]:  # the second batch is repeated, as after a stop
+        rows = parts.where(F.col("part") == batch).drop("part")
+        streams.add_outcomes(streams._partial_outcomes(rows), batch, f"{scratch}/log")
+    assert [f.removeprefix(f"{scratch}/log/") for f in streams.outcome_folders(f"{scratch}/log", 5)] == [
+        "level=2/first=000000000000", "level=0/first=000000000004"]
+    expected = calls.send_outcomes(tables.read_table(spark, data_dir("odd"), "send_log"))
+    assert_same_rows(rows_of(streams.read_outcomes(spark, f"{scratch}/log")), rows_of(expected))
