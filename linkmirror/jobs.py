@@ -374,6 +374,15 @@ def mirror_then_plan(spark: SparkSession, tables_dir: str, snapshot_id: int | No
                                      snapshot_id=snapshot_id, formats=formats).changes
 
 
+def replay_then_plan(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                     formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
+    """Apply every landed run in order and keep the plan current, planning only devices whose links changed."""
+    (responses, devices, links, accounts) = _read(
+        spark, tables_dir, "responses", "devices", "links", "accounts")
+    return planning.replay_then_plan(responses, devices, links, accounts,
+                                     state_dir or new_run_folder(spark, "replay_then_plan"), formats)
+
+
 def build_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every planned change rendered as its API request, written as the outbox table."""
     (links, accounts) = _read(spark, tables_dir, "links", "accounts")
@@ -582,6 +591,7 @@ __all__ = [
     "push_disassociations",
     "record_rejects",
     "replay_snapshots",
+    "replay_then_plan",
     "restore_removed_links",
     "resume_write_back",
     "scan_snapshot",

@@ -155,6 +155,19 @@ def plan_link_changes(links: DataFrame, accounts: DataFrame, lenient: bool = Fal
     return route_changes(_cancel_stored(candidates, links, lenient))
 
 
+def replan_link_changes(planned: DataFrame, links: DataFrame, accounts: DataFrame, touched: DataFrame,
+                        lenient: bool = False) -> DataFrame:
+    """The plan for ``links``, given the one from before the devices in ``touched`` gained, lost or changed links.
+
+    A planned change depends on the links of its own device and on the
+    directory, so only the touched devices are planned again.  ``planned``
+    must have been made with the same ``accounts``.
+    """
+    devices = touched.select("device_id").distinct()
+    again = plan_link_changes(links.join(devices, "device_id", "left_semi"), accounts, lenient)
+    return planned.join(devices, "device_id", "left_anti").unionByName(again)
+
+
 def plan_rejects(links: DataFrame, accounts: DataFrame) -> DataFrame:
     """Candidates the plan skips: all flags NULL (``null_flag``) or no user id (``null_user_id``)."""
     return (link_candidates(links, accounts)

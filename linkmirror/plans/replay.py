@@ -30,6 +30,7 @@ from linkmirror.sources.tables import append_table, materialize, path_exists, wr
 
 APPLIED = T.StructType([
     T.StructField("version", T.StringType()),
+    T.StructField("previous", T.StringType()),
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("devices", T.LongType()),
     T.StructField("links", T.LongType()),
@@ -105,9 +106,10 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
         classified = materialize(snapshot.classify_responses(responses))
     fetches = snapshot.counting_fetches(classified)
 
-    def record(name: str, sid: int | None, n_devices: int | None, n_links: int | None) -> None:
+    def record(name: str, previous: str | None, sid: int | None, n_devices: int | None, n_links: int | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_table(spark.createDataFrame([(name, sid, n_devices, n_links, now)], APPLIED), f"{state_dir}/applied")
+        append_table(spark.createDataFrame([(name, previous, sid, n_devices, n_links, now)], APPLIED),
+                     f"{state_dir}/applied")
 
     for sid, complete, digest in landed_runs(fetches):
         if stopped:
@@ -136,11 +138,11 @@ def replay_snapshots(responses: DataFrame, devices: DataFrame, links: DataFrame,
             tables = versions.load(spark, place) if whole else versions.store_tables(devices, links, place)
         tables = versions.merge_snapshot(staged, tables, folder)
         n_devices, n_links = tables.devices.read(spark).count(), tables.links.read(spark).count()
-        record(following, sid, n_devices, n_links)
+        record(following, version, sid, n_devices, n_links)
         version = current = following
         statuses.append((sid, "applied", n_devices, n_links))
         applied_now += 1
     if version != current:  # back to an earlier version: pages of later runs changed and these cannot be applied now
         known = done.get(version, {})
-        record(version, known.get("snapshot_id"), known.get("devices"), known.get("links"))
+        record(version, known.get("previous"), known.get("snapshot_id"), known.get("devices"), known.get("links"))
     return spark.createDataFrame(statuses, STATUS)

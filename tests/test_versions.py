@@ -8,8 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from linkmirror import schemas
-from linkmirror.operators import merge
-from linkmirror.plans import mirror, replay, versions
+from linkmirror.operators import merge, reconcile
+from linkmirror.plans import mirror, planning, replay, versions
 from linkmirror.sources import buckets, tables
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, rows_of
@@ -88,3 +88,17 @@ def test_a_late_page_leads_to_the_same_tables_as_a_fresh_replay(spark, scratch):
     status = replay.replay_snapshots(landed([*pages, late, broken], "d"), devices, links, f"{scratch}/state")
     assert [r["status"] for r in status.collect()] == ["incomplete", "pending"]
     assert result("state") == rows_of(links)
+
+
+def test_plan_kept_over_runs_equals_a_full_plan(spark, scratch, monkeypatch):
+    responses, devices, links, accounts = (tables.read_table(spark, data_dir("sf0.001"), n)
+                                           for n in ("responses", "devices", "links", "accounts"))
+    planned = []
+    whole = reconcile.plan_link_changes
+    monkeypatch.setattr(reconcile, "plan_link_changes", lambda l, *rest: planned.append(l) or whole(l, *rest))
+    kept = planning.replay_then_plan(responses, devices, links, accounts, scratch)
+    mirrored = replay.current_tables(spark, scratch, devices, links)[1]
+    assert_same_rows(rows_of(kept), rows_of(whole(mirrored, accounts)))
+    assert len(planned) == 3  # the tables as given, and after each of the two complete runs
+    again = planning.replay_then_plan(responses, devices, links, accounts, scratch)
+    assert rows_of(again) == rows_of(kept) and len(planned) == 3
