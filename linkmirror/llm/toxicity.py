@@ -118,11 +118,12 @@ def exchanges(rows: list[np.ndarray], terms: list[list[str]]) -> list[tuple[list
 
 
 def train(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[str]] | None = None,
-          fairness: float = 10.0, sparsity: float = 2e-4, rounds: int = 300) -> Model:
+          fairness: float = 10.0, sparsity: float = 1e-4, rounds: int = 300) -> Model:
     """Fit the classifier on the feature buckets of labelled texts.
 
     ``fairness`` weighs the squared score change under exchanged group names;
-    ``sparsity`` keeps features without a clear effect at zero.
+    ``sparsity`` keeps features without a clear effect at zero; its default had
+    the least loss of five values in a cross-validation within training texts.
     """
     weights = np.zeros(BUCKETS)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
