@@ -167,7 +167,8 @@ def counting_records(responses: DataFrame, counting: DataFrame,
     body = env.keep_numbers(F.col("body")) if keep_numbers or prepare is not None else F.col("body")
     listed = F.try_variant_get(env.parse_body(body), "$.response", "array<variant>")
     records = (responses.select("snapshot_id", "page_no", "page_id", "place", listed.alias("listed"))
-               .select("snapshot_id", "page_no", "page_id", "place", F.posexplode("listed").alias("pos", "record"))
+               .select("snapshot_id", "page_no", "page_id", "place", F.posexplode_outer("listed").alias("pos", "record"))
+               .where(F.col("pos").isNotNull())
                .withColumn("pos", F.col("pos").cast("int")))
     if prepare is not None:
         records = prepare(records)
