@@ -40,7 +40,8 @@ def parse_body(text: Column) -> Column:
 
 # A number that a parsed body would not give back as written is kept as a text after this character.
 _MARK = "\u0001"
-_WRITTEN_OTHERWISE = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+# Such a number is followed by the end of its element, which tells it from most times and codes inside texts.
+_WRITTEN_OTHERWISE = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})[\d.eE+-]*+\s*+[,\]}]"
 _SKIPPED = r"""(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+"""
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from linkmirror.functions import envelope as env
 from linkmirror.sources import snapshot
 
 
@@ -30,3 +33,11 @@ def test_records_are_listed_without_parsing_for_a_filter(spark):
     filters = [line for line in optimized(snapshot.counting_records(pages, counting, keep_numbers=True))
                if "Filter" in line]
     assert filters and not any("try_variant_get" in line for line in filters)
+
+
+def test_times_in_texts_are_no_reason_to_mark_numbers(spark):
+    texts = {'{"last_seen": "2024-01-01T10:20:30.125Z", "code": [7, "1.5"]}': False, '{"a": 1.50}': True,
+             '{"a": [1, 1e2 , 3]}': True, '{"a": -0\n}': True, '{"a": 1234567890123456789}': True}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", F.col("t").rlike(env._WRITTEN_OTHERWISE)).collect()
+    assert dict(found) == texts
