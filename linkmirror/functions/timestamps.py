@@ -37,8 +37,13 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+# Where the numbers of an ISO text begin, and how long they are.
+_PLACES = {1: (1, 4), 2: (6, 2), 3: (9, 2), 4: (12, 2), 5: (15, 2), 6: (18, 2)}
+
+
 def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_PATTERN, group)
+    """A group of ``ISO_PATTERN`` in a text that matches it; only the offset has no fixed place."""
+    return F.substring(text, *_PLACES[group]) if group in _PLACES else F.regexp_extract(text, ISO_PATTERN, group)
 
 
 def _iso(text: Column) -> Column:
@@ -71,12 +76,25 @@ def _with_format(text: Column, fmt: str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), ntz_literal(_EPOCH))
 
 
+def trim_last_seen(text: Column) -> Column:
+    """``last_seen`` text without leading and trailing white space."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def parse_trimmed_last_seen(trimmed: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
+    """As :func:`parse_last_seen` for text from :func:`trim_last_seen`.
+
+    Every part of the time is cut from the text on its own, so ``trimmed``
+    should be a column of an earlier projection; Spark then trims only once.
+    """
+    candidates = [_iso(trimmed)] + [_with_format(trimmed, f) for f in formats]
+    return F.coalesce(*candidates, ntz_literal(SENTINEL))
+
+
 def parse_last_seen(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:
     """Timestamp in whole UTC seconds, or the 1900-01-01 sentinel when unparseable.
 
     Leading and trailing white space is ignored.  Fractions of a second are
     cut, never rounded.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    candidates = [_iso(trimmed)] + [_with_format(trimmed, f) for f in formats]
-    return F.coalesce(*candidates, ntz_literal(SENTINEL))
+    return parse_trimmed_last_seen(trim_last_seen(text), formats)

@@ -22,7 +22,7 @@ from linkmirror import schemas
 from linkmirror.functions import envelope as env
 from linkmirror.functions.text import utf16_length
 from linkmirror.functions.timestamps import (DEFAULT_FORMATS, SENTINEL, ntz_literal,
-                                             parse_last_seen)
+                                             parse_last_seen, parse_trimmed_last_seen, trim_last_seen)
 from linkmirror.operators.merge import guard_unique
 
 # The 13 keys every device record must hold, in the order they are checked.
@@ -60,8 +60,14 @@ def _user_is_valid(u: Column) -> Column:
             & _is_scalar(env.variant_type(env.field(u, "username"))))
 
 
+def _judged_user(u: Column) -> Column:
+    """The texts of a listed user and whether it has both as scalars."""
+    return F.struct(_user_is_valid(u).alias("valid"), *[env.as_text(env.field(u, k)).alias(k) for k in USER_WIDTHS])
+
+
 def _user_too_wide(u: Column) -> Column:
-    checks = [utf16_length(env.as_text(env.field(u, k))) > w for k, w in USER_WIDTHS.items()]
+    """Whether a text of a judged user is too long to be stored."""
+    checks = [utf16_length(u[k]) > w for k, w in USER_WIDTHS.items()]
     out = checks[0]
     for c in checks[1:]:
         out = out | c
@@ -83,22 +89,27 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
     platform, type, sms_passcodes_sent`` and ``users`` (an array of
     ``user_id, username`` structs, NULL when the record has no user list).
 
-    The per-key type names and texts are computed once in a first projection
-    and then referenced by every rule, so no key is extracted twice.
+    A record is taken apart once, into a struct of its keys.  The per-key type
+    names and texts are computed in the next projection and then referenced by
+    every rule, so no key is extracted twice.
     """
     rec = F.col("record")
-    users_arr = F.try_variant_get(rec, "$.users", "array<variant>")
-    first = scanned.select(
-        "*",
-        *[env.variant_type(env.field(rec, k)).alias(f"_t_{k}") for k in RECORD_KEYS],
-        *[env.as_text(env.field(rec, k)).alias(f"_x_{k}") for k in SCALAR_KEYS],
-        users_arr.alias("_users"),
+    taken = scanned.withColumn("_keys", F.try_variant_get(
+        rec, "$", "struct<" + ", ".join(f"{k}: variant" for k in RECORD_KEYS) + ">"))
+    key = {k: F.col(f"_keys.{k}") for k in RECORD_KEYS}
+    first = taken.select(
+        *scanned.columns,
+        *[env.variant_type(key[k]).alias(f"_t_{k}") for k in RECORD_KEYS],
+        *[env.as_text(key[k]).alias(f"_x_{k}") for k in SCALAR_KEYS],
+        *[F.try_variant_get(key[k], "$", "boolean").alias(f"_b_{k}") for k in BOOLEAN_KEYS],
+        F.transform(F.try_variant_get(key["users"], "$", "array<variant>"), _judged_user).alias("_users"),
     )
     t = {k: F.col(f"_t_{k}") for k in RECORD_KEYS}
     text = {k: F.col(f"_x_{k}") for k in SCALAR_KEYS}
     users = F.col("_users")
     seen_text = F.when(_is_scalar(t["last_seen"]), text["last_seen"])
-    second = first.withColumn("_seen", parse_last_seen(seen_text, formats))
+    second = (first.withColumn("_trimmed", trim_last_seen(seen_text))
+              .withColumn("_seen", parse_trimmed_last_seen(F.col("_trimmed"), formats)))
     seen = F.col("_seen")
 
     # A record without phone_id is checked for being an object at all; only
@@ -110,7 +121,7 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
                for k in BOOLEAN_KEYS]
     broken += [(~_is_scalar(t[k]), f"{k} is null, an object or an array") for k in SCALAR_KEYS]
     broken += [(~_is_array_or_null(t[k]), f"{k} is neither null nor an array") for k in ARRAY_KEYS]
-    broken.append((F.coalesce(F.exists(users, lambda u: ~_user_is_valid(u)), F.lit(False)),
+    broken.append((F.coalesce(F.exists(users, lambda u: ~u["valid"]), F.lit(False)),
                    "a user lacks a scalar user_id or username"))
     broken += [(F.coalesce(utf16_length(text[k]) > w, F.lit(False)), f"{k} longer than {w}")
                for k, w in RECORD_WIDTHS.items()]
@@ -121,22 +132,20 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
                    "last_seen before 1753-01-01"))
     reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in broken])
 
-    typed_users = F.transform(users, lambda u: F.struct(
-        env.as_text(env.field(u, "user_id")).alias("user_id"),
-        env.as_text(env.field(u, "username")).alias("username")))
+    typed_users = F.transform(users, lambda u: F.struct(u["user_id"].alias("user_id"), u["username"].alias("username")))
     return second.select(
         *scanned.columns,
         F.when(_is_scalar(t["phone_id"]), text["phone_id"]).alias("device_id"),
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
-        F.try_variant_get(rec, "$.activated", "boolean").alias("activated"),
+        F.col("_b_activated").alias("activated"),
         seen_text.alias("last_seen_text"),
         seen.alias("last_seen"),
         text["name"].alias("name"),
         text["number"].alias("number"),
         text["platform"].alias("platform"),
         text["type"].alias("type"),
-        F.try_variant_get(rec, "$.sms_passcodes_sent", "boolean").alias("sms_passcodes_sent"),
+        F.col("_b_sms_passcodes_sent").alias("sms_passcodes_sent"),
         typed_users.alias("users"),
     )
 

@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from linkmirror.functions import envelope as env
+from linkmirror.operators import decode
 from linkmirror.sources import snapshot
 
 
@@ -41,3 +42,10 @@ def test_times_in_texts_are_no_reason_to_mark_numbers(spark):
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(
         "t", F.col("t").rlike(env._WRITTEN_OTHERWISE)).collect()
     assert dict(found) == texts
+
+
+def test_last_seen_is_trimmed_once(spark):
+    records = snapshot.scan_snapshot(landed(spark, [True]), keep_numbers=True)
+    decoded = decode.decode_records(records).select("last_seen")
+    assert decoded.first()[0] == dt.datetime(2024, 1, 1, 10, 20, 30)
+    assert sum(line.count(r"^\s+|\s+$") for line in optimized(decoded)) == 1
