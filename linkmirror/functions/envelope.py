@@ -33,8 +33,8 @@ def parse_body(text: Column) -> Column:
     of two array elements; text after the JSON breaks that array.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.when((F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2)
-                  & (F.try_variant_get(pair, "$[1]", "string") == _END),
+    return F.when((F.try_variant_get(pair, "$[1]", "string") == _END)
+                  & F.try_variant_get(pair, "$[2]", "variant").isNull(),
                   F.try_variant_get(pair, "$[0]", "variant"))
 
 
@@ -122,7 +122,8 @@ def envelope(v: Column) -> dict[str, Column]:
         "message": message_value,
         "message_detail": detail_value,
         "payload": payload,
-        "records": F.array_size(payload).cast("int"),
+        # Only counted, so no element is copied; those that are no booleans become NULL.
+        "records": F.when(outcome == OK, F.array_size(F.try_variant_get(v, "$.response", "array<boolean>"))).cast("int"),
     }
 
 

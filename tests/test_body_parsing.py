@@ -49,3 +49,11 @@ def test_last_seen_is_trimmed_once(spark):
     decoded = decode.decode_records(records).select("last_seen")
     assert decoded.first()[0] == dt.datetime(2024, 1, 1, 10, 20, 30)
     assert sum(line.count(r"^\s+|\s+$") for line in optimized(decoded)) == 1
+
+
+def test_text_after_a_body_and_odd_elements(spark):
+    bodies = {'{"stat":"OK","response":[{}, null, "x", 1.5, [1], true]}': 6, '{"stat":"OK","response":[]}': 0,
+              '{"stat":"OK","response":[1]} x': None, '{"stat":"OK","response":[1]}, 1': None,
+              '{"stat":"OK","response":[1]},"end of body"': None, '{"stat":"OK","response":{"a":1}}': None}
+    rows = spark.createDataFrame([(b,) for b in bodies], "b string").select("b", env.parse_body(F.col("b")).alias("v"))
+    assert dict(rows.select("b", env.envelope(F.col("v"))["records"]).collect()) == bodies
