@@ -276,8 +276,8 @@ def usable_record_counts(responses: DataFrame, formats: Sequence[str] = DEFAULT_
         F.count(F.lit(1)).alias("records"), F.count_if(~F.col("accepted")).alias("rejected"))
 
 
-def _run_summary(responses: DataFrame, snapshot_id: int,
-                 formats: Sequence[str]) -> DataFrame:
+def _run_summary(responses: DataFrame, snapshot_id: int, formats: Sequence[str],
+                 counting: DataFrame | None = None) -> DataFrame:
     """The decoded records of one run without the raw record, computed once.
 
     Several comparisons read the same run; checkpointing this compact form
@@ -288,10 +288,27 @@ def _run_summary(responses: DataFrame, snapshot_id: int,
             "snapshot_id", "page_no", "page_id", "place", "pos", "device_id", "accepted",
             *schemas.DEVICE_VALUE_COLUMNS, "users")
 
-    _, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=summary)
+    _, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=summary, counting=counting)
     return materialize(decoded.drop("snapshot_id", "page_no", "page_id", "pos"))
 
 
+def _two_runs(responses: DataFrame, a: int | None, b: int | None,
+              formats: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The decoded records of runs ``a`` and ``b``, by default the two latest complete ones."""
+    responses = snapshot.with_place(responses)
+    counting: dict[int, DataFrame] = {}
+    if a is None or b is None:
+        counting = dict(snapshot.latest_complete_runs(
+            responses, 2, new_run_folder(responses.sparkSession, "counting_fetches")))
+        if len(counting) < 2:
+            raise snapshot.IncompleteSnapshotError("fewer than two complete snapshot runs")
+        a, b = counting
+    if not a < b:
+        raise ValueError(f"expected a < b, got {a} and {b}")
+    return (_run_summary(responses, a, formats, counting.get(a)),
+            _run_summary(responses, b, formats, counting.get(b)))
+
+
 def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = None,
                   formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Compare two complete runs device by device (default: the two latest complete runs).
@@ -301,14 +318,7 @@ def snapshot_diff(responses: DataFrame, a: int | None = None, b: int | None = No
     pairs differ) or ``same``; ``links_added`` and ``links_removed`` count
     the pairs gained and lost.
     """
-    if a is None or b is None:
-        done = snapshot.complete_snapshots(responses)
-        if len(done) < 2:
-            raise snapshot.IncompleteSnapshotError("fewer than two complete snapshot runs")
-        a, b = done[-2], done[-1]
-    if not a < b:
-        raise ValueError(f"expected a < b, got {a} and {b}")
-    sides = {"a": _run_summary(responses, a, formats), "b": _run_summary(responses, b, formats)}
+    sides = dict(zip("ab", _two_runs(responses, a, b, formats)))
     ids = (sides["a"].select("device_id", F.lit(True).alias("in_a"), F.lit(None).cast("boolean").alias("in_b"), (~F.col("accepted")).alias("rej"))
            .unionByName(sides["b"].select("device_id", F.lit(None).cast("boolean").alias("in_a"), F.lit(True).alias("in_b"), (~F.col("accepted")).alias("rej")))
            .where(F.col("device_id").isNotNull())

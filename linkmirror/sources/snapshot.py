@@ -166,6 +166,7 @@ def counting_records(responses: DataFrame, counting: DataFrame,
     """
     body = env.keep_numbers(F.col("body")) if keep_numbers or prepare is not None else F.col("body")
     listed = F.try_variant_get(env.parse_body(body), "$.response", "array<variant>")
+    # The plain posexplode makes Spark filter on the length of its input first, which parses each body again.
     records = (responses.select("snapshot_id", "page_no", "page_id", "place", listed.alias("listed"))
                .select("snapshot_id", "page_no", "page_id", "place", F.posexplode_outer("listed").alias("pos", "record"))
                .where(F.col("pos").isNotNull())
@@ -179,17 +180,19 @@ def counting_records(responses: DataFrame, counting: DataFrame,
 def scan_snapshot_with_id(responses: DataFrame, snapshot_id: int | None = None,
                           allow_empty: bool = False,
                           prepare: Callable[[DataFrame], DataFrame] | None = None,
-                          keep_numbers: bool = False, folder: str | None = None) -> tuple[int, DataFrame]:
+                          keep_numbers: bool = False, folder: str | None = None,
+                          counting: DataFrame | None = None) -> tuple[int, DataFrame]:
     """As :func:`scan_snapshot`, also returning the id of the run scanned.
 
     ``prepare`` and ``keep_numbers`` are passed on to :func:`counting_records`.
     The small list of counting fetches goes below ``folder``, by default one of
-    its own in the workspace.
+    its own in the workspace.  ``counting`` may pass it when the caller has already
+    found ``snapshot_id`` complete; ``responses`` then has their ``place``.
     """
     responses = with_place(responses)
     folder = f"{folder or new_run_folder(responses.sparkSession, 'scan_snapshot')}/counting_fetches"
     try:
-        sid, counting = _resolve(responses, snapshot_id, folder)
+        sid, counting = _resolve(responses, snapshot_id, folder) if counting is None else (snapshot_id, counting)
         if not allow_empty and not counting.agg(F.sum("records")).first()[0]:
             raise EmptySnapshotError(
                 f"snapshot {sid} lists no records; pass allow_empty=True to accept that")
@@ -219,6 +222,18 @@ def complete_snapshots(responses: DataFrame) -> list[int]:
             .orderBy("snapshot_id").collect()]
 
 
+def latest_complete_runs(responses: DataFrame, runs: int, folder: str) -> list[tuple[int, DataFrame]]:
+    """Ids and counting fetches of the latest complete ``runs``, ascending, or of fewer if there are no more.
+
+    ``responses`` has its ``place``.  All bodies are parsed once; the counting
+    fetches go below ``folder`` and serve to read the records of each run.
+    """
+    counting = store_counting(classify_responses(responses), folder)
+    latest = (counting.groupBy("snapshot_id").agg(F.bool_and("usable").alias("complete")).where("complete")
+              .orderBy(F.desc("snapshot_id")).limit(runs).collect())
+    return [(r[0], counting.where(F.col("snapshot_id") == r[0])) for r in reversed(latest)]
+
+
 def snapshot_health(responses: DataFrame, decoded_counts: DataFrame | None = None,
                     classified: DataFrame | None = None) -> DataFrame:
     """Per run: pages, fetches, landings, failures, usable pages, completeness, time range.
@@ -275,7 +290,7 @@ __all__ = [
     "CLASSIFIED_COLUMNS", "EmptySnapshotError", "IncompleteSnapshotError",
     "api_error_report", "classify_landings", "classify_responses", "counting_fetches",
     "effective_pages",
-    "complete_snapshots", "counting_records",
+    "complete_snapshots", "counting_records", "latest_complete_runs",
     "scan_snapshot", "scan_snapshot_with_id", "snapshot_health", "store_counting", "with_place",
 ]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkmirror.functions import envelope as env
 from linkmirror.operators import decode
+from linkmirror.plans import mirror
 from linkmirror.sources import snapshot
 
 
@@ -57,3 +58,12 @@ def test_text_after_a_body_and_odd_elements(spark):
               '{"stat":"OK","response":[1]},"end of body"': None, '{"stat":"OK","response":{"a":1}}': None}
     rows = spark.createDataFrame([(b,) for b in bodies], "b string").select("b", env.parse_body(F.col("b")).alias("v"))
     assert dict(rows.select("b", env.envelope(F.col("v"))["records"]).collect()) == bodies
+
+
+def test_runs_are_compared_after_classifying_the_pages_once(spark, monkeypatch):
+    calls = []
+    classify = snapshot.classify_responses
+    monkeypatch.setattr(snapshot, "classify_responses", lambda pages: calls.append(1) or classify(pages))
+    pages = landed(spark, [True, True, True, False])
+    assert [tuple(r) for r in mirror.snapshot_diff(pages).collect()] == [("D1", "changed", 0, 0)]
+    assert len(calls) == 1
