@@ -366,20 +366,13 @@ def snapshot_link_changes(responses: DataFrame, a: int | None = None, b: int | N
     since mirroring keeps their stored links as they are.  By default the
     two latest complete runs are compared.
     """
-    if a is None or b is None:
-        done = snapshot.complete_snapshots(responses)
-        if len(done) < 2:
-            raise snapshot.IncompleteSnapshotError("fewer than two complete snapshot runs")
-        a, b = done[-2], done[-1]
-    if not a < b:
-        raise ValueError(f"expected a < b, got {a} and {b}")
-    decoded = {sid: _run_summary(responses, sid, formats) for sid in (a, b)}
-    rejected = (decoded[a].unionByName(decoded[b])
+    before, after = _two_runs(responses, a, b, formats)
+    rejected = (before.unionByName(after)
                 .where(~F.col("accepted") & F.col("device_id").isNotNull())
                 .select("device_id").distinct())
     key = ["device_id", "user_id", "username"]
-    in_a = decode.explode_links(decoded[a]).select(*key).distinct().withColumn("_a", F.lit(True))
-    in_b = decode.explode_links(decoded[b]).select(*key).distinct().withColumn("_b", F.lit(True))
+    in_a = decode.explode_links(before).select(*key).distinct().withColumn("_a", F.lit(True))
+    in_b = decode.explode_links(after).select(*key).distinct().withColumn("_b", F.lit(True))
     return (in_a.join(in_b, key, "full_outer")
             .where(F.col("_a").isNull() | F.col("_b").isNull())
             .join(rejected, "device_id", "left_anti")

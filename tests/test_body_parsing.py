@@ -66,4 +66,5 @@ def test_runs_are_compared_after_classifying_the_pages_once(spark, monkeypatch):
     monkeypatch.setattr(snapshot, "classify_responses", lambda pages: calls.append(1) or classify(pages))
     pages = landed(spark, [True, True, True, False])
     assert [tuple(r) for r in mirror.snapshot_diff(pages).collect()] == [("D1", "changed", 0, 0)]
-    assert len(calls) == 1
+    assert mirror.snapshot_link_changes(pages).collect() == []
+    assert len(calls) == 2
