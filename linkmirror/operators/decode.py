@@ -133,11 +133,13 @@ def decode_records(scanned: DataFrame, formats: Sequence[str] = DEFAULT_FORMATS)
     reason = F.coalesce(*[F.when(cond, F.lit(msg)) for cond, msg in broken])
 
     typed_users = F.transform(users, lambda u: F.struct(u["user_id"].alias("user_id"), u["username"].alias("username")))
-    return second.select(
+    # In a projection of its own, so the rules are not gone through again for ``accepted`` and what depends on it.
+    judged = second.withColumn("_reason", reason)
+    return judged.select(
         *scanned.columns,
         F.when(_is_scalar(t["phone_id"]), text["phone_id"]).alias("device_id"),
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
+        F.col("_reason").isNull().alias("accepted"),
+        F.col("_reason").alias("reason"),
         F.col("_b_activated").alias("activated"),
         seen_text.alias("last_seen_text"),
         seen.alias("last_seen"),

@@ -129,14 +129,22 @@ def link_candidates(links: DataFrame, accounts: DataFrame, lenient: bool = False
 
 
 def _cancel_stored(candidates: DataFrame, links: DataFrame, lenient: bool) -> DataFrame:
-    stored = links.where(F.col("flag").isNotNull())
+    """``candidates`` without those that a stored link satisfies with the same flag.
+
+    The flags stored for a link are gathered first.  The join then needs only
+    the columns that the candidates are already grouped by, not their flag as
+    well, so the candidates are not shuffled again for it.
+    """
+    name = "username"
     if lenient:
-        stored = stored.select("device_id", fold_username(F.col("username")).alias("_name"),
-                               "user_id", flag_as_int().alias("g")).distinct()
-        cands = candidates.withColumn("_name", fold_username(F.col("username")))
-        return cands.join(stored, ["device_id", "_name", "user_id", "g"], "left_anti").drop("_name")
-    stored = stored.select("device_id", "username", "user_id", flag_as_int().alias("g")).distinct()
-    return candidates.join(stored, ["device_id", "username", "user_id", "g"], "left_anti")
+        name = "_name"
+        links, candidates = (side.withColumn(name, fold_username(F.col("username"))) for side in (links, candidates))
+    key = ["device_id", name, "user_id"]
+    stored = (links.where(F.col("flag").isNotNull()).groupBy(*key)
+              .agg(F.min(flag_as_int()).alias("_least"), F.max(flag_as_int()).alias("_most")))
+    satisfied = (F.col("g") == F.col("_least")) | (F.col("g") == F.col("_most"))
+    return (candidates.join(stored, key, "left").where(~F.coalesce(satisfied, F.lit(False)))
+            .select(*(c for c in candidates.columns if c != "_name")))
 
 
 def route_changes(delta: DataFrame) -> DataFrame:

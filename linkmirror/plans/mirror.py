@@ -99,11 +99,14 @@ def stage_snapshot(responses: DataFrame, snapshot_id: int | None = None,
         sid, decoded = snapshot.scan_snapshot_with_id(responses, snapshot_id, prepare=decoded_rows, folder=folder)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # One pass of its own fills the cache.  The checks below read it from two stages at once, on
+        # different executors, and would each decode the records that are not there yet.
+        unnamed = decoded.agg(F.count_if(~F.col("accepted") & F.col("device_id").isNull())).first()[0]
         rejects = decode.record_rejects(decoded)
         devices = decoded.where(F.col("accepted")).select(*schemas.DEVICES.fieldNames())
         links = decode.explode_links(decoded).select("device_id", "user_id", "username")
         check_source(sid, devices, links)
-        if only_safe and not decoded.where(~F.col("accepted") & F.col("device_id").isNull()).isEmpty():
+        if only_safe and unnamed:
             raise UnsafeSnapshotError(f"snapshot {sid} has a rejected record without a readable device id")
         devices = write_table(devices, f"{folder}/staging/devices", schemas.DEVICES, mode="overwrite")
         links = write_table(links, f"{folder}/staging/links", mode="overwrite")
@@ -121,7 +124,8 @@ def check_source(snapshot_id: int, devices: DataFrame, links: DataFrame) -> None
     repeated_devices = (devices.groupBy("device_id").count().where(F.col("count") > 1)
                         .select(F.lit("device").alias("kind"), "device_id",
                                 F.lit(None).cast("string").alias("user_id")))
-    conflicting_links = (links.select("device_id", "user_id", "username").distinct()
+    # Partitioned by the key first, the de-duplication and the count share one shuffle.
+    conflicting_links = (links.select("device_id", "user_id", "username").repartition(*LINK_KEY).distinct()
                          .groupBy("device_id", "user_id").count()
                          .where((F.col("count") > 1) | F.col("device_id").isNull()
                                 | F.col("user_id").isNull())

@@ -79,8 +79,10 @@ class RecordedReplies:
         asked = outbox.select(
             "request_key", "device_id", "user_id", "method", "path", params.alias("params"),
             F.concat("method", F.lit(" "), "path", F.lit("?"), params).alias("request"))
-        recorded = self.replies.select("request", "sent_at", "http_status", "response")
-        return asked.join(recorded, "request", "left").select(*schemas.SEND_RESULT.fieldNames())
+        # Joined by method as well, so that for requests of one method Spark reads the replies to that one only.
+        recorded = self.replies.select("request", F.substring_index("request", " ", 1).alias("method"),
+                                       "sent_at", "http_status", "response")
+        return asked.join(recorded, ["method", "request"], "left").select(*schemas.SEND_RESULT.fieldNames())
 
 
 def push_requests(outbox: DataFrame, send: Send | RecordedReplies, tasks: int = DEFAULT_SEND_TASKS,
@@ -103,14 +105,14 @@ def classify_results(results: DataFrame) -> DataFrame:
 
     A request that got no response at all has the outcome ``no_reply``.
     """
-    fields = env.envelope(env.parse_body(F.col("response")))
-    with_outcome = results.withColumns({
+    fields = env.envelope(F.col("_parsed"))
+    with_outcome = results.withColumn("_parsed", env.parse_body(F.col("response"))).withColumns({
         "outcome": F.when(F.col("response").isNull(), NO_REPLY).otherwise(fields["outcome"]), "_code": fields["code"], "_message": fields["message"],
         "_detail": fields["message_detail"]})
     return with_outcome.withColumn(
         "error", env.error_text(F.col("outcome"), F.col("_code"), F.col("_message"),
                                 F.col("_detail"), F.col("http_status"))
-    ).drop("_code", "_message", "_detail")
+    ).drop("_parsed", "_code", "_message", "_detail")
 
 
 def push_associations(outbox: DataFrame, send: Send | RecordedReplies, tasks: int = DEFAULT_SEND_TASKS,

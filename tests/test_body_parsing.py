@@ -68,3 +68,20 @@ def test_runs_are_compared_after_classifying_the_pages_once(spark, monkeypatch):
     assert [tuple(r) for r in mirror.snapshot_diff(pages).collect()] == [("D1", "changed", 0, 0)]
     assert mirror.snapshot_link_changes(pages).collect() == []
     assert len(calls) == 2
+
+
+def test_records_are_judged_once(spark):
+    decoded = decode.decode_records(snapshot.scan_snapshot(landed(spark, [True]), keep_numbers=True))
+    kept = decoded.withColumn("record", F.when(~F.col("accepted"), F.col("record")))
+    assert sum(line.count("record is not an object") for line in optimized(kept)) == 1
+
+
+def test_records_are_decoded_once_for_both_checks_of_a_run(spark, scratch, monkeypatch):
+    held = []
+
+    def check(snapshot_id, devices, links):
+        held.extend(info.numCachedPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    monkeypatch.setattr(mirror, "check_source", check)
+    mirror.stage_snapshot(landed(spark, [True]), folder=scratch)
+    assert any(held)

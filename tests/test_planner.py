@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,23 @@ def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks(spark, how):
         assert max(tasks) < 2 * sum(tasks) / len(tasks)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_stored_link_satisfies_with_each_of_its_flags(spark):
+    links = spark.createDataFrame([("D1", "U1", "ann", False), ("D1", "U2", "ann.adm", True), ("D1", "U2", "ann.adm", None),
+                                   ("D1", "U3", "ann.svc", True), ("D1", "U3", "ann.svc", False)], schemas.LINKS)
+    accounts = spark.createDataFrame(ACCOUNTS, schemas.ACCOUNTS)
+    for lenient in (False, True):
+        plan = reconcile.plan_link_changes(links, accounts, lenient)
+        assert [tuple(r) for r in plan.collect()] == [("D1", "U1", "ann", "disassociate")]
+
+
+def test_candidates_are_not_shuffled_again_to_meet_the_stored_links(spark):
+    links, accounts = _tables(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reconcile.plan_link_changes(links, accounts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"hashpartitioning\(device_id#\d+, username#\d+, user_id#\d+, ([^)]*)\)", plan)
+    assert len(shuffles) == 2 and not any("g#" in s for s in shuffles)

@@ -11,6 +11,7 @@ from linkmirror.functions.params import canonical_params, percent_encode
 from linkmirror.operators import calls
 from linkmirror.plans import writeback
 from linkmirror.sources import service
+from linkmirror.sources.tables import write_table
 
 NOW = dt.datetime(2024, 3, 7, 2, 0, 0)
 
@@ -135,3 +136,16 @@ def test_a_stopped_write_back_sends_only_what_is_not_confirmed(spark, scratch):
     assert sorted(map(tuple, done.archive.collect())) == [("D2", "U2", early), ("D9", "U2", late)]
     assert done.archived == 1 and {(r.device_id, r.user_id) for r in done.links.collect()} == {
         (d, u) for d in ("D2", "D9") for u in ("U1", "U3")}
+
+
+def test_only_replies_to_the_method_sent_are_read(spark, scratch):
+    # Made-up replies: one to an addition, one to a removal.
+    replies = spark.createDataFrame([
+        ("POST /admin/v1/users/U2/phones?phone_id=D1", NOW, 200, '{"stat":"OK","response":""}'),
+        ("DELETE /admin/v1/users/U2/phones?phone_id=D2", NOW, 200, '{"stat":"OK","response":""}')],
+        schemas.SERVICE_REPLIES)
+    outbox = write_table(calls.build_outbox(_changes(spark)), f"{scratch}/outbox", schemas.OUTBOX)
+    added = service.push_associations(outbox, service.RecordedReplies(replies))
+    assert [(r["device_id"], r["outcome"]) for r in added.collect()] == [("D1", "ok")]
+    filters = [line for line in added._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert any("substring_index(request" in line and "= POST" in line for line in filters)
